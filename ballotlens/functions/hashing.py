@@ -7,6 +7,7 @@ change it. These draws are the same for a key wherever and whenever they are com
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,12 +27,7 @@ def uniform(hashed: Column) -> Column:
 
 def poisson(draw: Column, mean: float) -> Column:
     """A Poisson count from a uniform draw, by inverting the distribution to double precision."""
-    count, mass = 0, math.exp(-mean)
-    cumulative = mass
-    result = F.when(draw < cumulative, count)
-    while count < mean or mass > 2.0**-MANTISSA_BITS:
-        count += 1
-        mass *= mean / count
-        cumulative += mass
-        result = result.when(draw < cumulative, count)
-    return result.otherwise(count)
+    masses = [math.exp(-mean)]
+    while len(masses) <= mean or masses[-1] > 2.0**-MANTISSA_BITS:
+        masses.append(masses[-1] * mean / len(masses))
+    return F.size(F.filter(F.lit(list(accumulate(masses))), lambda cumulative: cumulative <= draw))

@@ -1,7 +1,8 @@
 """Spark ML stages: feature preparation, classifiers, ensembles and their validation."""
 
 from ballotlens.ml.base import Classifier, ClassifierModel, Sample, training_rows
-from ballotlens.ml.classifiers import GradientBoosting, Logistic, RandomForest
+from ballotlens.ml.boosting import GradientBoosting
+from ballotlens.ml.classifiers import Logistic, RandomForest
 from ballotlens.ml.ensembles import Bagging, Stacking, Voting
 from ballotlens.ml.preparation import MedianImputer, Preparation, Standardizer
 from ballotlens.ml.store import ScoringModel, load_model, load_or_default, save_models

@@ -80,6 +80,13 @@ def require_both_classes(n_lost: float | None, n_won: float | None) -> None:
         raise TrainingDataError(f"Training needs both classes but has no row with {' or '.join(lacking)}.")
 
 
+def class_weights(samples: Sequence[Sample]) -> Column:
+    """An aggregate with, for each sample, the summed weight of its defeated and of its elected rows."""
+    label = F.col(LABEL)
+    totals = [F.array(F.sum(sample.weight * (1 - label)), F.sum(sample.weight * label)) for sample in samples]
+    return F.array(*totals)
+
+
 def feature_count(rows: DataFrame) -> int:
     """The length of the rows' ``features`` arrays."""
     return rows.select(F.size("features")).first()[0]

@@ -1,6 +1,7 @@
 """A separate model for each group of rows, such as a state or an election.
 
-One group may hold much of the data, so each gets a distributed fit of its own rather than a task.
+One group may hold much of the data, so rows are spread by key and not by group. Every task then
+works on all groups, and all models are fitted in the same passes.
 """
 
 from __future__ import annotations
@@ -11,49 +12,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotlens.domain import LABEL
-from ballotlens.ml.base import Classifier, with_probability
+from ballotlens.ml.base import Sample, training_rows, with_probability
+from ballotlens.ml.boosting import MAX_GROUPS, GradientBoosting, boosted_probability
 from ballotlens.operators.features import feature_array
-from ballotlens.operators.joins import collect_small, union_all
+from ballotlens.operators.joins import collect_small
 from ballotlens.operators.medians import fill_by_group, group_medians
-from ballotlens.runtime import concurrently, output_folder
-from ballotlens.sources.parquet_tables import write_table
 from ballotlens.sources.tables import inline_table
 
-MAX_GROUPS = 1_000
-_UNFITTED = -1
 
-
-def score_by_group(classifier: Classifier, train: DataFrame, test: DataFrame, features: Sequence[str], group: str) -> DataFrame:
+def score_by_group(
+    boosting: GradientBoosting, train: DataFrame, test: DataFrame, features: Sequence[str], group: str
+) -> DataFrame:
     """Score each test row with a model and medians fitted on the training rows of its ``group`` alone.
 
     The feature columns give way to ``n_train``, ``is_fitted``, ``p1`` and ``prediction``. A group whose
     training rows lack a class is not fitted and has nulls in the last two.
     """
-    spark = train.sparkSession
     summaries = train.groupBy(group).agg(F.count("*"), F.min(LABEL) < F.max(LABEL))
-    groups = [
-        (value, n_train, number if has_both_classes else _UNFITTED)
-        for number, (value, n_train, has_both_classes) in enumerate(collect_small(summaries, "groups", MAX_GROUPS))
-    ]
-    schema = f"{group} {train.schema[group].dataType.simpleString()}, n_train bigint, model_no int"
-    model_numbers = F.broadcast(inline_table(spark, groups, schema))
+    groups = [(number, *summary) for number, summary in enumerate(collect_small(summaries, "groups", MAX_GROUPS))]
+    schema = f"group_no int, {group} {train.schema[group].dataType.simpleString()}, n_train bigint, is_fitted boolean"
+    numbers = F.broadcast(inline_table(train.sparkSession, groups, schema))
     medians = group_medians(train, features, [group])
-    folder = output_folder(spark, "group_models")
 
-    def store(rows: DataFrame, name: str) -> DataFrame:
-        """Store filled rows split by model, so that each fit and each scoring reads only its own."""
+    def prepared(rows: DataFrame) -> DataFrame:
         filled = fill_by_group(rows, medians, features, [group]).withColumn("features", feature_array(features))
-        numbered = filled.drop(*features).join(model_numbers, group, "left").fillna({"n_train": 0, "model_no": _UNFITTED})
-        return write_table(numbered, f"{folder}/{name}", ["model_no"])
-
-    stored_train, stored_test = store(train, "train"), store(test, "test")
-
-    def fit_and_score(number: int) -> DataFrame:
-        is_member = F.col("model_no") == number
-        return classifier.fit(stored_train.where(is_member)).transform(stored_test.where(is_member))
+        return filled.drop(*features).join(numbers, group, "left").fillna({"n_train": 0, "is_fitted": False})
 
-    largest_first = [number for _, _, number in sorted(groups, key=lambda entry: -entry[1]) if number != _UNFITTED]
-    unscored = with_probability(stored_test.where(F.col("model_no") == _UNFITTED), F.lit(None).cast("double"))
-    parts = [unscored, *concurrently(spark, fit_and_score, largest_first)]
-    scored = union_all(part.select(*unscored.columns) for part in parts)
-    return scored.withColumn("is_fitted", F.col("model_no") != _UNFITTED).drop("features", "model_no")
+    models = {}
+    if any(is_fitted for *_, is_fitted in groups):
+        rows = training_rows(prepared(train).where(F.col("is_fitted")), keep=["group_no"])
+        models = {number: model for number, (model,) in boosting.fit_groups(rows, F.col("group_no"), [Sample()]).items()}
+    return with_probability(prepared(test), boosted_probability(models, F.col("group_no"))).drop("features", "group_no")

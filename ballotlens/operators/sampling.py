@@ -106,11 +106,9 @@ def with_bootstrap_draws(rows: DataFrame, n_members: int, row_share: float, seed
 
     Independent Poisson counts need no row total and no shuffle; ``row_share`` holds in expectation.
     """
-    chances = {
-        f"chance_{member}": uniform(seeded_hash(f"bootstrap {member}", seed, F.col(key))) for member in range(n_members)
-    }
-    draws = F.array(*[poisson(F.col(chance), row_share) for chance in chances])
-    return rows.withColumns(chances).withColumn("draws", draws).drop(*chances)
+    members = F.sequence(F.lit(0), F.lit(n_members - 1))
+    chances = F.transform(members, lambda member: uniform(seeded_hash("bootstrap", seed, F.col(key), member)))
+    return rows.withColumn("draws", F.transform(chances, lambda chance: poisson(chance, row_share)))
 
 
 def feature_subsets(n_features: int, n_members: int, feature_share: float, seed: int) -> list[tuple[int, ...]]:

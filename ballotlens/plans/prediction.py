@@ -68,7 +68,7 @@ def svm_probabilities(spark: SparkSession, data_dir: str, settings: Settings = D
 def gradient_boosting_classifier(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict winners with 100 gradient-boosted trees."""
     candidates = Candidates.read(spark, data_dir, settings).filled()
-    return _fit_and_score(GradientBoosting(seed=settings.seed), candidates).select(*PREDICTION_COLUMNS)
+    return _fit_and_score(GradientBoosting(), candidates).select(*PREDICTION_COLUMNS)
 
 
 def random_forest_classifier(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -139,7 +139,7 @@ def ledger_outcome_model(spark: SparkSession, data_dir: str, settings: Settings
     ledger, _ = read_ledger(spark, data_dir)
     rows = with_ledger_spend(in_election(roster, *settings.elections), ledger, SPEND_FEATURES)
     rows = checkpoint(rows.withColumns({name: F.col(name).cast("double") for name in SPEND_FEATURES}))
-    scored = _fit_and_score(GradientBoosting(seed=settings.seed), Candidates(rows, FEATURES, settings).filled())
+    scored = _fit_and_score(GradientBoosting(), Candidates(rows, FEATURES, settings).filled())
     return scored.select(KEY, LABEL, F.col("total_spend").alias("ledger_spend"), "p1", "prediction")
 
 
@@ -148,6 +148,5 @@ def state_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     candidates = Candidates.read(spark, data_dir, settings)
     located = with_state(candidates.rows, data_dir).select(KEY, PERIOD, LABEL, "state_code", *candidates.features)
     candidates = candidates.with_rows(located)
-    boosting = GradientBoosting(seed=settings.seed)
-    scored = score_by_group(boosting, candidates.train, candidates.later, candidates.features, "state_code")
+    scored = score_by_group(GradientBoosting(), candidates.train, candidates.later, candidates.features, "state_code")
     return scored.select(KEY, "state_code", "n_train", LABEL, "p1", "prediction")

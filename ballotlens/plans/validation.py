@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ballotlens.domain import KEY, LABEL, PERIOD
 from ballotlens.ml import GradientBoosting, Logistic, Preparation, Sample, load_or_default, training_rows
 from ballotlens.ml.ensembles import VotingModel, fit_members
-from ballotlens.ml.grouped import MAX_GROUPS, score_by_group
+from ballotlens.ml.grouped import score_by_group
 from ballotlens.ml.store import default_base_models
 from ballotlens.ml.validation import fit_folds, predict, predict_held_out, score_held_out
 from ballotlens.operators import metrics
@@ -66,7 +66,7 @@ def temporal_backtest(spark: SparkSession, data_dir: str, settings: Settings = D
     candidates = Candidates.read(spark, data_dir, settings)
     decided = candidates.rows.where(is_labelled()).select(KEY, PERIOD, LABEL, *candidates.features)
     sizes = decided.groupBy(PERIOD).agg(F.count("*").alias("n_rows"), F.sum(LABEL).alias("n_elected"))
-    elections = sorted(collect_small(sizes, "elections", MAX_GROUPS))
+    elections = sorted(collect_small(sizes, "elections"))
     steps = inline_table(
         spark,
         [(test[PERIOD], train[PERIOD], train.n_rows, test.n_rows, test.n_elected) for train, test in pairwise(elections)],
@@ -74,7 +74,7 @@ def temporal_backtest(spark: SparkSession, data_dir: str, settings: Settings = D
     )
     years = F.broadcast(steps.select("train_year", "test_year"))
     train, test = (decided.withColumnRenamed(PERIOD, side).join(years, side) for side in ("train_year", "test_year"))
-    scored = score_by_group(GradientBoosting(seed=settings.seed), train, test, candidates.features, "test_year")
+    scored = score_by_group(GradientBoosting(), train, test, candidates.features, "test_year")
     results = metrics.evaluate(scored.where(F.col("is_fitted")), ["test_year"])
     return steps.join(results, "test_year", "left").select(*steps.columns, *metrics.CELLS, "accuracy", "f1", "roc_auc")
 

@@ -54,12 +54,16 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
     return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Point Spark's checkpoints at the shared folder, unless the session already has a place for them."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    enable_checkpoints(rows.sparkSession)
     return rows.checkpoint()
 
 
