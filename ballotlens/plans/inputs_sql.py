@@ -70,11 +70,12 @@ anova AS (
     FROM ({anova("(FROM filled WHERE is_train)", "feature_idx, feature")})
 )"""
 
+# Parquet statistics ignore NaN, and DuckDB skips a range test that they seem to settle; hence isfinite.
 LABELLED_SCORES = """
 scores AS (
     SELECT DISTINCT candidate_id, model_name, cv_fold, p1, election_year, municipality_id, eleito
     FROM model_scores JOIN candidates USING (candidate_id)
-    WHERE p1 BETWEEN 0 AND 1 AND eleito IN (0, 1)
+    WHERE isfinite(p1) AND p1 BETWEEN 0 AND 1 AND eleito IN (0, 1)
 )"""
 
 

@@ -55,7 +55,7 @@ SOFT_VOTE_SCORES = """
 WITH members AS (SELECT model_name FROM model_registry WHERE model_kind = 'Individual'),
 votes AS (
     SELECT DISTINCT candidate_id, model_name, p1 AS vote FROM model_scores JOIN members USING (model_name)
-    WHERE p1 BETWEEN 0 AND 1
+    WHERE isfinite(p1) AND p1 BETWEEN 0 AND 1
 )
 SELECT candidate_id, min(vote) AS p_min, max(vote) AS p_max, avg(vote) AS p1, (avg(vote) > 0.5)::INT AS prediction
 FROM votes GROUP BY candidate_id HAVING count(*) = (SELECT count(*) FROM members)"""

@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One quantile sketch per state and feature fits in memory; the default would sort the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
+    # Recording the call site of every column operation takes longer than planning a wide query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

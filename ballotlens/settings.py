@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -9,13 +10,16 @@ from pyspark.sql import SparkSession
 from ballotlens.domain import EARLIER_ELECTION, LATER_ELECTION, SEED
 from ballotlens.runtime import output_folder
 
+OPTIONAL_METHODS = ("forest", "shap", "rfe")
+
 
 @dataclass(frozen=True)
 class Settings:
     """Reports compare the ``later`` election with the ``earlier``; models train on one and test on the other.
 
     ``output_dir`` takes a job's files, each in a subfolder that a rerun replaces. ``base_models_dir``
-    may hold saved settings for the classifiers that the ensemble study starts from.
+    may hold saved settings for the classifiers that the ensemble study starts from. ``methods`` are
+    the ways in which the importance study scores features besides ANOVA, which always runs.
     """
 
     earlier: int = EARLIER_ELECTION
@@ -23,10 +27,13 @@ class Settings:
     seed: int = SEED
     output_dir: str | None = None
     base_models_dir: str | None = None
+    methods: Collection[str] = OPTIONAL_METHODS
 
     def __post_init__(self) -> None:
         if self.earlier >= self.later:
             raise ValueError(f"The earlier election, {self.earlier}, must precede the later one, {self.later}.")
+        if not set(self.methods) <= set(OPTIONAL_METHODS):
+            raise ValueError(f"The methods must be among {', '.join(OPTIONAL_METHODS)}.")
 
     @property
     def elections(self) -> tuple[int, int]:
