@@ -42,6 +42,8 @@ def exact_medians(
     An even count gives the mean of the middle two. No task orders more than about ``max_bracket``
     values of a feature.
     """
+    # The two middle values may stay inside a bracket for good, so it cannot be asked to hold fewer.
+    max_bracket = max(max_bracket, 2)
     keys = [*by, "feature_idx"]
     values = feature_values(rows, features, keep=by).dropna(subset=["value"])
     bracketed = values.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})

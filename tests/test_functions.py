@@ -64,7 +64,7 @@ def test_poisson_draws_have_the_right_distribution(spark):
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.lists(st.text(' ",aé\;', max_size=6), min_size=1, max_size=5), min_size=1, max_size=40))
+@given(st.lists(st.lists(st.text(r' ",aé\;', max_size=6), min_size=1, max_size=5), min_size=1, max_size=40))
 def test_fields_survive_a_csv_writer(spark, records):
     buffer = io.StringIO()
     csv.writer(buffer, lineterminator="\n").writerows(records)
