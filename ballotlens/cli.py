@@ -66,7 +66,11 @@ def _argument_parser() -> argparse.ArgumentParser:
     options.add_argument("--seed", type=int, default=DEFAULTS.seed, help="seed of all random draws")
     options.add_argument("--base-models", help="folder of saved base-model settings")
     options.add_argument(
-        "--methods", nargs="*", choices=OPTIONAL_METHODS, default=OPTIONAL_METHODS, help="importance methods besides ANOVA"
+        "--methods",
+        nargs="*",
+        choices=OPTIONAL_METHODS,
+        default=OPTIONAL_METHODS,
+        help="importance methods besides ANOVA",
     )
     options.add_argument("--master", help="Spark master, if not started by spark-submit")
 

@@ -10,14 +10,14 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ballotlens.functions.sql_text import finite_sql
+
 MONEY = "decimal(28,2)"
 
 
 def finite(column: str) -> Column:
     """The column as a double, with NaN and infinities turned into nulls."""
-    value = F.col(column).cast("double")
-    # Spark orders NaN above infinity, so one comparison rules out both.
-    return F.when(F.abs(value) < math.inf, value)
+    return F.expr(finite_sql(column))
 
 
 def money(amount: Column) -> Column:

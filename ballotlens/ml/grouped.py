@@ -41,5 +41,7 @@ def score_by_group(
     models = {}
     if any(is_fitted for *_, is_fitted in groups):
         rows = training_rows(prepared(train).where(F.col("is_fitted")), keep=["group_no"])
-        models = {number: model for number, (model,) in boosting.fit_groups(rows, F.col("group_no"), [Sample()]).items()}
+        models = {
+            number: model for number, (model,) in boosting.fit_groups(rows, F.col("group_no"), [Sample()]).items()
+        }
     return with_probability(prepared(test), boosted_probability(models, F.col("group_no"))).drop("features", "group_no")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotlens.errors import TrainingDataError
-from ballotlens.functions.numeric import add_up, finite
+from ballotlens.functions.sql_text import finite_sql, quoted
 from ballotlens.ml.persistence import Stage
 from ballotlens.operators.features import feature_array, feature_values
 from ballotlens.operators.joins import collect_small
@@ -30,10 +30,9 @@ class MedianImputerModel(Model, Stage):
     n_values: Sequence[int]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        values = {name: finite(name) for name in self.features}
-        filled = {name: F.coalesce(values[name], F.lit(median)) for name, median in zip(self.features, self.medians)}
-        n_filled = add_up(value.isNull().cast("int") for value in values.values())
-        return dataset.withColumns({**filled, "n_filled": n_filled})
+        filled = {name: F.expr(finite_sql(name, f"{median}D")) for name, median in zip(self.features, self.medians)}
+        n_filled = " + ".join(f"int({finite_sql(name)} is null)" for name in self.features)
+        return dataset.withColumns({**filled, "n_filled": F.expr(n_filled)})
 
 
 @dataclass(eq=False)
@@ -75,8 +74,11 @@ class StandardizerModel(Model, Stage):
     deviations: Sequence[float]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        statistics = zip(self.features, self.means, self.deviations)
-        return dataset.withColumns({name: (F.col(name) - mean) / (deviation or 1.0) for name, mean, deviation in statistics})
+        scaled = {
+            name: F.expr(f"({quoted(name)} - {mean}D) / {deviation or 1.0}D")
+            for name, mean, deviation in zip(self.features, self.means, self.deviations)
+        }
+        return dataset.withColumns(scaled)
 
 
 @dataclass(eq=False)

@@ -29,7 +29,8 @@ def last_amendments(amendments: DataFrame) -> DataFrame:
     """Each expense's last amendment: the one filed latest, and among those the one with the greatest id."""
     revision = F.struct("filed_at", "amendment_id")
     amendment = F.struct(*EXPENSE_VALUES, "withdrawn", revision.alias("revision"))
-    return amendments.groupBy("expense_id").agg(F.max_by(amendment, revision).alias("last")).select("expense_id", "last.*")
+    latest = amendments.groupBy("expense_id").agg(F.max_by(amendment, revision).alias("last"))
+    return latest.select("expense_id", "last.*")
 
 
 def _booking() -> Column:

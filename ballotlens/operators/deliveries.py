@@ -20,6 +20,7 @@ from ballotlens.functions.csv_text import (
     identifier,
     split_fields,
 )
+from ballotlens.runtime import checkpoint
 
 FILE = ["delivery_id", PERIOD]
 LINES_PER_BLOCK = 20_000
@@ -29,15 +30,14 @@ NAMED, NUMBER, BOOLEAN, TEXT = 1, 2, 4, 8
 
 
 def _headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A row per file with a readable header: its ``width`` and the ``places`` of the columns, 0 if absent."""
+    """Each header's ``width`` and the ``places`` of the columns, 0 if absent; both are null if it is unreadable."""
     header = F.regexp_replace("line_text", f"^{BYTE_ORDER_MARK}", "")
     names = F.transform(split_fields(header), lambda field: F.lower(field_text(field)))
     places = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", F.lower(name)).cast("int"))
     return (
         lines.where(F.col("line_no") == 0)
         .select(*FILE, names.alias("names"))
-        .where(F.col("names").isNotNull())
-        .select(*FILE, F.size("names").alias("width"), places.alias("places"))
+        .select(*FILE, F.array_size("names").alias("width"), places.alias("places"))
     )
 
 
@@ -67,19 +67,19 @@ def parse_lines(lines: DataFrame, features: Sequence[str], lines_per_block: int
     Only an ok row has an id, features and a label; only the others keep their ``line_text``. A field
     that is not a finite decimal number gives null, as does a label other than 0 or 1.
     """
-    columns = [KEY, *features, LABEL]
-    read = _read_lines(lines, _headers(lines, columns), lines_per_block)
-    is_ok = F.col(KEY).isNotNull()
-    texts = read.select(
+    read = _read_lines(lines, _headers(lines, [KEY, LABEL, *features]), lines_per_block)
+    is_ok, numbers = F.col(KEY).isNotNull(), F.col("numbers")
+    # A loop over the fields, since an expression per feature yields a method too long for the JVM to compile.
+    typed = read.withColumn("numbers", F.when(is_ok, F.transform(F.transform("places", _text_at), decimal_number)))
+    return typed.select(
         *FILE,
         "line_no",
         "status",
         KEY,
-        *[F.when(is_ok, _text_at(F.col("places")[slot])).alias(name) for slot, name in enumerate(columns) if slot],
+        *[numbers[slot].alias(name) for slot, name in enumerate(features, start=2)],
+        F.when(numbers[1] == 0, 0).when(numbers[1] == 1, 1).alias(LABEL),
         F.when(~is_ok, F.col("line_text")).alias("line_text"),
     )
-    numbers = texts.withColumns({name: decimal_number(F.col(name)) for name in columns[1:]})
-    return numbers.withColumn(LABEL, F.when(F.col(LABEL) == 0, 0).when(F.col(LABEL) == 1, 1))
 
 
 def column_types(
@@ -89,7 +89,7 @@ def column_types(
 
     A type is absent, empty, numeric, boolean or text.
     """
-    headers = _headers(lines, [KEY, *columns])
+    headers = checkpoint(_headers(lines, [KEY, *columns]))
     each_column = F.posexplode(F.slice("places", 2, len(columns))).alias("slot", "place")
     text = F.col("text")
     kind = (

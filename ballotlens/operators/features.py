@@ -71,7 +71,9 @@ def split_label(rows: DataFrame, features: Sequence[str], label: str = LABEL, ke
     for role, name in (("key", key), ("label", label)):
         if not numeric_columns(rows, [name]):
             raise SchemaError(f"The table has no numeric {role} column {name}.")
-    return rows.where(is_labelled(label)).select(F.col(key).alias(KEY), F.col(label).cast("int").alias(LABEL), *features)
+    return rows.where(is_labelled(label)).select(
+        F.col(key).alias(KEY), F.col(label).cast("int").alias(LABEL), *features
+    )
 
 
 def in_election(rows: DataFrame, *periods: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ballotlens.domain import CATCH_ALL_CATEGORY, KEY, PERIOD
 from ballotlens.functions.numeric import MONEY, add_up, money
+from ballotlens.functions.sql_text import string_literal
 from ballotlens.operators.joins import collect_small, frequent_keys, salted_left_join
 
 MAX_CATEGORIES = 200
@@ -86,7 +87,9 @@ def validate_ledger(expenses: DataFrame, candidates: DataFrame, categories: Sequ
 
 def category_sums(codes: Sequence[str]) -> list[Column]:
     """One aggregate per category, named after it: its sum of ``amount``, null without expenses."""
-    return [F.sum(F.when(F.col("category") == code, F.col("amount"))).cast(MONEY).alias(code) for code in codes]
+    # A filtered sum leaves the other categories' running totals alone, where sum(when(...)) rewrites them all.
+    sums = [f"cast(sum(amount) filter (where category = {string_literal(code)}) as {MONEY})" for code in codes]
+    return [F.expr(total).alias(code) for total, code in zip(sums, codes)]
 
 
 def with_ledger_spend(candidates: DataFrame, ledger: DataFrame, codes: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballotlens.functions.numeric import finite
+from ballotlens.functions.sql_text import finite_sql
 from ballotlens.operators.features import feature_name, feature_values
 from ballotlens.operators.joins import lookup_table
 
@@ -99,7 +99,9 @@ def _middle_values(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:
     running = counts.withColumns(
         {"n_up_to": F.sum("count").over(feature.orderBy("value")), "n_values": F.sum("count").over(feature)}
     )
-    lower, upper = (F.min(F.when(F.col("n_up_to") >= rank, F.col("value"))) for rank in _middle_ranks(F.col("n_values")))
+    lower, upper = (
+        F.min(F.when(F.col("n_up_to") >= rank, F.col("value"))) for rank in _middle_ranks(F.col("n_values"))
+    )
     return running.groupBy(*keys).agg(
         F.max("n_values").alias("n_values"),
         F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2).alias("median"),
@@ -107,10 +109,9 @@ def _middle_values(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def group_medians(train: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """A row per group, ready to join: ``medians`` maps each feature that has values to its median."""
-    entries = F.collect_list(F.struct("feature_idx", "median"))
-    medians = exact_medians(train, features, by)
-    return lookup_table(medians.groupBy(*by).agg(F.map_from_entries(entries).alias("medians")))
+    """A row per group, ready to join: ``medians`` in feature order, null for a feature without values."""
+    in_order = ", ".join(f"max(median) filter (where feature_idx = {index})" for index in range(len(features)))
+    return lookup_table(exact_medians(train, features, by).groupBy(*by).agg(F.expr(f"array({in_order}) as medians")))
 
 
 def fill_by_group(rows: DataFrame, medians: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -118,8 +119,8 @@ def fill_by_group(rows: DataFrame, medians: DataFrame, features: Sequence[str],
 
     A feature without a median in a group becomes the constant 0 there, which no statistic or tree uses.
     """
-    filled = {}
-    for index, name in enumerate(features):
-        median = F.try_element_at("medians", F.lit(index))
-        filled[name] = F.when(median.isNull(), 0.0).otherwise(F.coalesce(finite(name), median))
+    filled = {
+        name: F.expr(f"if(medians[{index}] is null, 0D, {finite_sql(name, f'medians[{index}]')})")
+        for index, name in enumerate(features)
+    }
     return rows.join(medians, list(by), "left").withColumns(filled).drop("medians")

@@ -52,7 +52,9 @@ def _number_within_classes(
     A window over a whole class would run in one task. Instead rows are numbered within each
     ``range_no`` of the order, and the counts of the earlier ranges are added.
     """
-    counts = ranged.groupBy(label, "range_no").agg(*[F.count_if(member).alias(name) for name, member in subsets.items()])
+    counts = ranged.groupBy(label, "range_no").agg(
+        *[F.count_if(member).alias(name) for name, member in subsets.items()]
+    )
     whole_class = Window.partitionBy(label)
     offsets = counts.withColumns(
         {

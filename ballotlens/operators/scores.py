@@ -20,9 +20,10 @@ def _has_probability() -> Column:
 def labelled_scores(scores: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each valid score once, with its ``prediction`` and the candidate's election and known outcome.
 
-    Copies are dropped before the join, which leaves a candidate one row per model. Also works on a stream.
+    Copies are dropped before the join, which leaves a candidate one row per model. All columns of
+    ``scores`` cross that shuffle, so that several uses in one query share it. Also works on a stream.
     """
-    once = scores.where(_has_probability()).dropDuplicates([KEY, "model_name"])
+    once = scores.where(_has_probability()).distinct()
     return once.join(candidates.where(is_labelled()), KEY).withColumn("prediction", predicted_class(F.col("p1")))
 
 
@@ -57,6 +58,8 @@ def soft_vote(scores: DataFrame, members: Sequence[str]) -> DataFrame:
     return (
         member_probabilities(scores, members)
         # Summing equal votes can overshoot them in the last digit.
-        .select(KEY, lowest.alias("p_min"), highest.alias("p_max"), F.greatest(lowest, F.least(highest, mean)).alias("p1"))
+        .select(
+            KEY, lowest.alias("p_min"), highest.alias("p_max"), F.greatest(lowest, F.least(highest, mean)).alias("p1")
+        )
         .withColumn("prediction", predicted_class(F.col("p1")))
     )

@@ -127,7 +127,9 @@ def shap_values_of_few(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """``shap_values`` of a bounded number of rows for a forest of any size, whose leaves stay distributed."""
     few = _only_batch(collect_arrow(_keyed_features(rows), "rows to explain", MAX_BROADCAST_ROWS), "rows to explain")
     n_trees = nodes.where(F.col("node_no") == ROOT).count()
-    parts = leaf_paths(nodes).mapInArrow(lambda batches: (_explain(few, batch, n_trees) for batch in batches), _EXPLANATION)
+    parts = leaf_paths(nodes).mapInArrow(
+        lambda batches: (_explain(few, batch, n_trees) for batch in batches), _EXPLANATION
+    )
     sums = [F.sum(F.col("shap_values")[index]) for index in range(len(few["features"][0]))]
     return parts.groupBy(KEY).agg(
         F.array(*sums).alias("shap_values"), F.sum("base_value").alias("base_value"), F.sum("p1").alias("p1")

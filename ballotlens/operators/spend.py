@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ballotlens.domain import KEY, PERIOD
 from ballotlens.functions.formatting import format_money, format_percent
 from ballotlens.functions.numeric import MONEY, add_up, money, percent, ratio, round_half_even
+from ballotlens.functions.sql_text import quoted
 from ballotlens.operators.ledger import Category
 
 # Code and display name of the row that sums all categories.
@@ -41,27 +42,28 @@ def category_totals(
     """
     keys = [*by, PERIOD] if periods else list(by)
     cell_kinds = ["category", KEY] if count_candidates else ["category"]
-    cells = ledger.groupingSets([[*keys, kind] for kind in cell_kinds], *keys, *cell_kinds).agg(
-        F.sum("amount").alias("amount")
+    cells = (
+        ledger.groupingSets([[*keys, kind] for kind in cell_kinds], *keys, *cell_kinds)
+        .agg(F.sum("amount").alias("amount"))
+        .withColumn("place", F.array_position(F.lit([category.code for category in categories]), F.col("category")))
     )
 
-    scopes = {f"_{period}": F.col(PERIOD) == period for period in periods} or {"": F.lit(True)}
-    in_row = [F.col("category") == category.code for category in categories] + [F.col("category").isNotNull()]
+    scopes = {f"_{period}": f"{PERIOD} = {period:d}" for period in periods} or {"": "true"}
+    lines = [f"place = {place}" for place, _ in enumerate(categories, start=1)] + ["category is not null"]
     aggregates, measures = [], []
     for suffix, in_scope in scopes.items():
-        amounts = [money(F.sum(F.when(in_scope & condition, F.col("amount")))) for condition in in_row]
-        aggregates.append(F.array(*amounts).alias(f"amounts{suffix}"))
-        measures.append(F.col(f"amounts{suffix}")[F.col("slot")].alias(f"amount{suffix}"))
-        measures.append(F.col(f"amounts{suffix}")[len(categories)].alias(f"total{suffix}"))
+        amounts = ", ".join(f"coalesce(sum(amount) filter (where {in_scope} and {line}), 0)" for line in lines)
+        aggregates.append(f"cast(array({amounts}) as array<{MONEY}>) as amounts{suffix}")
+        measures += [f"amounts{suffix}[slot] as amount{suffix}", f"element_at(amounts{suffix}, -1) as total{suffix}"]
         if count_candidates:
-            aggregates.append(F.count(F.when(in_scope, F.col(KEY))).alias(f"candidates{suffix}"))
-            measures.append(F.col(f"candidates{suffix}"))
+            aggregates.append(f"count({KEY}) filter (where {in_scope}) as candidates{suffix}")
+            measures.append(f"candidates{suffix}")
 
     return (
         cells.groupBy(*by)
-        .agg(*aggregates)
+        .agg(*map(F.expr, aggregates))
         .select("*", F.posexplode(_row_labels(categories)).alias("slot", "labels"))
-        .select(*by, "labels.*", *measures)
+        .selectExpr(*map(quoted, by), "labels.*", *measures)
     )
 
 
@@ -182,7 +184,9 @@ def summarize(report: DataFrame, base: int, current: int) -> DataFrame:
     return (
         report.agg(F.array(*figures.values()).alias("figures"))
         .select(F.posexplode("figures").alias("slot", "metric_value"))
-        .select((F.col("slot") + 1).alias("ordinal"), F.lit(list(figures))[F.col("slot")].alias("metric"), "metric_value")
+        .select(
+            (F.col("slot") + 1).alias("ordinal"), F.lit(list(figures))[F.col("slot")].alias("metric"), "metric_value"
+        )
     )
 
 

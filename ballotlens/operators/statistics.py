@@ -54,7 +54,9 @@ def anova_f(rows: DataFrame, features: Sequence[str], label: str = LABEL, by: Se
     # Constancy is decided by the extremes, since a computed variance need not be exactly 0.
     flat_classes = (lost["low"] == lost["high"]) & (won["low"] == won["high"])
     undefined = lost.isNull() | won.isNull() | (n_rows < 3) | (flat_classes & (lost["low"] == won["low"]))
-    f_score = F.when(undefined, None).when(flat_classes, math.inf).otherwise(F.try_divide(between * (n_rows - 2), within))
+    f_score = F.when(undefined, None).when(flat_classes, math.inf).otherwise(
+        F.try_divide(between * (n_rows - 2), within)
+    )
     return both.select(
         *by,
         "feature_idx",

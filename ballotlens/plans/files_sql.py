@@ -32,7 +32,8 @@ def _field(name: str) -> str:
 
 def _number(text: str) -> str:
     pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite(try_cast({text} AS DOUBLE)), try_cast({text} AS DOUBLE), NULL)"
+    value = f"try_cast({text} AS DOUBLE)"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 _EACH_FEATURE = per_feature(_number(_field("'{name}'")) + " AS {name}")
@@ -69,5 +70,6 @@ FROM (
 )"""
 
 CANDIDATES_CSV_EXPORT = f"""
-SELECT * REPLACE (nullif(ballot_name, '') AS ballot_name, {per_feature("if(isnan({name}::DOUBLE), NULL, {name}) AS {name}")})
+SELECT * REPLACE (nullif(ballot_name, '') AS ballot_name,
+                  {per_feature("if(isnan({name}::DOUBLE), NULL, {name}) AS {name}")})
 FROM candidates"""

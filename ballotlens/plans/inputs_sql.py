@@ -45,7 +45,8 @@ cells AS (
 )"""
 
 FILLED_CELLS = f"""{FEATURE_CELLS},
-medians AS (SELECT feature, count(given) AS n_values, median(given) AS middle FROM cells WHERE is_train GROUP BY feature),
+medians AS (SELECT feature, count(given) AS n_values, median(given) AS middle
+            FROM cells WHERE is_train GROUP BY feature),
 filled AS (SELECT cells.*, coalesce(given, middle) AS x FROM cells JOIN medians USING (feature))"""
 
 
@@ -59,7 +60,8 @@ def anova(source: str, keys: str) -> str:
                 ELSE sum((class_mean - grand_mean) ** 2) * (count(*) - 2) / sum((x - class_mean) ** 2)
            END AS f_score
     FROM (
-        SELECT *, avg(x) OVER (PARTITION BY {keys}, eleito) AS class_mean, avg(x) OVER (PARTITION BY {keys}) AS grand_mean
+        SELECT *, avg(x) OVER (PARTITION BY {keys}, eleito) AS class_mean,
+               avg(x) OVER (PARTITION BY {keys}) AS grand_mean
         FROM {source}
     ) GROUP BY {keys}"""
 

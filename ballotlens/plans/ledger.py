@@ -71,7 +71,9 @@ def ledger_amendment_merge(spark: SparkSession, data_dir: str, settings: Setting
     return ledger.expenses()
 
 
-def spend_totals_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, n_batches: int = 2) -> DataFrame:
+def spend_totals_refresh(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, n_batches: int = 2
+) -> DataFrame:
     """Update stored category totals batch by batch of amendments, and show how far they have moved."""
     expenses, filed = read_table(spark, data_dir, "expenses"), read_table(spark, data_dir, "expense_amendments")
     categories = read_categories(spark, data_dir)
@@ -82,7 +84,9 @@ def spend_totals_refresh(spark: SparkSession, data_dir: str, settings: Settings
         ledger.amend(batch)
         ledger.refresh_totals(categories)
     change = (F.col("amount_after") - F.col("amount_before")).cast(MONEY).alias("amount_change")
-    return ledger.totals.read().select(PERIOD, "category", "n_before", "n_after", "amount_before", "amount_after", change)
+    return ledger.totals.read().select(
+        PERIOD, "category", "n_before", "n_after", "amount_before", "amount_after", change
+    )
 
 
 def candidate_spend_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

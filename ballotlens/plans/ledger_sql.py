@@ -3,12 +3,15 @@
 from ballotlens.domain import SPEND_FEATURES
 from ballotlens.plans.inputs_sql import LEDGER
 
-CATEGORY_SUMS = ", ".join(f"(sum(amount) FILTER (category = '{code}'))::DECIMAL(28, 2) AS {code}" for code in SPEND_FEATURES)
+CATEGORY_SUMS = ", ".join(
+    f"(sum(amount) FILTER (category = '{code}'))::DECIMAL(28, 2) AS {code}" for code in SPEND_FEATURES
+)
 
 LEDGER_LOAD = """
 SELECT expense_id, e.candidate_id, e.election_year, coalesce(s.category, 'diversos') AS category,
        s.category IS NULL AS recoded, amount, spent_on, count(*) AS n_copies,
-       CASE WHEN amount IS NULL THEN 'no_amount' WHEN c.candidate_id IS NULL THEN 'unknown_candidate' ELSE 'ok' END AS status
+       CASE WHEN amount IS NULL THEN 'no_amount'
+            WHEN c.candidate_id IS NULL THEN 'unknown_candidate' ELSE 'ok' END AS status
 FROM expenses e
 LEFT JOIN spend_categories s ON s.category = lower(trim(e.category, ' '))
 LEFT JOIN candidates c ON c.candidate_id = e.candidate_id
@@ -38,7 +41,8 @@ later AS (
     WHERE amount IS NOT NULL GROUP BY ALL
 )
 SELECT election_year, category, coalesce(earlier.n, 0) AS n_before, coalesce(later.n, 0) AS n_after,
-       coalesce(earlier.amount, 0)::DECIMAL(28, 2) AS amount_before, coalesce(later.amount, 0)::DECIMAL(28, 2) AS amount_after,
+       coalesce(earlier.amount, 0)::DECIMAL(28, 2) AS amount_before,
+       coalesce(later.amount, 0)::DECIMAL(28, 2) AS amount_after,
        (amount_after - amount_before)::DECIMAL(28, 2) AS amount_change
 FROM earlier FULL JOIN later USING (election_year, category)"""
 

@@ -93,11 +93,13 @@ def ordered_stratified_folds(spark: SparkSession, data_dir: str, settings: Setti
 def bootstrap_samples(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the rows, with their multiplicity, and the features that each member of a bagged model sees."""
     candidates = Candidates.read(spark, data_dir, settings)
-    subsets = sampling.feature_subsets(len(candidates.features), Bagging.n_members, Bagging.feature_share, settings.seed)
+    subsets = sampling.feature_subsets(
+        len(candidates.features), Bagging.n_members, Bagging.feature_share, settings.seed
+    )
     names = F.lit([",".join(candidates.features[index] for index in subset) for subset in subsets])
     return (
         sampling.with_bootstrap_draws(candidates.train, Bagging.n_members, Bagging.row_share, settings.seed)
-        .select(KEY, F.posexplode("draws").alias("member", "draws"))
+        .select(KEY, F.posexplode_outer("draws").alias("member", "draws"))
         .where(F.col("draws") > 0)
         .select("member", KEY, "draws", names[F.col("member")].alias("features"))
     )

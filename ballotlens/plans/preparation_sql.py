@@ -24,7 +24,8 @@ moments AS (
     SELECT feature, avg(x) AS train_mean, if(min(x) = max(x), 0, stddev_pop(x)) AS train_std
     FROM filled WHERE is_train GROUP BY feature
 ),
-scaled AS (SELECT filled.*, (x - train_mean) / if(train_std = 0, 1, train_std) AS z FROM filled JOIN moments USING (feature))"""
+scaled AS (SELECT filled.*, (x - train_mean) / if(train_std = 0, 1, train_std) AS z
+           FROM filled JOIN moments USING (feature))"""
 
 PREPARE_FEATURES = f"""WITH {_SCALED_CELLS}
 SELECT candidate_id, if(is_train, 'train', 'test') AS split, eleito,

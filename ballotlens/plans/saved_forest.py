@@ -87,7 +87,9 @@ def _method_scores(spark: SparkSession, data_dir: str, settings: Settings) -> tu
 def consensus_rank(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the ANOVA, impurity and Shapley rankings, select ten features, and write the result as CSV."""
     merged = consensus(join_scores(*_method_scores(spark, data_dir, settings)))
-    ranks = checkpoint(merged.select("feature", "anova_rank", "forest_rank", "shap_rank", "mean_rank", "final_rank", "selected"))
+    ranks = checkpoint(
+        merged.select("feature", "anova_rank", "forest_rank", "shap_rank", "mean_rank", "final_rank", "selected")
+    )
     write_report(ranks, f"{settings.output(spark, 'consensus_rank')}/consensus_rank", ["final_rank"])
     return ranks
 

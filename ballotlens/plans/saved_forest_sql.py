@@ -4,7 +4,8 @@ from ballotlens.plans.inputs_sql import FEATURE_NAMES, FILLED_CELLS
 
 FOREST_SCORES = f"""{FILLED_CELLS},
 walk AS (
-    SELECT candidate_id, unnest((SELECT list(tree_id) FROM forest_nodes WHERE node_no = 1)) AS tree_id, 1::BIGINT AS node_no
+    SELECT candidate_id, unnest((SELECT list(tree_id) FROM forest_nodes WHERE node_no = 1)) AS tree_id,
+           1::BIGINT AS node_no
     FROM candidates
     UNION ALL
     SELECT candidate_id, tree_id, 2 * node_no + (x > threshold)::INT
@@ -27,7 +28,8 @@ splits AS (
     GROUP BY ALL
 ),
 trees AS (SELECT tree_id, sum(gain) AS tree_gain FROM splits GROUP BY tree_id HAVING tree_gain > 1e-12)
-SELECT feature, count(gain) AS n_splits, coalesce(sum(gain / tree_gain) / (SELECT count(*) FROM trees), 0) AS importance,
+SELECT feature, count(gain) AS n_splits,
+       coalesce(sum(gain / tree_gain) / (SELECT count(*) FROM trees), 0) AS importance,
        (row_number() OVER (ORDER BY coalesce(sum(gain / tree_gain), 0) DESC, feature_idx))::INT AS importance_rank
 FROM feature_names LEFT JOIN splits USING (feature_idx) LEFT JOIN trees USING (tree_id)
 GROUP BY feature_idx, feature"""

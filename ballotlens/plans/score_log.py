@@ -88,7 +88,9 @@ def model_comparison(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def model_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the registered models' test and cross-validation figures as the text that a report prints."""
-    return comparison.format_results(_registry(spark, data_dir).join(model_evaluation(spark, data_dir, settings), MODEL))
+    return comparison.format_results(
+        _registry(spark, data_dir).join(model_evaluation(spark, data_dir, settings), MODEL)
+    )
 
 
 def ensemble_uplift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -100,7 +102,9 @@ def ensemble_uplift(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def model_metric_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give a value per registered ensemble and test metric, for charts."""
     results = metrics.evaluate(_scores(spark, data_dir, settings.later), [MODEL])
-    return comparison.metric_series(comparison.filter_by_kind(_registry(spark, data_dir), ENSEMBLE).join(results, MODEL))
+    return comparison.metric_series(
+        comparison.filter_by_kind(_registry(spark, data_dir), ENSEMBLE).join(results, MODEL)
+    )
 
 
 def model_results_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -18,7 +18,8 @@ CROSS_VALIDATION_SUMMARY = f"""WITH {_RESULTS}
 SELECT model_name, cv_fold, n_rows, f1, cv_mean, cv_std, cv_text FROM folds JOIN validated USING (model_name)"""
 
 ROC_AUC_BY_ELECTION = f"""WITH {LABELLED_SCORES}
-SELECT model_name, election_year, n_won, n_lost, n_thresholds, roc_auc FROM ({metrics("true", "model_name, election_year")})"""
+SELECT model_name, election_year, n_won, n_lost, n_thresholds, roc_auc
+FROM ({metrics("true", "model_name, election_year")})"""
 
 MODEL_METRICS_BY_MUNICIPALITY = f"""WITH {LABELLED_SCORES}
 SELECT model_name, municipality_id, n_rows, tn, fp, fn, tp, accuracy, "precision", recall, f1, roc_auc
@@ -44,7 +45,8 @@ SELECT own.*, own.best_f1 - other.best_f1 AS uplift
 FROM kinds own LEFT JOIN kinds other ON own.model_kind = 'Ensemble' AND own.best_f1 > other.best_f1"""
 
 MODEL_METRIC_SERIES = f"""WITH {_RESULTS}
-SELECT model_name, unnest(['accuracy', 'f1', 'roc_auc']) AS metric, model_ord, unnest([accuracy, f1, roc_auc]) AS metric_value
+SELECT model_name, unnest(['accuracy', 'f1', 'roc_auc']) AS metric, model_ord,
+       unnest([accuracy, f1, roc_auc]) AS metric_value
 FROM model_registry JOIN tested USING (model_name) WHERE model_kind = 'Ensemble'"""
 
 MODEL_RESULTS_EXPORT = f"""WITH {_RESULTS}

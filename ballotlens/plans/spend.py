@@ -40,7 +40,9 @@ def spend_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     columns = ["category", "display_name", "is_total", *spend.comparison_columns(*settings.elections)]
     folder = settings.output(spark, "spend_report")
     write_report(report, f"{folder}/spend_report", spend.REPORT_ORDER, columns)
-    write_report(spend.chart_series(report, *settings.elections), f"{folder}/spend_chart_series", ["category_ord", PERIOD])
+    write_report(
+        spend.chart_series(report, *settings.elections), f"{folder}/spend_chart_series", ["category_ord", PERIOD]
+    )
     _write_summary(spend.summarize(report, *settings.elections), folder)
     return report.select(*columns)
 

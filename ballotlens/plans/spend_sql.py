@@ -23,7 +23,8 @@ sums AS (
 grid AS (SELECT area, unnest((SELECT list(report_lines) FROM report_lines), recursive := true) FROM ({areas})),
 report AS (
     SELECT grid.*,
-           coalesce(own.earlier, 0)::DECIMAL(28, 2) AS amount_2020, coalesce(own.later, 0)::DECIMAL(28, 2) AS amount_2024,
+           coalesce(own.earlier, 0)::DECIMAL(28, 2) AS amount_2020,
+           coalesce(own.later, 0)::DECIMAL(28, 2) AS amount_2024,
            coalesce(whole.n_earlier, 0) AS candidates_2020, coalesce(whole.n_later, 0) AS candidates_2024,
            {quotient("amount_2020", "candidates_2020")} AS mean_2020,
            {quotient("amount_2024", "candidates_2024")} AS mean_2024,
@@ -90,13 +91,15 @@ SELECT area AS state_code, * EXCLUDE (area, category_ord, display_name, is_total
 
 EXTREME_CATEGORIES_BY_MUNICIPALITY = f"""WITH {_comparison("municipality_id", "JOIN candidates USING (candidate_id)")}
 SELECT area AS municipality_id,
-       {_leader("category", "growth_pct")} AS highest_growth, {_leader("category", "growth_pct", "ASC")} AS lowest_growth,
+       {_leader("category", "growth_pct")} AS highest_growth,
+       {_leader("category", "growth_pct", "ASC")} AS lowest_growth,
        {_leader("category", "share_2020")} AS top_share_2020, {_leader("category", "share_2024")} AS top_share_2024
 FROM report WHERE area IS NOT NULL GROUP BY area"""
 
 SPEND_REPORT_DECLARED_TOTAL = f"""WITH {_NATIONAL},
 itemized AS (
-    SELECT category, is_total, unnest([2020, 2024]) AS election_year, unnest([amount_2020, amount_2024]) AS booked FROM report
+    SELECT category, is_total, unnest([2020, 2024]) AS election_year, unnest([amount_2020, amount_2024]) AS booked
+    FROM report
 ),
 declarations AS (SELECT election_year, sum(declared_spend) AS declared, count(*) AS n FROM candidates GROUP BY ALL)
 SELECT election_year, category, if(is_total, coalesce(declared, 0), booked)::DECIMAL(28, 2) AS amount,
@@ -107,7 +110,8 @@ FROM itemized LEFT JOIN declarations USING (election_year)"""
 
 SPEND_GROWTH_ALL_ELECTIONS = f"""WITH {LEDGER}, {_REPORT_LINES},
 grid AS (
-    SELECT election_year, count(DISTINCT candidate_id) AS n, unnest((SELECT list(category) FROM report_lines)) AS category
+    SELECT election_year, count(DISTINCT candidate_id) AS n,
+           unnest((SELECT list(category) FROM report_lines)) AS category
     FROM ledger GROUP BY election_year
 ),
 sums AS (
@@ -129,7 +133,8 @@ candidate_spend AS (
         FROM candidates WHERE eleito IN (0, 1)
     )
     JOIN spend_categories USING (category)
-    LEFT JOIN (SELECT candidate_id, category, sum(amount) AS spent FROM ledger GROUP BY ALL) USING (candidate_id, category)
+    LEFT JOIN (SELECT candidate_id, category, sum(amount) AS spent FROM ledger GROUP BY ALL)
+    USING (candidate_id, category)
 )"""
 
 SPEND_BY_OUTCOME = f"""WITH {_CANDIDATE_SPEND}
@@ -143,5 +148,6 @@ FROM (
 
 LEDGER_SPEND_ANOVA = f"""WITH {_CANDIDATE_SPEND}
 SELECT election_year, category, n_rows AS n_candidates, mean_lost, mean_won, f_score,
-       (row_number() OVER (PARTITION BY election_year ORDER BY f_score DESC NULLS LAST, category_ord))::INT AS anova_rank
+       (row_number() OVER (PARTITION BY election_year ORDER BY f_score DESC NULLS LAST, category_ord))::INT
+       AS anova_rank
 FROM ({anova("candidate_spend", "election_year, category, category_ord")})"""

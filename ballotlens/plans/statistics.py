@@ -14,7 +14,14 @@ from ballotlens.domain import KEY, LABEL
 from ballotlens.operators.features import project_selected, temporal_split
 from ballotlens.operators.medians import fill_by_group, group_medians
 from ballotlens.operators.ranking import N_SELECTED, ordinal_rank, select_top_features
-from ballotlens.operators.statistics import N_TOP_PAIRS, anova_f, corr_matrix, high_corr_pairs, ranked_anova, top_corr_pairs
+from ballotlens.operators.statistics import (
+    N_TOP_PAIRS,
+    anova_f,
+    corr_matrix,
+    high_corr_pairs,
+    ranked_anova,
+    top_corr_pairs,
+)
 from ballotlens.plans.inputs import Candidates, with_state
 from ballotlens.settings import DEFAULTS, Settings
 

@@ -22,7 +22,8 @@ high_pairs AS (
     FROM correlations WHERE idx1 < idx2 AND abs(correlation) > 0.8
 )"""
 
-CORRELATION_MATRIX = f"WITH {_TRAINING_AS_ONE_AREA}, {_CORRELATIONS} SELECT feature1, feature2, correlation FROM correlations"
+CORRELATION_MATRIX = f"""WITH {_TRAINING_AS_ONE_AREA}, {_CORRELATIONS}
+SELECT feature1, feature2, correlation FROM correlations"""
 
 HIGH_CORRELATION_PAIRS = f"""WITH {_TRAINING_AS_ONE_AREA}, {_CORRELATIONS}
 SELECT feature1, feature2, correlation, strength_rank, strength_rank <= 5 AS in_top5 FROM high_pairs"""

@@ -69,7 +69,10 @@ def temporal_backtest(spark: SparkSession, data_dir: str, settings: Settings = D
     elections = sorted(collect_small(sizes, "elections"))
     steps = inline_table(
         spark,
-        [(test[PERIOD], train[PERIOD], train.n_rows, test.n_rows, test.n_elected) for train, test in pairwise(elections)],
+        [
+            (test[PERIOD], train[PERIOD], train.n_rows, test.n_rows, test.n_elected)
+            for train, test in pairwise(elections)
+        ],
         "test_year int, train_year int, n_train bigint, n_test bigint, n_elected bigint",
     )
     years = F.broadcast(steps.select("train_year", "test_year"))

@@ -70,9 +70,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that feeds costly per-row work; a wide scan stays as it is."""
+    """Even out a scan that feeds costly per-row work, unless it has tasks enough to balance itself."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < 4 * cores else rows
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -38,7 +38,9 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, columns: Sequen
     if not is_folder(spark, source):
         source = f"{work_dir}/arrivals"
         if not exists(spark, f"{source}/_SUCCESS"):
-            rows.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(rows.count() / MIN_BATCHES)).parquet(source)
+            rows.write.mode("overwrite").option(
+                "maxRecordsPerFile", math.ceil(rows.count() / MIN_BATCHES)
+            ).parquet(source)
     n_files = len(spark.read.schema(rows.schema).parquet(source).inputFiles())
     files_per_batch = min(max(1, math.ceil(n_files / MIN_BATCHES)), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
@@ -60,7 +62,9 @@ def run_available(spark: SparkSession, writer: DataStreamWriter, work_dir: str)
         query.stop()
 
 
-def _once_per_batch(written: SnapshotTable, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+def _once_per_batch(
+    written: SnapshotTable, write: Callable[[DataFrame, int], None]
+) -> Callable[[DataFrame, int], None]:
     """Write batch n as version n + 1. A batch repeated after a stop is only run through, to commit its state."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:

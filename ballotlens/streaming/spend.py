@@ -72,7 +72,9 @@ def stream_weekly_spend(spark: SparkSession, data_dir: str, settings: Settings =
     weeks = (
         clean_ledger(dated, read_categories(spark, data_dir))
         .groupBy(PERIOD, F.date_sub("spent_on", F.weekday("spent_on")).alias("week_start"), "category")
-        .agg(F.count("*").alias("n_expenses"), F.sum("amount").alias("amount"), F.max("filed_at").alias("last_filed_at"))
+        .agg(
+            F.count("*").alias("n_expenses"), F.sum("amount").alias("amount"), F.max("filed_at").alias("last_filed_at")
+        )
     )
     return keep_snapshot(weeks, work_dir)
 

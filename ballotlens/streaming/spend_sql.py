@@ -6,7 +6,8 @@ from ballotlens.plans.ledger_sql import CATEGORY_SUMS
 SPEND_TOTALS = f"""WITH {LEDGER}
 SELECT election_year, category, n_expenses, amount, n_candidates,
        {quotient("amount", "n_candidates")} AS mean_amount, {quotient("amount", "whole")} * 100 AS share
-FROM (SELECT election_year, category, count(*) AS n_expenses, sum(amount)::DECIMAL(28, 2) AS amount FROM ledger GROUP BY ALL)
+FROM (SELECT election_year, category, count(*) AS n_expenses, sum(amount)::DECIMAL(28, 2) AS amount
+      FROM ledger GROUP BY ALL)
 JOIN (SELECT election_year, count(DISTINCT candidate_id) AS n_candidates, sum(amount) AS whole FROM ledger GROUP BY ALL)
 USING (election_year)"""
 

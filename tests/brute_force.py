@@ -28,7 +28,9 @@ def logistic_fit(values: np.ndarray, targets: np.ndarray, penalty: float = 1.0):
     weights = np.zeros(design.shape[1])
     for _ in range(50):
         p1 = sigmoid(design @ weights)
-        weights -= np.linalg.solve(design.T * (p1 * (1 - p1)) @ design + ridge, design.T @ (p1 - targets) + ridge @ weights)
+        weights -= np.linalg.solve(
+            design.T * (p1 * (1 - p1)) @ design + ridge, design.T @ (p1 - targets) + ridge @ weights
+        )
     return lambda rows: sigmoid(rows @ weights[:-1] + weights[-1])
 
 
@@ -65,7 +67,9 @@ def forest_value(nodes: list[dict], row, known: frozenset[int]) -> float:
             return node["n_won"] / size(tree, number)
         if node["feature_idx"] in known:
             return value(tree, 2 * number + int(row[node["feature_idx"]] > node["threshold"]))
-        return sum(size(tree, child) * value(tree, child) for child in (2 * number, 2 * number + 1)) / size(tree, number)
+        return sum(
+            size(tree, child) * value(tree, child) for child in (2 * number, 2 * number + 1)
+        ) / size(tree, number)
 
     return float(np.mean([value(tree, number) for tree, number in by_number if number == 1]))
 
@@ -79,7 +83,9 @@ def shapley_values(nodes: list[dict], row) -> np.ndarray:
     for player in players:
         for known in coalitions:
             if player not in known:
-                values[player] += (worth[known | {player}] - worth[known]) / len(players) / math.comb(len(players) - 1, len(known))
+                values[player] += (worth[known | {player}] - worth[known]) / len(players) / math.comb(
+                    len(players) - 1, len(known)
+                )
     return values
 
 
@@ -119,7 +125,9 @@ def kernel_svm_margins(values: np.ndarray, labels: np.ndarray, c: float) -> np.n
     low, high, dual = np.minimum(0, signs * costs), np.maximum(0, signs * costs), np.zeros(len(labels))
     while True:
         slope = signs - kernel @ dual
-        up, down = np.where(dual < high - 1e-12, slope, -np.inf).argmax(), np.where(dual > low + 1e-12, slope, np.inf).argmin()
+        up, down = np.where(dual < high - 1e-12, slope, -np.inf).argmax(), np.where(
+            dual > low + 1e-12, slope, np.inf
+        ).argmin()
         if slope[up] - slope[down] < 1e-4:
             return kernel @ dual + (slope[up] + slope[down]) / 2
         step = min(high[up] - dual[up], dual[down] - low[down], (slope[up] - slope[down]) / (2 - 2 * kernel[up, down]))

@@ -31,8 +31,10 @@ CATEGORIES = [
 ]
 
 BALLOT_NAMES = [
-    None, "", " ", "  Zé da Feira ", 'Ana "Aninha"', '"', '""', "Rui, o Bom", "barra\\", '\\"', "duas\nlinhas", "a\r\nb", "a\rb",
-    "\r", "\n", "#1", "NA", "null", "\ttab\t", "candidate_id", "x" * 20_000,
+    *[None, "", " ", "  Zé da Feira ", "\ttab\t"],
+    *['Ana "Aninha"', '"', '""', "Rui, o Bom", "barra\\", '\\"'],
+    *["duas\nlinhas", "a\r\nb", "a\rb", "\r", "\n"],
+    *["#1", "NA", "null", "candidate_id", "x" * 20_000],
 ]
 
 
@@ -67,7 +69,9 @@ def labelled_rows(spark: SparkSession, values: Iterable, labels: Iterable) -> Da
     return inline_table(spark, records, "candidate_id bigint, eleito int, features array<double>")
 
 
-def expense(expense_id: int, amount: object, category: str | None = "diversos", year: int = 2024, **others: object) -> dict:
+def expense(
+    expense_id: int, amount: object, category: str | None = "diversos", year: int = 2024, **others: object
+) -> dict:
     """An expense row with defaults for what a test does not care about."""
     return {
         "expense_id": expense_id,
@@ -81,7 +85,9 @@ def expense(expense_id: int, amount: object, category: str | None = "diversos",
     }
 
 
-def random_forest_nodes(generator: random.Random, n_trees: int, depth: int, features: list[int], scale: float = 1) -> list[dict]:
+def random_forest_nodes(
+    generator: random.Random, n_trees: int, depth: int, features: list[int], scale: float = 1
+) -> list[dict]:
     """Uneven trees that test few features, so that paths repeat them, and last a tree that is one leaf."""
     nodes = []
 
@@ -119,7 +125,9 @@ def _candidates(generator: random.Random) -> list[dict]:
         row["eleitores"] = 5000 - row["habitantes"] + generator.randint(0, 99)
         for name in FEATURES:
             if generator.random() < 0.06:
-                row[name] = None if name in WHOLE_NUMBER_FEATURES else generator.choice([None, math.nan, math.inf, -math.inf, 0.0])
+                row[name] = None if name in WHOLE_NUMBER_FEATURES else generator.choice(
+                    [None, math.nan, math.inf, -math.inf, 0.0]
+                )
         row |= {"idhm": generator.choice([0.1, None]), "diversos": row["midia_propaganda"]}
         if row["municipality_id"] == 2:
             row["pib_per_capita"] = None
@@ -143,12 +151,16 @@ def _expenses(generator: random.Random, candidate_ids: list[int]) -> list[dict]:
                 generator.choice([None, 0, "-12.34", *[Decimal(generator.randint(1, 10**7)) / 100] * 6]),
                 generator.choice(categories),
                 year,
-                candidate_id=generator.choice([None, UNKNOWN_CANDIDATE, *candidate_ids[:1] * 3, *generator.sample(candidate_ids, 4)]),
+                candidate_id=generator.choice(
+                    [None, UNKNOWN_CANDIDATE, *candidate_ids[:1] * 3, *generator.sample(candidate_ids, 4)]
+                ),
                 spent_on=generator.choice([None, *[date(year, 8, 1) + timedelta(generator.randint(0, 40))] * 9]),
                 filed_at=START + timedelta(days=generator.randint(-900, 90), microseconds=number),
             )
         )
-    cancelling = [expense(900 + sign, 50 * sign, "aquisicoes_bens", 2020, candidate_id=candidate_ids[2]) for sign in (1, -1)]
+    cancelling = [
+        expense(900 + sign, 50 * sign, "aquisicoes_bens", 2020, candidate_id=candidate_ids[2]) for sign in (1, -1)
+    ]
     unattributed_election = [expense(950, 5, year=2008, candidate_id=None)]
     rows += [*cancelling, *unattributed_election, expense(951, 7, "aquisicoes_bens"), *rows[:60], *rows[5:6] * 200]
     generator.shuffle(rows)
@@ -219,7 +231,11 @@ def _feature_files() -> list[dict]:
             "٨,other digits,text,1,True,,1,1",
             '8,"' + 'a,""' * 20_000 + '",1,1,True,"",1,2',
         ],
-        (1, 2024): ['"eleito", IDHM ,candidate_id,idhm,vagas,diversos,habitantes', '1,"0,5",9,7,1e999,0x1F,1d', "1e0,Infinity,9,,1,1_0,."],
+        (1, 2024): [
+            '"eleito", IDHM ,candidate_id,idhm,vagas,diversos,habitantes',
+            '1,"0,5",9,7,1e999,0x1F,1d',
+            "1e0,Infinity,9,,1,1_0,.",
+        ],
         (2, 2020): ['candidate_id,"broken', "1,2"],
         (2, 2024): [header],
         (3, 2020): ["idhm,eleito", "1,1"],
@@ -240,7 +256,13 @@ def awkward_tables() -> dict[str, list[dict]]:
     """All input tables, with nulls, NaN, infinities, copies, ties, constants, hot keys and broken links."""
     generator = random.Random(7)
     candidates = _candidates(generator)
-    kinds = {"Margem": "Individual", "Árvore Só": "Individual", "Empate": "Ensemble", "Comitê, A": "Ensemble", "Mudo": "Ensemble"}
+    kinds = {
+        "Margem": "Individual",
+        "Árvore Só": "Individual",
+        "Empate": "Ensemble",
+        "Comitê, A": "Ensemble",
+        "Mudo": "Ensemble",
+    }
     return {
         "candidates": candidates,
         "expenses": _expenses(generator, [row["candidate_id"] for row in candidates]),
@@ -248,7 +270,8 @@ def awkward_tables() -> dict[str, list[dict]]:
         "feature_files": _feature_files(),
         "model_scores": _model_scores(generator, candidates),
         "model_registry": [
-            {"model_name": name, "model_kind": kind, "model_ord": order} for order, (name, kind) in enumerate(kinds.items())
+            {"model_name": name, "model_kind": kind, "model_ord": order}
+            for order, (name, kind) in enumerate(kinds.items())
         ],
         "forest_nodes": random_forest_nodes(generator, n_trees=5, depth=5, features=[0, 3, 12, 17], scale=1000),
         "municipalities": [

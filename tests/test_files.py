@@ -32,10 +32,21 @@ def test_a_header_that_defies_the_schema_fails_the_read(spark, tmp_path):
 
 def test_numbers_are_told_from_text_over_all_rows(spark, tmp_path):
     path = tmp_path / "foreign.csv"
-    lines = ["ID,Sum,flag,late_text,blank,unwanted", f"{2**60 + 1}, 1.5 ,True,1,,x", "2,NA,False,2,NaN,y", '3,1e3,True,"2,5",,z']
+    lines = [
+        "ID,Sum,flag,late_text,blank,unwanted",
+        f"{2**60 + 1}, 1.5 ,True,1,,x",
+        "2,NA,False,2,NaN,y",
+        '3,1e3,True,"2,5",,z',
+    ]
     path.write_text("\r\n".join(lines), encoding="utf-8-sig")
     rows = read_numbers(spark, str(path), ["id", "sum", "flag", "late_text", "blank", "absent"], exact=["id"])
-    assert dict(rows.dtypes) == {"id": "bigint", "sum": "double", "flag": "string", "late_text": "string", "blank": "double"}
+    assert dict(rows.dtypes) == {
+        "id": "bigint",
+        "sum": "double",
+        "flag": "string",
+        "late_text": "string",
+        "blank": "double",
+    }
     assert [(row.id, row.sum) for row in rows.collect()] == [(2**60 + 1, 1.5), (2, None), (3, 1000.0)]
 
 

@@ -49,7 +49,11 @@ def test_every_later_prediction_is_explained(spark, awkward_dir, exact):
 
 def test_contributions_add_up_to_the_forests_score(spark, sample_dir):
     explained = saved_forest.saved_forest_shap_values(spark, sample_dir).toPandas().groupby("candidate_id")
-    scores = {row["candidate_id"]: row["p1"] for row in run_sql(saved_forest_sql.SAVED_FOREST_SCORES, sample_dir) if row["election_year"] == 2024}
+    scores = {
+        row["candidate_id"]: row["p1"]
+        for row in run_sql(saved_forest_sql.SAVED_FOREST_SCORES, sample_dir)
+        if row["election_year"] == 2024
+    }
     assert (explained.base_value.first() + explained.shap_value.sum()).to_dict() == pytest.approx(scores, abs=1e-12)
     assert explained.p1.first().to_dict() == pytest.approx(scores, abs=1e-12)
 
@@ -65,7 +69,9 @@ def test_shapley_importances_over_all_and_the_first_rows(spark, awkward_dir, exa
 
 def test_sampled_importances_are_near_the_full_ones(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(saved_forest, "N_SAMPLED", 1_000)
-    full = {row.feature: row.importance for row in saved_forest.saved_forest_shap_importance(spark, sample_dir).collect()}
+    full = {
+        row.feature: row.importance for row in saved_forest.saved_forest_shap_importance(spark, sample_dir).collect()
+    }
     sampled = saved_forest.approx_shap_importance(spark, sample_dir).collect()
     assert {row.n_sampled for row in sampled} == {1_000}
     assert {row.feature: row.approx_importance for row in sampled} == pytest.approx(full, rel=0.15, abs=0.001)
@@ -76,7 +82,9 @@ def method_scores(awkward_dir, exact):
     candidates, values = exact
     scores = {
         "anova": {row["feature"]: row["f_score"] for row in run_sql(statistics_sql.ANOVA_F_SCORES, awkward_dir)},
-        "forest": {row["feature"]: row["importance"] for row in run_sql(saved_forest_sql.SAVED_FOREST_IMPORTANCE, awkward_dir)},
+        "forest": {
+            row["feature"]: row["importance"] for row in run_sql(saved_forest_sql.SAVED_FOREST_IMPORTANCE, awkward_dir)
+        },
         "shap": values.loc[brute_force.training_side(candidates).index].head(100).abs().mean(),
     }
     return pd.DataFrame(scores, index=FEATURES).round(9)
@@ -113,12 +121,17 @@ def test_a_fitted_forest_and_its_node_table_agree(spark, planted):
     (model,) = RandomForest(n_trees=7).fit_each(planted, [Sample(features=[1, 2, 4])])
     nodes = importance.forest_nodes(spark, model)
     expected = {row.candidate_id: row.p1 for row in model.transform(planted).collect()}
-    assert {row.candidate_id: row.p1 for row in forest.score_with_forest(planted, nodes).collect()} == pytest.approx(expected)
+    walked = {row.candidate_id: row.p1 for row in forest.score_with_forest(planted, nodes).collect()}
+    assert walked == pytest.approx(expected)
     shares = [row.importance for row in forest.impurity_importance(nodes, "abcde").orderBy("feature").collect()]
     assert [shares[index] for index in (1, 2, 4)] == pytest.approx(model.fitted.featureImportances.toArray())
 
 
 @pytest.mark.parametrize(("step", "rankings"), [(1, [4, 1, 2, 3, 1]), (2, [3, 1, 2, 3, 1])])
 def test_elimination_drops_constants_in_order_and_then_noise(planted, step, rankings):
-    result = importance.eliminate_features(planted, "abcde", RandomForest(n_trees=10, max_depth=4), n_selected=2, step=step)
-    assert [(row.ranking, row.selected) for row in result.orderBy("feature").collect()] == [(r, r == 1) for r in rankings]
+    result = importance.eliminate_features(
+        planted, "abcde", RandomForest(n_trees=10, max_depth=4), n_selected=2, step=step
+    )
+    assert [(row.ranking, row.selected) for row in result.orderBy("feature").collect()] == [
+        (r, r == 1) for r in rankings
+    ]

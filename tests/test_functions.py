@@ -26,7 +26,9 @@ def test_rounding_follows_numpy(spark):
 
 
 def test_a_small_loss_rounds_to_zero_without_a_sign(spark):
-    assert apply(spark, lambda value: formatting.format_percent(numeric.round_half_even(value, 2)), [-0.001]) == ["0.00%"]
+    assert apply(
+        spark, lambda value: formatting.format_percent(numeric.round_half_even(value, 2)), [-0.001]
+    ) == ["0.00%"]
 
 
 def test_fixed_decimals_follow_python(spark):

@@ -71,4 +71,6 @@ def test_job_matches_its_sql(spark, data_dir, settings, job):
 
 
 def test_anova_matches_its_sql_but_for_the_p_value(spark, data_dir):
-    assert_matches_sql(statistics.anova_scores(spark, data_dir).drop("p_value"), statistics_sql.ANOVA_F_SCORES, data_dir)
+    assert_matches_sql(
+        statistics.anova_scores(spark, data_dir).drop("p_value"), statistics_sql.ANOVA_F_SCORES, data_dir
+    )

@@ -91,7 +91,11 @@ def test_stacking(spark, sample_dir, candidates):
 def test_reloaded_ensembles(spark, sample_dir, candidates, settings, output):
     scored = by_candidate(prediction.model_save_reload(spark, sample_dir, settings))
     assert (scored.p1 == scored.p1_fitted).all()
-    assert set(scored.saved_as) == {path.name for path in (output / "models").iterdir()} == {"voting", "bagging", "stacking"}
+    assert set(scored.saved_as) == {path.name for path in (output / "models").iterdir()} == {
+        "voting",
+        "bagging",
+        "stacking",
+    }
     for _, of_model in scored.groupby("model_name"):
         assert_beats_revenue(of_model.p1, candidates)
 
@@ -99,7 +103,9 @@ def test_reloaded_ensembles(spark, sample_dir, candidates, settings, output):
 def test_model_on_ledger_spend(spark, sample_dir, candidates):
     scored = by_candidate(prediction.ledger_outcome_model(spark, sample_dir))
     assert_good_predictions(scored, candidates)
-    spent = {row["candidate_id"]: row["total_spend"] for row in run_sql(ledger_sql.CANDIDATE_SPEND_FEATURES, sample_dir)}
+    spent = {
+        row["candidate_id"]: row["total_spend"] for row in run_sql(ledger_sql.CANDIDATE_SPEND_FEATURES, sample_dir)
+    }
     assert scored.ledger_spend.to_dict().items() <= spent.items()
 
 
@@ -136,14 +142,18 @@ def test_cross_validation_shares_its_folds(spark, sample_dir, candidates):
 def test_leak_free_validation_refits_everything_per_fold(spark, awkward_dir):
     rows = brute_force.training_side(brute_force.read_candidates(awkward_dir))
     scored = by_candidate(validation.cross_validate_leak_free(spark, awkward_dir))
-    assert (scored.fold == 5 * rows.groupby("eleito").cumcount() // rows.groupby("eleito").eleito.transform("size")).all()
+    assert (
+        scored.fold == 5 * rows.groupby("eleito").cumcount() // rows.groupby("eleito").eleito.transform("size")
+    ).all()
     for _, held_out in scored.groupby("fold"):
         train = rows.drop(held_out.index)
         exact = brute_force.logistic_fit(brute_force.standardized(train, train).to_numpy(), train.eleito.to_numpy())
         values, predicted = brute_force.standardized(rows.loc[held_out.index], train), held_out.p1 > 0.5
         assert np.allclose(held_out.scaled_receita, values.total_receita)
         assert np.allclose(held_out.p1, exact(values.to_numpy()), atol=1e-4)
-        assert np.allclose(held_out.fold_f1, 2 * held_out.eleito[predicted].sum() / (held_out.eleito.sum() + predicted.sum()))
+        assert np.allclose(
+            held_out.fold_f1, 2 * held_out.eleito[predicted].sum() / (held_out.eleito.sum() + predicted.sum())
+        )
 
 
 def test_backtest_trains_on_the_election_before(spark, sample_dir, awkward_dir):
@@ -160,7 +170,10 @@ def test_backtest_trains_on_the_election_before(spark, sample_dir, awkward_dir):
 def test_saved_base_model_settings_are_used(spark, sample_dir, tmp_path):
     save_models(spark, {"SVM": KernelSvm(c=1.0), "GradientBoosting": GradientBoosting(50, 3)}, str(tmp_path))
     checked = validation.base_model_check(spark, sample_dir, Settings(base_models_dir=str(tmp_path))).collect()
-    assert {row[:5] for row in checked} == {("SVM", "saved", 1.0, None, None), ("GradientBoosting", "saved", None, 50, 3)}
+    assert {row[:5] for row in checked} == {
+        ("SVM", "saved", 1.0, None, None),
+        ("GradientBoosting", "saved", None, 50, 3),
+    }
     assert min(row.roc_auc for row in checked) > 0.75
 
 
@@ -210,11 +223,17 @@ def test_ensemble_study(spark, sample_dir, candidates, settings, output):
 
 def test_importance_study_and_a_rerun_with_methods_switched_off(spark, sample_dir, settings, output):
     ranks = studies.importance_study(spark, sample_dir, settings).toPandas().set_index("feature")
-    assert np.allclose(ranks.mean_rank, ranks[["anova_rank", "forest_rank", "shap_rank", "rfe_rank", "rfe_ranking"]].mean(axis=1))
+    assert np.allclose(
+        ranks.mean_rank, ranks[["anova_rank", "forest_rank", "shap_rank", "rfe_rank", "rfe_ranking"]].mean(axis=1)
+    )
     assert (ranks.selected.sum(), ranks.selected["total_receita"]) == (10, True)
     assert (ranks.refit_f1 > 0.4).all()
-    assert [row["feature"] for row in read_report(output / "consensus")] == list(ranks.sort_values(["mean_rank", "anova_rank"]).index)
-    assert [row["feature"] for row in read_report(output / "feature_scores" / "method=shap")] == list(ranks.sort_values("shap_rank").index)
+    assert [row["feature"] for row in read_report(output / "consensus")] == list(
+        ranks.sort_values(["mean_rank", "anova_rank"]).index
+    )
+    assert [row["feature"] for row in read_report(output / "feature_scores" / "method=shap")] == list(
+        ranks.sort_values("shap_rank").index
+    )
     assert min(abs(float(row["correlation"])) for row in read_report(output / "correlated_pairs")) > 0.8
 
     again = studies.importance_study_from_csv(spark, f"{output}/candidates_csv", replace(settings, methods=[]))
@@ -238,10 +257,14 @@ def test_a_study_works_with_the_usable_columns_of_foreign_files(spark, candidate
     assert f"Absent features: {FEATURES[0]}" in caplog.text
 
     with pytest.raises(SchemaError, match="label column eleito"):
-        studies.ensemble_study_from_csv(spark, write_election_files(tmp_path / "unlabelled", rows.drop(columns="eleito")))
+        studies.ensemble_study_from_csv(
+            spark, write_election_files(tmp_path / "unlabelled", rows.drop(columns="eleito"))
+        )
 
 
-@pytest.mark.parametrize(("damage", "message"), [({"eleito": 1}, "no row with eleito = 0"), ({"vagas": None}, "for: vagas")])
+@pytest.mark.parametrize(
+    ("damage", "message"), [({"eleito": 1}, "no row with eleito = 0"), ({"vagas": None}, "for: vagas")]
+)
 def test_unusable_training_rows_stop_a_job(spark, tmp_path, damage, message):
     data_dir = write_tables(tmp_path, candidates=[row | damage for row in awkward_tables()["candidates"]])
     with pytest.raises(TrainingDataError, match=message):

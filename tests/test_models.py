@@ -74,7 +74,9 @@ def test_boosting_matches_trees_that_try_every_threshold(spark, overlap):
 
 @pytest.mark.parametrize("classifier", [FEW_TREES, SMALL_SVM, Logistic()], ids=lambda item: type(item).__name__)
 def test_a_fit_does_not_depend_on_the_partitions(ring_rows, classifier):
-    (whole,), (split,) = (classifier.fit_each(rows, [Sample()]) for rows in (ring_rows, ring_rows.repartition(20).checkpoint()))
+    (whole,), (split,) = (
+        classifier.fit_each(rows, [Sample()]) for rows in (ring_rows, ring_rows.repartition(20).checkpoint())
+    )
     assert column(split.transform(ring_rows)) == pytest.approx(column(whole.transform(ring_rows)), abs=1e-3)
 
 
@@ -90,7 +92,9 @@ def test_a_sample_hides_other_labels_and_features(ring_rows, classifier):
             "features": F.array(F.col("features")[0], F.col("eleito").cast("double"), F.col("features")[2]),
         }
     )
-    (alone,), (_, in_company) = classifier.fit_each(ring_rows, [sample]), classifier.fit_each(altered, [Sample(), sample])
+    (alone,), (_, in_company) = classifier.fit_each(ring_rows, [sample]), classifier.fit_each(
+        altered, [Sample(), sample]
+    )
     assert column(in_company.transform(altered)) == pytest.approx(column(alone.transform(ring_rows)), abs=1e-6)
 
 
@@ -112,7 +116,9 @@ def test_each_bag_equals_a_fit_on_its_repeated_rows(rings, ring_rows):
     (values, labels), model = rings, Bagging(Logistic(), n_members=3).fit(ring_rows)
     draws = column(with_bootstrap_draws(ring_rows, 3, 0.8, seed=42), "draws")
     expected = [
-        brute_force.logistic_fit(values[:, member.features].repeat(times, axis=0), labels.repeat(times))(values[:, member.features])
+        brute_force.logistic_fit(values[:, member.features].repeat(times, axis=0), labels.repeat(times))(
+            values[:, member.features]
+        )
         for member, times in zip(model.members, draws.T)
     ]
     assert {len(set(member.features)) for member in model.members} == {2}
@@ -135,7 +141,9 @@ def test_random_labels_are_memorized_but_not_predicted_out_of_fold(spark):
     generator = np.random.default_rng(10)
     labels = generator.integers(0, 2, 600)
     rows = training_rows(shuffled_folds(labelled_rows(spark, generator.normal(size=(600, 6)), labels)), keep=["fold"])
-    on_all_rows, *by_fold = GradientBoosting(n_trees=40).fit_each(rows, [Sample(), *Sample().without_each_fold("fold", 5)])
+    on_all_rows, *by_fold = GradientBoosting(n_trees=40).fit_each(
+        rows, [Sample(), *Sample().without_each_fold("fold", 5)]
+    )
     assert brute_force.auc(labels, column(on_all_rows.transform(rows))) > 0.9
     assert brute_force.auc(labels, column(score_held_out(by_fold, rows))) == pytest.approx(0.5, abs=0.08)
 
@@ -190,7 +198,9 @@ def test_one_missing_base_model_puts_both_on_defaults(spark, tmp_path, caplog):
 
     save_models(spark, {"GradientBoosting": FEW_TREES}, root)
     loaded = load_or_default(spark, root, defaults)
-    assert (loaded.origin, loaded.classifiers["SVM"].c, loaded.classifiers["GradientBoosting"].n_trees) == ("saved", 2.0, 8)
+    assert (
+        loaded.origin, loaded.classifiers["SVM"].c, loaded.classifiers["GradientBoosting"].n_trees
+    ) == ("saved", 2.0, 8)
 
 
 @pytest.mark.parametrize("name", ["", "..", "a/b"])

@@ -52,7 +52,9 @@ def test_medians_are_exact_however_often_the_bracket_is_narrowed(spark, max_brac
         "last digits": 1 + np.arange(9_000) * 2.0**-52,
         **{f"{size} values": generator.normal(size=size) for size in (1, 2, 3, 4, 999, 1_000, 1_001)},
     }
-    table = pd.concat(pd.DataFrame({"name": name, "x": np.r_[values, np.inf, -np.inf, np.nan]}) for name, values in groups.items())
+    table = pd.concat(
+        pd.DataFrame({"name": name, "x": np.r_[values, np.inf, -np.inf, np.nan]}) for name, values in groups.items()
+    )
     rows = inline_table(spark, table.itertuples(index=False), "name string, x double").repartition(7).checkpoint()
 
     medians = exact_medians(rows, ["x"], ["name"], max_bracket).collect()

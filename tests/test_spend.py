@@ -58,8 +58,32 @@ def test_report_of_the_worked_example_and_its_files(spark, state_dir, settings,
 
     report = read_report(output / "spend_report")
     assert [row["display_name"] for row in report] == [*STATE_SPEND, "TOTAL GERAL"]
-    assert [float(row["share_2020"]) for row in report] == [15.9, 11.32, 19.85, 26.72, 9.92, 4.07, 2.29, 5.73, 2.67, 1.53, 100]
-    assert [float(row["growth_pct"]) for row in report] == [48, 39.33, 26.92, 35.71, 43.59, 50, 77.78, 51.11, 61.9, 75, 40.84]
+    assert [float(row["share_2020"]) for row in report] == [
+        15.9,
+        11.32,
+        19.85,
+        26.72,
+        9.92,
+        4.07,
+        2.29,
+        5.73,
+        2.67,
+        1.53,
+        100,
+    ]
+    assert [float(row["growth_pct"]) for row in report] == [
+        48,
+        39.33,
+        26.92,
+        35.71,
+        43.59,
+        50,
+        77.78,
+        51.11,
+        61.9,
+        75,
+        40.84,
+    ]
     assert [row["amount_millions"] for row in read_report(output / "spend_chart_series")][:3] == ["12.5", "18.5", "8.9"]
     summary = only_file(output / "spend_summary").read_text(encoding="utf-8")
     assert summary.startswith('\N{BYTE ORDER MARK}metric,metric_value\nGasto total em 2020,"R$ 78,600,000"\n')
@@ -70,13 +94,16 @@ def test_report_of_the_worked_example_and_its_files(spark, state_dir, settings,
 
 def test_summary_of_the_worked_example_with_a_declared_total(spark, state_dir):
     ledger, categories = read_ledger(spark, state_dir)
-    totals = spend.with_declared_totals(spend.category_totals(ledger, categories, (2020, 2024)), {2020: Decimal(78_700_000)})
+    totals = spend.with_declared_totals(
+        spend.category_totals(ledger, categories, (2020, 2024)), {2020: Decimal(78_700_000)}
+    )
     report = spend.compare_elections(totals, 2020, 2024)
 
     shares = [row.share_2020 for row in report.orderBy(*spend.REPORT_ORDER).collect()]
     assert shares == [15.88, 11.31, 19.82, 26.68, 9.91, 4.07, 2.29, 5.72, 2.67, 1.52, 100]
     assert [row.metric_value for row in spend.summarize(report, 2020, 2024).orderBy("ordinal").collect()] == [
-        "R$ 78,700,000", "R$ 110,700,000", "R$ 32,000,000", "40.66%", "104", "98", "R$ 756,731", "R$ 1,129,592", "R$ 372,861",
+        "R$ 78,700,000", "R$ 110,700,000", "R$ 32,000,000", "40.66%", "104", "98",
+        "R$ 756,731", "R$ 1,129,592", "R$ 372,861",
         "Pesquisas Eleitorais", "Mobilização Humana", "Gestão Administrativa", "Gestão Administrativa",
     ]
 
@@ -85,7 +112,9 @@ def test_an_empty_ledger_still_gives_every_line(spark, tmp_path):
     data_dir = write_tables(tmp_path, expenses=[], spend_categories=CATEGORIES)
     report = jobs.spend_report(spark, data_dir).collect()
     assert len(report) == 11
-    assert {(row.amount_2020, row.candidates_2024, row.share_2020, row.growth_pct) for row in report} == {(0, 0, None, None)}
+    assert {
+        (row.amount_2020, row.candidates_2024, row.share_2020, row.growth_pct) for row in report
+    } == {(0, 0, None, None)}
     summary = [row.metric_value for row in jobs.spend_summary(spark, data_dir).orderBy("ordinal").collect()]
     assert summary == ["R$ 0", "R$ 0", "R$ 0", None, "0", "0", *[None] * 7]
 
@@ -106,7 +135,9 @@ def test_each_state_gets_one_ordered_file(spark, awkward_dir, settings, output):
 
 def test_wrong_columns_stop_the_job_before_it_writes(spark, state_dir, tmp_path, settings, output):
     expenses = spark.read.parquet(f"{state_dir}/expenses.parquet")
-    expenses.drop("category").withColumn("amount", F.col("amount").cast("double")).write.parquet(f"{tmp_path}/expenses.parquet")
+    expenses.drop("category").withColumn("amount", F.col("amount").cast("double")).write.parquet(
+        f"{tmp_path}/expenses.parquet"
+    )
     with pytest.raises(SchemaError, match=r"category is absent; amount is double, not decimal\(18,2\)"):
         jobs.spend_report(spark, str(tmp_path), settings)
     assert not output.exists()
@@ -124,11 +155,15 @@ def test_the_ledger_is_scanned_once_narrowly_and_never_sorted(spark, sample_dir,
 def test_estimated_spenders_are_close_and_amounts_exact(spark, data_dir):
     exact = run_sql(
         f"""WITH {LEDGER}
-        SELECT election_year, coalesce(category, 'total') AS line, sum(amount) AS amount, count(DISTINCT candidate_id) AS n
+        SELECT election_year, coalesce(category, 'total') AS line, sum(amount) AS amount,
+               count(DISTINCT candidate_id) AS n
         FROM ledger GROUP BY election_year, ROLLUP (category)""",
         data_dir,
     )
-    estimates = {(row["election_year"], row["category"]): row for row in rows_of(jobs.approx_spend_per_candidate(spark, data_dir))}
+    estimates = {
+        (row["election_year"], row["category"]): row
+        for row in rows_of(jobs.approx_spend_per_candidate(spark, data_dir))
+    }
     assert len(estimates) == len(exact)
     for row in exact:
         estimate = estimates[row["election_year"], row["line"]]

@@ -57,7 +57,10 @@ def scores(spark):
 
 
 def mean_ranks(scores, **options):
-    return [row.mean_rank for row in ranking.consensus(ranking.join_scores(**scores), **options).orderBy("feature").collect()]
+    return [
+        row.mean_rank
+        for row in ranking.consensus(ranking.join_scores(**scores), **options).orderBy("feature").collect()
+    ]
 
 
 def test_consensus_with_ties(scores):

@@ -78,4 +78,4 @@ def test_bad_lines_are_quarantined_with_their_text(spark, awkward_dir, settings,
     assert statuses[",no id,text,1,True,,1,1"] == "bad_id"
     accepted = pq.read_table(output / "delivered_features" / "section=accepted" / "election_year=2020").to_pylist()
     (padded,) = [row for row in accepted if (row["delivery_id"], row["line_no"]) == (1, 2)]
-    assert [padded[name] for name in ("candidate_id", "idhm", "nr_partido", "habitantes", "eleito")] == [2, 0.5, 5, -0.02, 0]
+    assert padded.items() >= {"candidate_id": 2, "idhm": 0.5, "nr_partido": 5, "habitantes": -0.02, "eleito": 0}.items()
