@@ -64,6 +64,7 @@ def _argument_parser() -> argparse.ArgumentParser:
     options.add_argument("--earlier", type=int, default=DEFAULTS.earlier, help="election to compare from or train on")
     options.add_argument("--later", type=int, default=DEFAULTS.later, help="election to compare to or predict")
     options.add_argument("--seed", type=int, default=DEFAULTS.seed, help="seed of all random draws")
+    options.add_argument("--ledger", help="output folder of ledger_load, to read instead of the raw expenses")
     options.add_argument("--base-models", help="folder of saved base-model settings")
     options.add_argument(
         "--methods",
@@ -85,7 +86,15 @@ def _argument_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, store its result as Parquet in ``OUTPUT/results/JOB`` and show its first rows."""
     chosen = _argument_parser().parse_args(arguments)
-    settings = Settings(chosen.earlier, chosen.later, chosen.seed, chosen.output, chosen.base_models, chosen.methods)
+    settings = Settings(
+        earlier=chosen.earlier,
+        later=chosen.later,
+        seed=chosen.seed,
+        output_dir=chosen.output,
+        ledger_dir=chosen.ledger,
+        base_models_dir=chosen.base_models,
+        methods=chosen.methods,
+    )
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ballotlens").setLevel(logging.INFO)
     spark = build_session(chosen.master)

@@ -1,4 +1,4 @@
-"""Conversions between Arrow list columns and NumPy matrices, for use inside tasks."""
+"""NumPy helpers for use inside tasks."""
 
 from __future__ import annotations
 
@@ -15,6 +15,11 @@ def to_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
+def to_probability(logits: np.ndarray) -> np.ndarray:
+    """The sigmoid of log-odds, without overflow."""
+    return 1 / (1 + np.exp(np.minimum(-logits, 700)))
+
+
 def to_lists(matrix: np.ndarray) -> pa.Array:
     """A matrix as a column with a list per row."""
     n_rows, width = matrix.shape

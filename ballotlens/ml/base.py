@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import math
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,14 @@ class ClassifierModel(Model, Stage):
     """A fitted classifier; ``transform`` adds the probability of election ``p1`` and a ``prediction``."""
 
 
+class ArrayModel(ClassifierModel):
+    """A model that scores with NumPy, so that an ensemble of them needs only one trip to Python per batch."""
+
+    @abstractmethod
+    def probability_function(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from feature rows to ``p1`` that can be sent to tasks without the model object."""
+
+
 class Classifier(Estimator, Stage):
     """The settings of a classifier that is yet to be fitted."""
 

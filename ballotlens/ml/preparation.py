@@ -6,6 +6,7 @@ deviation. These stages take the exact median and the population deviation.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -91,6 +92,9 @@ class Standardizer(Estimator, Stage):
         moments = sorted(collect_small(feature_moments(dataset, self.features), "features", len(self.features)))
         if not moments:
             raise TrainingDataError("There are no training rows to standardize by.")
+        overflowing = [name for name, row in zip(self.features, moments) if not math.isfinite(row.deviation)]
+        if overflowing:
+            raise TrainingDataError(f"Values too large to standardize in: {', '.join(overflowing)}")
         return StandardizerModel(self.features, [row.mean for row in moments], [row.deviation for row in moments])
 
 

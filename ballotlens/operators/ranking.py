@@ -15,7 +15,7 @@ from ballotlens.operators.joins import collect_small, union_all
 
 N_SELECTED = 10
 # Scores that agree to this many decimals tie; later digits depend on the order of summation.
-SCORE_DECIMALS = 12
+SCORE_DECIMALS = 9
 
 
 def ordinal_rank(score: str, by: Sequence[str] = (), decimals: int = SCORE_DECIMALS) -> Column:

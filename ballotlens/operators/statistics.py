@@ -85,13 +85,24 @@ def corr_matrix(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()
             F.array(*[F.covar_pop("value", name) for name in features]).alias("covariances"),
             (F.min("value") < F.max("value")).alias("varies"),
         )
-        .withColumn("deviation", F.when(F.col("varies"), F.sqrt(F.col("covariances")[F.col("idx1")])))
     )
-    deviations = F.map_from_entries(F.collect_list(F.struct("idx1", "deviation")).over(Window.partitionBy(*by)))
-    cells = matrix_rows.withColumn("deviations", deviations).select(
-        "*", F.posexplode("covariances").alias("idx2", "covariance")
+    in_order = F.sort_array(F.collect_list(F.struct("idx1", "varies", "covariances")))
+    positions = F.sequence(F.lit(0), F.lit(len(features) - 1))
+    cells = (
+        matrix_rows.groupBy(*by)
+        .agg(in_order.alias("matrix"))
+        .where(F.size("matrix") > 0)
+        .withColumn("idx1", F.explode(positions))
+        .withColumn("idx2", F.explode(positions))
     )
-    r = F.try_divide(F.col("covariance"), F.col("deviation") * F.col("deviations")[F.col("idx2")])
+
+    def deviation(index: Column) -> Column:
+        line = F.col("matrix")[index]
+        return F.when(line["varies"], F.sqrt(line["covariances"][index]))
+
+    # Both orders of a pair read the same entry, so the result is symmetric to the last digit.
+    covariance = F.col("matrix")[F.least("idx1", "idx2")]["covariances"][F.greatest("idx1", "idx2")]
+    r = F.try_divide(covariance, deviation(F.col("idx1")) * deviation(F.col("idx2")))
     is_perfect = (F.col("idx1") == F.col("idx2")) | (F.abs(r) > 1)
     return cells.select(
         *by,

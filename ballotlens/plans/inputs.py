@@ -14,19 +14,30 @@ from ballotlens.operators.features import in_election, is_labelled, select_featu
 from ballotlens.operators.joins import lookup_table
 from ballotlens.operators.ledger import Category, clean_ledger, list_categories
 from ballotlens.settings import Settings
+from ballotlens.sources.parquet_tables import read_accepted
 from ballotlens.sources.tables import check_columns, read_table, table_path
 
+LEDGER_FOLDER = "ledger"
+
 
 def read_categories(spark: SparkSession, data_dir: str) -> list[Category]:
     """The spend categories in report order."""
     return list_categories(read_table(spark, data_dir, "spend_categories"))
 
 
-def read_ledger(spark: SparkSession, data_dir: str, elections: Sequence[int] = ()) -> tuple[DataFrame, list[Category]]:
-    """The clean ledger of the given elections, or of all, and its categories."""
-    expenses = read_table(spark, data_dir, "expenses", ["expense_id", KEY, PERIOD, "category", "amount"])
+def read_ledger(
+    spark: SparkSession, data_dir: str, settings: Settings, all_elections: bool = False
+) -> tuple[DataFrame, list[Category]]:
+    """The clean ledger of the two elections or of all, as stored or from the raw expenses, and its categories."""
+    columns = ["expense_id", KEY, PERIOD, "category", "amount"]
+    if settings.ledger_dir:
+        rows = read_accepted(spark, f"{settings.ledger_dir}/{LEDGER_FOLDER}").select(*columns)
+    else:
+        rows = read_table(spark, data_dir, "expenses", columns)
+    if not all_elections:
+        rows = in_election(rows, *settings.elections)
     categories = read_categories(spark, data_dir)
-    return clean_ledger(in_election(expenses, *elections) if elections else expenses, categories), categories
+    return (rows if settings.ledger_dir else clean_ledger(rows, categories)), categories
 
 
 def with_state(candidates: DataFrame, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ballotlens.domain import KEY, LABEL, PERIOD, SPEND_FEATURES
 from ballotlens.functions.numeric import MONEY
 from ballotlens.operators import amendments
 from ballotlens.operators.ledger import Category, validate_ledger, with_ledger_spend
-from ballotlens.plans.inputs import read_categories, read_ledger
+from ballotlens.plans.inputs import LEDGER_FOLDER, read_categories, read_ledger
 from ballotlens.settings import DEFAULTS, Settings
 from ballotlens.sources.parquet_tables import write_table, write_with_quarantine
 from ballotlens.sources.tables import read_table
@@ -53,11 +53,12 @@ def ledger_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     """Validate the raw ledger and store it once per expense, split by election.
 
     Expenses without an amount go to the quarantine. Memos, which no report reads, stay in the raw table.
+    Give the output folder to other jobs as ``ledger_dir`` to have them read the stored ledger.
     """
     expenses = read_table(spark, data_dir, "expenses")
     candidates = read_table(spark, data_dir, "candidates", [KEY])
     validated = validate_ledger(expenses, candidates, read_categories(spark, data_dir))
-    path = f"{settings.output(spark, 'ledger_load')}/ledger"
+    path = f"{settings.output(spark, 'ledger_load')}/{LEDGER_FOLDER}"
     stored = write_with_quarantine(validated, F.col("amount").isNull(), path, [PERIOD])
     return stored.select("expense_id", KEY, PERIOD, "category", "recoded", "amount", "spent_on", "n_copies", "status")
 
@@ -92,6 +93,6 @@ def spend_totals_refresh(
 def candidate_spend_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn the ledger into a row per candidate with its spend per category, stored split by election."""
     candidates = read_table(spark, data_dir, "candidates", [KEY, PERIOD, LABEL])
-    ledger, _ = read_ledger(spark, data_dir)
+    ledger, _ = read_ledger(spark, data_dir, settings, all_elections=True)
     path = f"{settings.output(spark, 'candidate_spend_features')}/candidate_spend_features"
     return write_table(with_ledger_spend(candidates, ledger, SPEND_FEATURES), path, [PERIOD])

@@ -136,7 +136,7 @@ def model_save_reload(spark: SparkSession, data_dir: str, settings: Settings = D
 def ledger_outcome_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict winners with boosted trees, taking spend from the ledger instead of the campaigns' own figures."""
     roster = read_table(spark, data_dir, "candidates", [KEY, PERIOD, LABEL, *CONTEXT_FEATURES])
-    ledger, _ = read_ledger(spark, data_dir)
+    ledger, _ = read_ledger(spark, data_dir, settings, all_elections=True)
     rows = with_ledger_spend(in_election(roster, *settings.elections), ledger, SPEND_FEATURES)
     rows = checkpoint(rows.withColumns({name: F.col(name).cast("double") for name in SPEND_FEATURES}))
     scored = _fit_and_score(GradientBoosting(), Candidates(rows, FEATURES, settings).filled())

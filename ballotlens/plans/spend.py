@@ -23,7 +23,7 @@ from ballotlens.sources.tables import read_table
 
 
 def _comparison(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    ledger, categories = read_ledger(spark, data_dir, settings.elections)
+    ledger, categories = read_ledger(spark, data_dir, settings)
     return spend.compare_elections(spend.category_totals(ledger, categories, settings.elections), *settings.elections)
 
 
@@ -65,7 +65,7 @@ def spend_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def spend_chart_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each category's spend in millions per election, its growth and the direction, for charts."""
-    ledger, categories = read_ledger(spark, data_dir, settings.elections)
+    ledger, categories = read_ledger(spark, data_dir, settings)
     totals = spend.category_totals(ledger, categories, settings.elections, count_candidates=False)
     return spend.chart_series(spend.with_growth(totals, *settings.elections), *settings.elections)
 
@@ -76,7 +76,7 @@ def spend_report_by_state(spark: SparkSession, data_dir: str, settings: Settings
     Spend that cannot be traced to a state is reported under ``unknown``, so the states add up.
     """
     states = with_state(read_table(spark, data_dir, "candidates", [KEY, "municipality_id"]), data_dir)
-    ledger, categories = read_ledger(spark, data_dir, settings.elections)
+    ledger, categories = read_ledger(spark, data_dir, settings)
     located = with_candidate_columns(ledger, states).fillna({"state_code": "unknown"})
     totals = spend.category_totals(located, categories, settings.elections, by=["state_code"])
     report = checkpoint(spend.compare_elections(totals, *settings.elections))
@@ -89,43 +89,43 @@ def spend_report_by_state(spark: SparkSession, data_dir: str, settings: Settings
 def spend_report_declared_total(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Set category spend against the total that campaigns declared, and show how much is not itemized."""
     candidates = read_table(spark, data_dir, "candidates", [PERIOD, "declared_spend"])
-    ledger, categories = read_ledger(spark, data_dir, settings.elections)
+    ledger, categories = read_ledger(spark, data_dir, settings)
     totals = spend.category_totals(ledger, categories, settings.elections, count_candidates=False)
     return spend.against_declared(totals, candidates, settings.elections)
 
 
 def spend_growth_all_elections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow category spend and spend per candidate through all elections, each against the one before."""
-    ledger, categories = read_ledger(spark, data_dir)
+    ledger, categories = read_ledger(spark, data_dir, settings, all_elections=True)
     return spend.growth_over_elections(spend.category_totals(ledger, categories, by=[PERIOD]))
 
 
 def extreme_categories_by_municipality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find in every municipality the categories that grew most and least and those that led each election."""
     towns = read_table(spark, data_dir, "candidates", [KEY, "municipality_id"])
-    ledger, categories = read_ledger(spark, data_dir, settings.elections)
+    ledger, categories = read_ledger(spark, data_dir, settings)
     located = with_candidate_columns(ledger, towns).where(F.col("municipality_id").isNotNull())
     totals = spend.category_totals(located, categories, settings.elections, ["municipality_id"], count_candidates=False)
     report = spend.with_growth(spend.with_shares(totals, settings.elections), *settings.elections)
     return spend.extreme_categories(report, *settings.elections, by=["municipality_id"])
 
 
-def _spend_of_decided_candidates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+def _spend_of_decided(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, list[str]]:
     candidates = read_table(spark, data_dir, "candidates", [KEY, PERIOD, LABEL]).where(is_labelled())
-    ledger, categories = read_ledger(spark, data_dir)
+    ledger, categories = read_ledger(spark, data_dir, settings, all_elections=True)
     codes = [category.code for category in categories]
     return with_ledger_spend(candidates, ledger, codes), codes
 
 
 def spend_by_outcome(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare how elected and defeated candidates spent, by election and category."""
-    candidate_spend, codes = _spend_of_decided_candidates(spark, data_dir)
+    candidate_spend, codes = _spend_of_decided(spark, data_dir, settings)
     return spend.spend_by_group(candidate_spend, codes, [PERIOD, LABEL])
 
 
 def ledger_spend_anova(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank, per election, the ledger categories by how well they separate winners from losers."""
-    candidate_spend, codes = _spend_of_decided_candidates(spark, data_dir)
+    candidate_spend, codes = _spend_of_decided(spark, data_dir, settings)
     no_gaps = candidate_spend.withColumns({code: F.coalesce(F.col(code).cast("double"), F.lit(0.0)) for code in codes})
     return anova_f(no_gaps, codes, by=[PERIOD]).select(
         PERIOD,
@@ -140,5 +140,5 @@ def ledger_spend_anova(spark: SparkSession, data_dir: str, settings: Settings =
 
 def approx_spend_per_candidate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate, per election and category, how many candidates spent and how much each."""
-    ledger, _ = read_ledger(spark, data_dir)
+    ledger, _ = read_ledger(spark, data_dir, settings, all_elections=True)
     return spend.approx_category_totals(ledger)

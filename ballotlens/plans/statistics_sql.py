@@ -31,8 +31,22 @@ SELECT feature1, feature2, correlation, strength_rank, strength_rank <= 5 AS in_
 TOP_CORRELATION_PAIRS_BY_STATE = f"""WITH {_TRAINING_BY_STATE}, {_CORRELATIONS}
 SELECT state_code, strength_rank, feature1, feature2, correlation FROM high_pairs WHERE strength_rank <= 5"""
 
-# DuckDB has no F distribution, so this leaves out the p-value.
-ANOVA_F_SCORES = f"WITH {FILLED_CELLS}, {TRAINING_ANOVA} SELECT feature, f_score, anova_rank FROM anova"
+# DuckDB has no F distribution. With 1 and df degrees of freedom its upper tail is proportional to the
+# integral of cos ** (df - 1) from atan(sqrt(F / df)) to pi / 2, which is taken here by Simpson's rule.
+ANOVA_SCORES = f"""WITH {FILLED_CELLS}, {TRAINING_ANOVA},
+points AS (
+    SELECT feature, n_rows - 2 AS df, atan(sqrt(f_score / df)) AS angle, (pi() / 2 - angle) / 200000 AS width,
+           unnest(range(200001)) AS step
+    FROM anova WHERE isfinite(f_score)
+),
+tails AS (
+    SELECT feature,
+           2 / sqrt(pi()) * exp(lgamma((df + 1) / 2) - lgamma(df / 2)) * width / 3
+           * sum(if(step IN (0, 200000), 1, 2 + 2 * (step & 1)) * abs(cos(angle + step * width)) ** (df - 1)) AS tail
+    FROM points GROUP BY feature, df, width
+)
+SELECT feature, f_score, if(isinf(f_score) OR tail < 1e-300, 0, tail) AS p_value, anova_rank
+FROM anova LEFT JOIN tails USING (feature)"""
 
 ANOVA_TOP_FEATURES_BY_STATE = f"""WITH {_TRAINING_BY_STATE}
 SELECT state_code,

@@ -13,19 +13,22 @@ from ballotlens.runtime import output_folder
 OPTIONAL_METHODS = ("forest", "shap", "rfe")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class Settings:
     """Reports compare the ``later`` election with the ``earlier``; models train on one and test on the other.
 
-    ``output_dir`` takes a job's files, each in a subfolder that a rerun replaces. ``base_models_dir``
-    may hold saved settings for the classifiers that the ensemble study starts from. ``methods`` are
-    the ways in which the importance study scores features besides ANOVA, which always runs.
+    - ``output_dir`` takes a job's files, each in a subfolder that a rerun replaces.
+    - ``ledger_dir`` is the output folder of ``ledger_load``. Batch jobs then read that clean ledger
+      instead of the raw expenses, which spares them their largest shuffle.
+    - ``base_models_dir`` may hold saved settings for the classifiers that the ensemble study starts from.
+    - ``methods`` are the ways in which the importance study scores features besides ANOVA.
     """
 
     earlier: int = EARLIER_ELECTION
     later: int = LATER_ELECTION
     seed: int = SEED
     output_dir: str | None = None
+    ledger_dir: str | None = None
     base_models_dir: str | None = None
     methods: Collection[str] = OPTIONAL_METHODS
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SECTION = "section"
@@ -26,3 +26,8 @@ def write_with_quarantine(rows: DataFrame, rejected: Column, path: str, partitio
     """
     routed = rows.withColumn(SECTION, F.when(rejected, QUARANTINE).otherwise(ACCEPTED))
     return write_table(routed, path, [SECTION, *partition_by]).drop(SECTION)
+
+
+def read_accepted(spark: SparkSession, path: str) -> DataFrame:
+    """The good rows of what ``write_with_quarantine`` wrote."""
+    return spark.read.parquet(path).where(F.col(SECTION) == ACCEPTED).drop(SECTION)

@@ -81,7 +81,7 @@ def test_sampled_importances_are_near_the_full_ones(spark, sample_dir, monkeypat
 def method_scores(awkward_dir, exact):
     candidates, values = exact
     scores = {
-        "anova": {row["feature"]: row["f_score"] for row in run_sql(statistics_sql.ANOVA_F_SCORES, awkward_dir)},
+        "anova": {row["feature"]: row["f_score"] for row in run_sql(statistics_sql.ANOVA_SCORES, awkward_dir)},
         "forest": {
             row["feature"]: row["importance"] for row in run_sql(saved_forest_sql.SAVED_FOREST_IMPORTANCE, awkward_dir)
         },

@@ -18,7 +18,7 @@ from ballotlens.plans import (
     statistics,
     statistics_sql,
 )
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, run_sql
 
 STATEMENTS = {
     spend.spend_report: spend_sql.SPEND_REPORT,
@@ -48,6 +48,7 @@ STATEMENTS = {
     statistics.correlation_matrix: statistics_sql.CORRELATION_MATRIX,
     statistics.high_correlation_pairs: statistics_sql.HIGH_CORRELATION_PAIRS,
     statistics.top_correlation_pairs_by_state: statistics_sql.TOP_CORRELATION_PAIRS_BY_STATE,
+    statistics.anova_scores: statistics_sql.ANOVA_SCORES,
     statistics.anova_top_features_by_state: statistics_sql.ANOVA_TOP_FEATURES_BY_STATE,
     statistics.selected_feature_table: statistics_sql.SELECTED_FEATURE_TABLE,
     score_log.model_evaluation: score_log_sql.MODEL_EVALUATION,
@@ -70,7 +71,7 @@ def test_job_matches_its_sql(spark, data_dir, settings, job):
     assert_matches_sql(job(spark, data_dir, settings), STATEMENTS[job], data_dir)
 
 
-def test_anova_matches_its_sql_but_for_the_p_value(spark, data_dir):
-    assert_matches_sql(
-        statistics.anova_scores(spark, data_dir).drop("p_value"), statistics_sql.ANOVA_F_SCORES, data_dir
-    )
+def test_even_tiny_p_values_match_their_sql(spark, sample_dir):
+    expected = {row["feature"]: row["p_value"] for row in run_sql(statistics_sql.ANOVA_SCORES, sample_dir)}
+    actual = {row.feature: row.p_value for row in statistics.anova_scores(spark, sample_dir).collect()}
+    assert actual == pytest.approx(expected, rel=1e-8, abs=0)

@@ -12,8 +12,10 @@ from ballotlens.ml import (
     GradientBoosting,
     KernelSvm,
     Logistic,
+    Preparation,
     RandomForest,
     Sample,
+    ScoringModel,
     Stacking,
     Voting,
     load_model,
@@ -21,9 +23,12 @@ from ballotlens.ml import (
     save_models,
     training_rows,
 )
+from ballotlens.ml.blocks import RowBlocks
 from ballotlens.ml.grouped import score_by_group
 from ballotlens.ml.store import default_base_models, folder_name
 from ballotlens.ml.validation import fit_folds, score_held_out
+from ballotlens.operators.features import split_label
+from ballotlens.operators.metrics import evaluate
 from ballotlens.operators.sampling import ordered_folds, shuffled_folds, with_bootstrap_draws
 from ballotlens.sources.tables import inline_table
 from tests import brute_force
@@ -155,6 +160,36 @@ def test_two_rows_are_enough_to_fit(spark, values):
     assert ((p1 > 0) & (p1 < 1)).all()
 
 
+def test_absurdly_large_values_still_get_a_probability(spark, ring_rows):
+    extreme = labelled_rows(spark, [[1e308, -1e308, np.inf]], [0])
+    assert np.isfinite(column(Voting([SMALL_SVM, FEW_TREES]).fit(ring_rows).transform(extreme))).all()
+
+
+def test_blocks_are_rebuilt_after_their_cache_is_lost(spark):
+    def cached_rdds():
+        return list(spark.sparkContext._jsc.getPersistentRDDs().values())
+
+    def add(total, block):
+        total += block["ids"].sum()
+
+    with RowBlocks(spark.range(0, 100, 1, 3), lambda batch: [{"ids": batch["id"].to_numpy()}]) as blocks:
+        for step in range(1, 11):
+            blocks.update(lambda block: {"ids": block["ids"] + 1})
+            assert blocks.sum((), add) == 4_950 + 100 * step
+            if step in (2, 9):
+                (lost,) = cached_rdds()
+                lost.unpersist(True)
+    assert not cached_rdds()
+
+
+def test_a_table_with_its_own_column_names_is_modelled_end_to_end(spark):
+    people = spark.range(60).selectExpr("id AS person", "int(id > 40) AS won", "nullif(id, 7) * 10 AS revenue")
+    rows = split_label(people, ["revenue"], label="won", key="person")
+    preparation = Preparation(["revenue"]).fit(rows)
+    model = ScoringModel(preparation, Logistic().fit(preparation.transform(rows)))
+    assert evaluate(model.transform(rows), by=[]).first().roc_auc == 1
+
+
 def test_training_without_a_class_is_refused(ring_rows):
     with pytest.raises(TrainingDataError, match="no row with eleito = 1"):
         SMALL_SVM.fit(ring_rows.where("eleito = 0"))

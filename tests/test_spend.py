@@ -9,10 +9,12 @@ from ballotlens.domain import SPEND_FEATURES
 from ballotlens.errors import SchemaError
 from ballotlens.operators import spend
 from ballotlens.plans import spend as jobs
+from ballotlens.plans import spend_sql
 from ballotlens.plans.inputs import read_ledger
 from ballotlens.plans.inputs_sql import LEDGER
+from ballotlens.plans.ledger import ledger_load
 from ballotlens.settings import Settings
-from tests.comparing import rows_of, run_sql
+from tests.comparing import assert_matches_sql, rows_of, run_sql
 from tests.tables import CATEGORIES, expense, only_file, read_report, write_tables
 
 # One state's spend in reais by category, in 2020 and 2024, for 104 and 98 candidates.
@@ -93,7 +95,7 @@ def test_report_of_the_worked_example_and_its_files(spark, state_dir, settings,
 
 
 def test_summary_of_the_worked_example_with_a_declared_total(spark, state_dir):
-    ledger, categories = read_ledger(spark, state_dir)
+    ledger, categories = read_ledger(spark, state_dir, Settings())
     totals = spend.with_declared_totals(
         spend.category_totals(ledger, categories, (2020, 2024)), {2020: Decimal(78_700_000)}
     )
@@ -120,7 +122,7 @@ def test_an_empty_ledger_still_gives_every_line(spark, tmp_path):
 
 
 def test_other_elections_can_be_compared(spark, awkward_dir):
-    total = jobs.spend_report(spark, awkward_dir, Settings(earlier=2008, later=2012)).where("is_total").first()
+    total = spend.total_rows(jobs.spend_report(spark, awkward_dir, Settings(earlier=2008, later=2012))).first()
     assert (total.amount_2008, total.candidates_2008, total.mean_2008) == (5, 0, None)
     assert total.growth_abs == total.amount_2012 - 5
 
@@ -144,7 +146,7 @@ def test_wrong_columns_stop_the_job_before_it_writes(spark, state_dir, tmp_path,
 
 
 def test_the_ledger_is_scanned_once_narrowly_and_never_sorted(spark, sample_dir, capsys):
-    ledger, categories = read_ledger(spark, sample_dir, (2020, 2024))
+    ledger, categories = read_ledger(spark, sample_dir, Settings())
     spend.category_totals(ledger, categories, (2020, 2024)).explain("formatted")
     plan = capsys.readouterr().out
     assert plan.count("ReadSchema") == 1
@@ -152,6 +154,14 @@ def test_the_ledger_is_scanned_once_narrowly_and_never_sorted(spark, sample_dir,
     assert not any(word in plan for word in ("memo", "Sort", "Join"))
 
 
+def test_reports_on_the_stored_ledger_agree_and_skip_its_cleaning(spark, awkward_dir, settings, output, capsys):
+    ledger_load(spark, awkward_dir, settings)
+    stored = Settings(ledger_dir=str(output))
+    assert_matches_sql(jobs.spend_report(spark, awkward_dir, stored), spend_sql.SPEND_REPORT, awkward_dir)
+    jobs.spend_chart_series(spark, awkward_dir, stored).explain("formatted")
+    assert "expense_id" not in capsys.readouterr().out
+
+
 def test_estimated_spenders_are_close_and_amounts_exact(spark, data_dir):
     exact = run_sql(
         f"""WITH {LEDGER}
