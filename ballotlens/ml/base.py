@@ -25,7 +25,7 @@ from ballotlens.runtime import checkpoint
 
 # A fit runs hundreds of short jobs, so small inputs are kept from being cut into tiny tasks.
 MIN_PARTITION_ROWS = 4_000
-MAX_PARTITION_ROWS = 500_000
+MAX_PARTITION_ROWS = 1_000_000
 
 
 @dataclass(frozen=True, eq=False)

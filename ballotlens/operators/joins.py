@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ballotlens.errors import SizeLimitError
-from ballotlens.runtime import checkpoint
+from ballotlens.runtime import checkpoint, shuffle_partitions
 from ballotlens.sources.tables import inline_table
 
 Collected = TypeVar("Collected", bound=Sized)
@@ -60,7 +60,7 @@ def salted_left_join(facts: DataFrame, dimension: DataFrame, key: str, hot_keys:
 
     Only the dimension rows of ``hot_keys`` are repeated. The result does not depend on that list.
     """
-    fanout = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fanout = shuffle_partitions(facts.sparkSession)
     is_hot = F.col(key).isin(list(hot_keys))
     fact_salt = F.when(F.col(key).isNull() | is_hot, F.pmod(F.xxhash64(spread_by), F.lit(fanout))).otherwise(0)
     dimension_salts = F.sequence(F.lit(0), F.when(is_hot, fanout - 1).otherwise(0))

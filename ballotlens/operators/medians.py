@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ballotlens.functions.sql_text import finite_sql
 from ballotlens.operators.features import feature_name, feature_values
 from ballotlens.operators.joins import lookup_table
+from ballotlens.runtime import for_sketching
 
 SKETCH_ACCURACY = 10_000
 GRID_STEPS = 1_000
@@ -27,7 +28,7 @@ MAX_BRACKET_VALUES = 200_000
 def approx_medians(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and feature, in one scan: ``n_values`` and a ``median`` within 0.01% of the middle rank."""
     return (
-        feature_values(rows, features, keep=by)
+        feature_values(for_sketching(rows), features, keep=by)
         .groupBy(*by, "feature_idx")
         .agg(F.count("value").alias("n_values"), F.percentile_approx("value", 0.5, SKETCH_ACCURACY).alias("median"))
         .withColumn("feature", feature_name(features))
@@ -45,7 +46,7 @@ def exact_medians(
     # The two middle values may stay inside a bracket for good, so it cannot be asked to hold fewer.
     max_bracket = max(max_bracket, 2)
     keys = [*by, "feature_idx"]
-    values = feature_values(rows, features, keep=by).dropna(subset=["value"])
+    values = feature_values(for_sketching(rows), features, keep=by).dropna(subset=["value"])
     bracketed = values.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
     while True:
         brackets = lookup_table(_narrow_brackets(bracketed, keys))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ballotlens.domain import KEY, LABEL, SEED
 from ballotlens.functions.hashing import poisson, seeded_hash, uniform
 from ballotlens.operators.joins import lookup_table
+from ballotlens.runtime import shuffle_partitions
 
 N_FOLDS = 5
 N_EXPLAINED = 100
@@ -32,8 +33,7 @@ def balanced_weights(rows: DataFrame, label: str = LABEL) -> DataFrame:
 
 def _range_bits(rows: DataFrame) -> int:
     """Log2 of how many ranges to cut the row order into: a few per shuffle partition."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min((4 * partitions - 1).bit_length(), MAX_RANGE_BITS)
+    return min((4 * shuffle_partitions(rows.sparkSession) - 1).bit_length(), MAX_RANGE_BITS)
 
 
 def _with_key_range(rows: DataFrame, key: str) -> DataFrame:

@@ -75,6 +75,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < 4 * cores else rows
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session uses after a shuffle, which is the user's measure of the data's size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Let a task read several input splits, so that the sketches to merge do not grow with the file count."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``action`` to each item from its own thread, so that their Spark jobs overlap.
 
