@@ -1,5 +1,5 @@
 """Batch jobs: each takes a session and the folder of input tables and returns its result.
 
-A job that also writes files takes an ``output_dir``; without one it writes to a new folder under
+A job that also writes files puts them in ``settings.output_dir``, or else in a new folder under
 ``spark.checkpoint.dir``. The ``*_sql`` modules restate the results in DuckDB SQL for the tests.
 """

@@ -5,7 +5,7 @@ They score every candidate of the later election. Its outcome is passed along wh
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlens.domain import CONTEXT_FEATURES, FEATURES, KEY, LABEL, PERIOD, SPEND_FEATURES
@@ -46,7 +46,7 @@ def _base_models(settings: Settings) -> list[Classifier]:
     return list(default_base_models(settings.seed).values())
 
 
-def _base_probabilities() -> list:
+def _base_probabilities() -> list[Column]:
     return [F.col("member_p1")[0].alias("p_svm"), F.col("member_p1")[1].alias("p_boost")]
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotlens.domain import FEATURES, KEY, LABEL, PERIOD
+from ballotlens.ml.persistence import is_saved
+from ballotlens.ml.preparation import PreparationModel
 from ballotlens.operators.features import in_election
 from ballotlens.operators.forest import score_with_forest
 from ballotlens.operators.metrics import CELLS, RATES, confusion_counts, with_rates
@@ -15,12 +17,21 @@ from ballotlens.sources.tables import read_table
 from ballotlens.streaming.feeds import keep_appended, keep_snapshot, stream_table
 
 
+def _fixed_medians(spark: SparkSession, data_dir: str, settings: Settings, path: str) -> PreparationModel:
+    """The training medians as of the stream's first start, so that a restart cannot change how gaps are filled."""
+    if is_saved(spark, path):
+        return PreparationModel.load(path)
+    known = read_table(spark, data_dir, "candidates", [KEY, PERIOD, LABEL, *FEATURES])
+    preparation = Candidates(known, FEATURES, settings).fit_preparation(standardize=False)
+    preparation.write().overwrite().save(path)
+    return preparation
+
+
 def stream_candidate_scoring(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score the later election's candidates on arrival, with the saved forest and medians fixed beforehand."""
     work_dir = f"{settings.output(spark, 'stream_candidate_scoring')}/candidate_scores"
     nodes = read_table(spark, data_dir, "forest_nodes")
-    known = read_table(spark, data_dir, "candidates", [KEY, PERIOD, LABEL, *FEATURES])
-    preparation = Candidates(known, FEATURES, settings).fit_preparation(standardize=False)
+    preparation = _fixed_medians(spark, data_dir, settings, f"{work_dir}/preparation")
     arrivals = stream_table(spark, data_dir, "candidates", [KEY, PERIOD, *FEATURES], work_dir)
     scored = score_with_forest(preparation.transform(in_election(arrivals, settings.later)), nodes)
     return keep_appended(scored.select(KEY, "n_filled", "p1", "prediction"), work_dir)

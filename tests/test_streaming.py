@@ -2,6 +2,7 @@
 
 import pytest
 
+from ballotlens.domain import FEATURES
 from ballotlens.streaming import scoring, scoring_sql, spend, spend_sql
 from tests.comparing import assert_matches_sql
 from tests.tables import awkward_tables, write_rows, write_tables
@@ -43,3 +44,18 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, setti
 
     assert_matches_sql(job(spark, data_dir, settings), sql, data_dir)
     assert len(committed_batches(output)) == 3
+
+
+def test_a_restart_keeps_the_medians_of_the_first_start(spark, tmp_path, settings):
+    def candidate(key, year, value):
+        return {"candidate_id": key, "election_year": year, "eleito": 1} | dict.fromkeys(FEATURES, value)
+
+    data_dir = write_tables(tmp_path / "input", forest_nodes=awkward_tables()["forest_nodes"])
+    arrivals = tmp_path / "input" / "candidates.parquet"
+    write_rows(arrivals / "first.parquet", "candidates", [candidate(1, 2020, 0), candidate(2, 2024, None)])
+    scoring.stream_candidate_scoring(spark, data_dir, settings)
+    late_rows = [candidate(3, 2020, 20_000), candidate(4, 2024, None), candidate(5, 2024, 10_000)]
+    write_rows(arrivals / "second.parquet", "candidates", late_rows)
+
+    p1 = {row.candidate_id: row.p1 for row in scoring.stream_candidate_scoring(spark, data_dir, settings).collect()}
+    assert p1[2] == p1[4] != p1[5]
