@@ -8,17 +8,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from ballotlens.sources.tables import TABLE_COLUMNS
-
 
 def run_sql(sql: str, data_dir: str) -> list[dict]:
-    """The rows of a DuckDB statement over those input tables that the folder holds."""
+    """The rows of a DuckDB statement over the tables that the folder holds."""
     with duckdb.connect() as connection:
-        for table in TABLE_COLUMNS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 
@@ -27,6 +23,11 @@ def rows_of(table: DataFrame) -> list[dict]:
     return table.toArrow().to_pylist()
 
 
+def physical_plan(table: DataFrame) -> str:
+    """The operators that Spark would run for a table, one per line."""
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 def _same(actual, expected, tolerance: float) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance)

@@ -27,9 +27,17 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables with some 3,000 candidates."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir(sample_dir) -> str:
+    """Sample tables of ten times that size."""
+    return os.path.join(os.path.dirname(sample_dir), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     """Small tables that hold every oddity the jobs must cope with."""
@@ -41,6 +49,15 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def shuffling(spark):
+    """A session that plans as it would for large tables: without broadcasts, and without re-planning on the way."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
 @pytest.fixture
 def output(tmp_path):
     return tmp_path / "output"
