@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ballotlens.domain import KEY, PERIOD
 from ballotlens.functions.numeric import MONEY, money
 from ballotlens.operators.ledger import Category, clean_category
+from ballotlens.runtime import checkpoint
 
 EXPENSE_VALUES = (KEY, PERIOD, "category", "amount")
 _REVISION_TYPE = "struct<filed_at:timestamp, amendment_id:bigint>"
@@ -22,7 +23,7 @@ _REVISION_TYPE = "struct<filed_at:timestamp, amendment_id:bigint>"
 def original_entries(expenses: DataFrame) -> DataFrame:
     """One unamended ledger entry per expense, with its values as filed."""
     marks = {"in_ledger": F.lit(True), "withdrawn": F.lit(False), "revision": F.lit(None).cast(_REVISION_TYPE)}
-    return expenses.select("expense_id", *EXPENSE_VALUES).distinct().withColumns(marks)
+    return expenses.select("expense_id", *EXPENSE_VALUES).dropDuplicates(["expense_id"]).withColumns(marks)
 
 
 def last_amendments(amendments: DataFrame) -> DataFrame:
@@ -41,9 +42,10 @@ def _booking() -> Column:
 def changed_entries(entries: DataFrame, amendments: DataFrame) -> DataFrame:
     """The entries that ``amendments`` add or replace, each with the booking it ``replaces``.
 
-    The ledger is first narrowed to the amended expenses, so a small batch need not shuffle it.
+    The ledger is first narrowed to the amended expenses, bucket by bucket, so that no batch shuffles it.
     """
-    last = last_amendments(amendments)
+    # Once stored, the batch has no partitioning of its own that could win over the ledger's buckets.
+    last = checkpoint(last_amendments(amendments))
     stored = entries.join(last, "expense_id", "left_semi").select(
         "expense_id", "in_ledger", F.col("revision").alias("stored_revision"), _booking().alias("replaces")
     )
@@ -55,6 +57,22 @@ def changed_entries(entries: DataFrame, amendments: DataFrame) -> DataFrame:
     )
 
 
+def late_entries(entries: DataFrame, expenses: DataFrame) -> DataFrame:
+    """The entries that change as expenses join the ledger, each with the booking ``filed`` and the one it ``replaces``.
+
+    An expense that arrives after its own amendment keeps the amended values.
+    """
+    arrived = original_entries(expenses).join(entries.where("in_ledger"), "expense_id", "left_anti")
+    values = F.struct(*EXPENSE_VALUES, "withdrawn", "revision")
+    inserted = entries.where(~F.col("in_ledger"))
+    awaited = inserted.select("expense_id", values.alias("amended"), _booking().alias("replaces"))
+    return (
+        arrived.join(awaited, "expense_id", "left")
+        .withColumns({"current": F.coalesce("amended", values), "filed": _booking()})
+        .select("expense_id", "in_ledger", "current.*", "replaces", "filed")
+    )
+
+
 def current_expenses(entries: DataFrame) -> DataFrame:
     """The expenses that stand, with their ``origin``: original, updated or inserted."""
     origin = F.when(F.col("revision").isNull(), "original").when(F.col("in_ledger"), "updated").otherwise("inserted")
@@ -78,9 +96,12 @@ def opening_totals(entries: DataFrame, categories: Sequence[Category]) -> DataFr
 
 
 def advance_totals(totals: DataFrame, changes: DataFrame, categories: Sequence[Category]) -> DataFrame:
-    """Move totals by a batch of ``changed_entries``, without reading the rest of the ledger."""
+    """Move totals by a batch of ``changed_entries`` or ``late_entries``, without reading the rest of the ledger."""
     both_sides = F.array(_booking().withField("sign", F.lit(1)), F.col("replaces").withField("sign", F.lit(-1)))
     movements = _sum_bookings(changes.select(F.inline(both_sides)), categories)
+    if "filed" in changes.columns:
+        unamended = opening_totals(changes.select("filed.*"), categories).drop("n_after", "amount_after")
+        movements = movements.unionByName(unamended, allowMissingColumns=True)
     return (
         totals.unionByName(movements, allowMissingColumns=True)
         .groupBy(PERIOD, "category")

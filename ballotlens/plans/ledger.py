@@ -2,51 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlens.domain import KEY, LABEL, PERIOD, SPEND_FEATURES
 from ballotlens.functions.numeric import MONEY
 from ballotlens.operators import amendments
-from ballotlens.operators.ledger import Category, validate_ledger, with_ledger_spend
+from ballotlens.operators.ledger import validate_ledger, with_ledger_spend
 from ballotlens.plans.inputs import LEDGER_FOLDER, read_categories, read_ledger
 from ballotlens.settings import DEFAULTS, Settings
 from ballotlens.sources.parquet_tables import write_table, write_with_quarantine
+from ballotlens.sources.stored_ledger import StoredLedger
 from ballotlens.sources.tables import read_table
-from ballotlens.sources.versioned_tables import SnapshotTable, UpsertTable
-
-
-class StoredLedger:
-    """The ledger and its category totals as stored tables that amendments update.
-
-    Every method can be repeated after a stop at any point without changing the outcome.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.entries = UpsertTable(spark, f"{folder}/amended_ledger", "expense_id")
-        self.totals = SnapshotTable(spark, f"{folder}/category_totals")
-
-    def create(self, expenses: DataFrame) -> None:
-        """Store the unamended ledger, unless it is already there."""
-        self.entries.create(amendments.original_entries(expenses))
-
-    def amend(self, batch: DataFrame) -> None:
-        """Apply a batch of amendments, writing only the entries that change."""
-        self.entries.upsert(amendments.changed_entries(self.entries.read(), batch), self.entries.version() + 1)
-
-    def expenses(self) -> DataFrame:
-        """The expenses that stand now."""
-        return amendments.current_expenses(self.entries.read())
-
-    def refresh_totals(self, categories: Sequence[Category]) -> None:
-        """Bring the totals up to the ledger's version from the changes that they have not seen."""
-        if self.totals.latest() is None:
-            self.totals.publish(amendments.opening_totals(self.entries.snapshots.read(0), categories), 0)
-        for version in self.entries.changes.versions_after(self.totals.latest()):
-            changes = self.entries.changes.read(version)
-            self.totals.publish(amendments.advance_totals(self.totals.read(), changes, categories), version)
 
 
 def ledger_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -67,7 +34,7 @@ def ledger_amendment_merge(spark: SparkSession, data_dir: str, settings: Setting
     """Merge corrections, late additions and withdrawals into the stored ledger and return what stands."""
     expenses, filed = read_table(spark, data_dir, "expenses"), read_table(spark, data_dir, "expense_amendments")
     ledger = StoredLedger(spark, settings.output(spark, "ledger_amendment_merge"))
-    ledger.create(expenses)
+    ledger.take_in(expenses)
     ledger.amend(filed)
     return ledger.expenses()
 
@@ -79,7 +46,7 @@ def spend_totals_refresh(
     expenses, filed = read_table(spark, data_dir, "expenses"), read_table(spark, data_dir, "expense_amendments")
     categories = read_categories(spark, data_dir)
     ledger = StoredLedger(spark, settings.output(spark, "spend_totals_refresh"))
-    ledger.create(expenses)
+    ledger.take_in(expenses)
     ledger.refresh_totals(categories)
     for batch in amendments.filing_batches(filed, n_batches):
         ledger.amend(batch)

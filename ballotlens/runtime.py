@@ -23,6 +23,7 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One quantile sketch per state and feature fits in memory; the default would sort the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
     # Recording the call site of every column operation takes longer than planning a wide query.

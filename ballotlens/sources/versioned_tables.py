@@ -9,14 +9,23 @@ that to the retention rules of the storage.
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ballotlens.sources.folders import child_names, exists
+from ballotlens.functions.sql_text import quoted, string_literal
+from ballotlens.runtime import shuffle_partitions
+from ballotlens.sources.folders import child_names, exists, qualified
+from ballotlens.sources.tables import inline_table
 
 VERSION = "version"
+BUCKETS = "buckets"
+
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -28,7 +37,7 @@ class SnapshotTable:
 
     def path(self, version: int) -> str:
         """The folder of one version."""
-        return f"{self.folder}/{VERSION}={version}"
+        return qualified(self.spark, f"{self.folder}/{VERSION}={version}")
 
     def has(self, version: int) -> bool:
         """Whether the version has been written to the end."""
@@ -45,14 +54,19 @@ class SnapshotTable:
     def publish(self, rows: DataFrame, version: int) -> None:
         """Write a version, unless an earlier attempt already completed it."""
         if not self.has(version):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.mode("overwrite").parquet(self.path(version))
+            self._write(rows, version)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest."""
         version = self.latest() if version is None else version
         if version is None:
             raise FileNotFoundError(f"No complete version of the table in {self.folder}")
+        return self._read(version)
+
+    def _write(self, rows: DataFrame, version: int) -> None:
+        rows.write.mode("overwrite").options(**_MARK_SUCCESS).parquet(self.path(version))
+
+    def _read(self, version: int) -> DataFrame:
         return self.spark.read.parquet(self.path(version))
 
     def _started(self) -> list[int]:
@@ -60,12 +74,54 @@ class SnapshotTable:
         return sorted(int(match[1]) for match in matches if match)
 
 
+@dataclass(frozen=True)
+class BucketedTable(SnapshotTable):
+    """Versions that are bucketed and sorted by a key, so that joins on it need not shuffle them.
+
+    Spark buckets only through its catalog, which may not outlive the session. Each version's columns and bucket
+    count are therefore kept beside it, as an empty table, and it is registered anew for every read and write.
+    """
+
+    key: str
+
+    def _write(self, rows: DataFrame, version: int) -> None:
+        n_buckets = shuffle_partitions(self.spark)
+        layout = inline_table(self.spark, [], rows.schema).withMetadata(self.key, {BUCKETS: n_buckets})
+        layout.write.mode("overwrite").parquet(self._layout_path(version))
+        writer = rows.repartition(n_buckets, self.key).write.bucketBy(n_buckets, self.key).sortBy(self.key)
+        with self._catalog_entry() as name:
+            writer.options(path=self.path(version), **_MARK_SUCCESS).saveAsTable(name, "parquet", "overwrite")
+
+    def _read(self, version: int) -> DataFrame:
+        if not exists(self.spark, self._layout_path(version)):
+            return super()._read(version)
+        schema, key = self.spark.read.parquet(self._layout_path(version)).schema, quoted(self.key)
+        with self._catalog_entry() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) "
+                f"INTO {schema[self.key].metadata[BUCKETS]} BUCKETS LOCATION {string_literal(self.path(version))}"
+            )
+            return self.spark.table(name)
+
+    def _layout_path(self, version: int) -> str:
+        return f"{self.folder}/layouts/{version}"
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """A new name for an external table, which is dropped afterwards; that leaves its files alone."""
+        name = f"ballotlens_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per key, where an update writes only the rows that it changes.
 
     Reading lays the newer changes over the last full snapshot. After ``compact_every`` updates the
-    result is stored as the next snapshot, which bounds the work of a read.
+    result is stored as the next snapshot, which bounds the work of a read. Only the changes are shuffled.
     """
 
     spark: SparkSession
@@ -76,7 +132,7 @@ class UpsertTable:
     @property
     def snapshots(self) -> SnapshotTable:
         """Full copies of the table; version 0 holds the rows it was created with."""
-        return SnapshotTable(self.spark, f"{self.folder}/snapshots")
+        return BucketedTable(self.spark, f"{self.folder}/snapshots", self.key)
 
     @property
     def changes(self) -> SnapshotTable:

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from ballotlens.runtime import checkpoint
 from ballotlens.sources.folders import exists, is_folder
 from ballotlens.sources.tables import inline_table, read_table, table_path
 from ballotlens.sources.versioned_tables import SnapshotTable, UpsertTable
@@ -31,21 +32,25 @@ _STATE_SETTINGS = {
 def stream_table(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str], work_dir: str) -> DataFrame:
     """The checked columns of an input table as a stream of several batches.
 
-    A table that is a folder is followed in place, and files added to it later are picked up. A table
-    that is a single file is first cut, once and in its own order, into files under ``work_dir``.
+    A table that is a folder is followed in place, and files added to it later are picked up. Of a table
+    that is a single file, every run first copies the rows that no earlier run has seen to ``work_dir``.
     """
     rows, source = read_table(spark, data_dir, table, columns), table_path(data_dir, table)
     if not is_folder(spark, source):
         source = f"{work_dir}/arrivals"
-        if not exists(spark, f"{source}/_SUCCESS"):
-            rows.write.mode("overwrite").option(
-                "maxRecordsPerFile", math.ceil(rows.count() / MIN_BATCHES)
-            ).parquet(source)
+        _stage_unseen(rows, source)
     n_files = len(spark.read.schema(rows.schema).parquet(source).inputFiles())
     files_per_batch = min(max(1, math.ceil(n_files / MIN_BATCHES)), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
+def _stage_unseen(rows: DataFrame, folder: str) -> None:
+    """Append the rows that the folder lacks, as several files. After a failed attempt, that is whatever it left out."""
+    if exists(rows.sparkSession, folder):
+        rows = checkpoint(rows.exceptAll(rows.sparkSession.read.schema(rows.schema).parquet(folder)))
+    rows.write.mode("append").option("maxRecordsPerFile", math.ceil(rows.count() / MIN_BATCHES)).parquet(folder)
+
+
 def run_available(spark: SparkSession, writer: DataStreamWriter, work_dir: str) -> None:
     """Process all that has arrived and return; a failed batch raises. State settings of the session win."""
     unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}

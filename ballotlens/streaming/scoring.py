@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ballotlens.domain import FEATURES, KEY, LABEL, PERIOD
 from ballotlens.ml.persistence import is_saved
 from ballotlens.ml.preparation import PreparationModel
-from ballotlens.operators.features import in_election
+from ballotlens.operators.features import in_election, is_labelled
 from ballotlens.operators.forest import score_with_forest
 from ballotlens.operators.metrics import CELLS, RATES, confusion_counts, with_rates
 from ballotlens.operators.scores import labelled_scores
 from ballotlens.plans.inputs import Candidates
+from ballotlens.runtime import shuffle_partitions
 from ballotlens.settings import DEFAULTS, Settings
 from ballotlens.sources.tables import read_table
 from ballotlens.streaming.feeds import keep_appended, keep_snapshot, stream_table
@@ -43,5 +44,10 @@ def stream_model_metrics(spark: SparkSession, data_dir: str, settings: Settings
     candidates = read_table(spark, data_dir, "candidates", [KEY, PERIOD, LABEL])
     scores = stream_table(spark, data_dir, "model_scores", [KEY, "model_name", "p1"], work_dir)
     by = ["model_name", PERIOD]
-    counts = confusion_counts(labelled_scores(scores, candidates), by)
-    return keep_snapshot(counts, work_dir, lambda batch: with_rates(batch).select(*by, *CELLS, *RATES))
+    # Kept in the layout of the join, the outcomes are read and shuffled once rather than in every batch.
+    outcomes = candidates.where(is_labelled()).repartition(shuffle_partitions(spark), KEY).sortWithinPartitions(KEY)
+    try:
+        counts = confusion_counts(labelled_scores(scores, outcomes.persist()), by)
+        return keep_snapshot(counts, work_dir, lambda batch: with_rates(batch).select(*by, *CELLS, *RATES))
+    finally:
+        outcomes.unpersist()

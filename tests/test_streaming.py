@@ -46,6 +46,18 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, setti
     assert len(committed_batches(output)) == 3
 
 
+@every_stream
+def test_a_rerun_takes_in_what_a_single_file_has_gained(spark, tmp_path, settings, job):
+    (streamed, sql), tables = STREAMS[job], awkward_tables()
+    # The scoring stream fixes its medians at the start, so the training election is complete from the first run.
+    is_fixed = [streamed == "candidates" and row["election_year"] == 2020 for row in tables[streamed]]
+    half = [row for number, row in enumerate(tables[streamed]) if number % 2 or is_fixed[number]]
+    job(spark, write_tables(tmp_path / "input", **tables | {streamed: half}), settings)
+    data_dir = write_tables(tmp_path / "input", **tables)
+    for _ in range(2):
+        assert_matches_sql(job(spark, data_dir, settings), sql, data_dir)
+
+
 def test_a_restart_keeps_the_medians_of_the_first_start(spark, tmp_path, settings):
     def candidate(key, year, value):
         return {"candidate_id": key, "election_year": year, "eleito": 1} | dict.fromkeys(FEATURES, value)
