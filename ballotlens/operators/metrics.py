@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,25 +66,30 @@ def _sum_before(value: Column, by: Sequence[str], order: str) -> Column:
     return F.sum(value).over(earlier) - value
 
 
-def evaluate(predictions: DataFrame, by: Sequence[str], label: str = LABEL) -> DataFrame:
+def evaluate(
+    predictions: DataFrame, by: Sequence[str], label: str = LABEL, ranges: Bucketizer | None = None
+) -> DataFrame:
     """Per group: ``classification_metrics``, the exact ``roc_auc`` and ``n_thresholds``, in one pass.
 
     The area is the share of (elected, defeated) pairs that the scores put in the right order, ties
     counting half; it is null with one class. No group is ordered in one task: equal scores are merged,
-    Spark cuts the rest into balanced ranges, and pairs are counted within and then between ranges.
+    the rest are cut into balanced ranges, and pairs are counted within and then between ranges. Given
+    ``ranges`` of ``p1`` save the shuffle in which Spark would find its own.
     """
     won, lost = (F.col("fn") + F.col("tp")).cast("double"), F.col("tn") + F.col("fp")
     cell_sums = [F.sum(cell).alias(cell) for cell in CELLS]
-    ranges = (
-        confusion_counts(predictions, [*by, "p1"], label)
-        .repartitionByRange(*by, "p1")
-        .withColumn("range_no", F.spark_partition_id())
-        .withColumn("pairs", won * (_sum_before(lost, [*by, "range_no"], "p1") + lost / 2))
+    counts = confusion_counts(predictions, [*by, "p1"], label)
+    if ranges is None:
+        ranged = counts.repartitionByRange(*by, "p1").withColumn("range_no", F.spark_partition_id())
+    else:
+        ranged = ranges.transform(counts).withColumn("range_no", F.col("range_no").cast("int"))
+    per_range = (
+        ranged.withColumn("pairs", won * (_sum_before(lost, [*by, "range_no"], "p1") + lost / 2))
         .groupBy(*by, "range_no")
         .agg(*cell_sums, F.sum("pairs").alias("pairs"), F.count("*").alias("n_thresholds"))
     )
     groups = (
-        ranges.withColumn("pairs", F.col("pairs") + won * _sum_before(lost, by, "range_no"))
+        per_range.withColumn("pairs", F.col("pairs") + won * _sum_before(lost, by, "range_no"))
         .groupBy(*by)
         .agg(*cell_sums, F.sum("pairs").alias("pairs"), F.sum("n_thresholds").alias("n_thresholds"))
     )
@@ -137,7 +143,13 @@ def fold_scores(predictions: DataFrame, by: Sequence[str], fold: str = "fold", m
     )
 
 
-def evaluate_models(tested: DataFrame, held_out: DataFrame, fold: str = "fold") -> DataFrame:
+def validation_scores(held_out: DataFrame, fold: str = "fold") -> DataFrame:
+    """Per ``model_name``: the ``cv_mean`` and ``cv_std`` of its F1 over the held-out folds."""
+    return fold_scores(held_out, ["model_name"], fold).select("model_name", "cv_mean", "cv_std").distinct()
+
+
+def evaluate_models(
+    tested: DataFrame, held_out: DataFrame, fold: str = "fold", ranges: Bucketizer | None = None
+) -> DataFrame:
     """Per ``model_name``: its test metrics, beside the F1 of its held-out folds where it has any."""
-    validation = fold_scores(held_out, ["model_name"], fold).select("model_name", "cv_mean", "cv_std").distinct()
-    return evaluate(tested, ["model_name"]).join(validation, "model_name", "left")
+    return evaluate(tested, ["model_name"], ranges=ranges).join(validation_scores(held_out, fold), "model_name", "left")

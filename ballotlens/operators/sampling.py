@@ -36,12 +36,12 @@ def _range_bits(rows: DataFrame) -> int:
     return min((4 * shuffle_partitions(rows.sparkSession) - 1).bit_length(), MAX_RANGE_BITS)
 
 
-def _with_key_range(rows: DataFrame, key: str) -> DataFrame:
-    """Add ``range_no``, which rises with a numeric key and holds about equally many rows per value."""
+def quantile_ranges(rows: DataFrame, key: str) -> Bucketizer:
+    """A step that adds ``range_no``, which rises with a numeric key and holds about equally many of ``rows``."""
     n_ranges = 2 ** _range_bits(rows)
     cuts = rows.approxQuantile(key, [step / n_ranges for step in range(1, n_ranges)], 0.25 / n_ranges)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-    return Bucketizer(splits=splits, inputCol=key, outputCol="range_no").transform(rows)
+    return Bucketizer(splits=splits, inputCol=key, outputCol="range_no")
 
 
 def _number_within_classes(
@@ -89,7 +89,8 @@ def _block(place: str, n_folds: int) -> Column:
 
 def ordered_folds(rows: DataFrame, n_folds: int = N_FOLDS, label: str = LABEL, key: str = KEY) -> DataFrame:
     """Add ``class_position`` in key order and a ``fold`` that holds one contiguous block of each class."""
-    numbered = _number_within_classes(_with_key_range(rows, key), [F.col(key)], label, {"place": F.lit(True)})
+    ranged = quantile_ranges(rows, key).transform(rows)
+    numbered = _number_within_classes(ranged, [F.col(key)], label, {"place": F.lit(True)})
     return numbered.select(
         *rows.columns, F.col("place.position").alias("class_position"), _block("place", n_folds).alias("fold")
     )
@@ -99,7 +100,8 @@ def ordered_folds_within(
     rows: DataFrame, subsets: Mapping[str, Column], n_folds: int = N_FOLDS, label: str = LABEL, key: str = KEY
 ) -> DataFrame:
     """Cut several subsets into ``ordered_folds`` with one shuffle: a fold column each, null outside it."""
-    numbered = _number_within_classes(_with_key_range(rows, key), [F.col(key)], label, subsets)
+    ranged = quantile_ranges(rows, key).transform(rows)
+    numbered = _number_within_classes(ranged, [F.col(key)], label, subsets)
     return numbered.select(*rows.columns, *[_block(name, n_folds).alias(name) for name in subsets])
 
 

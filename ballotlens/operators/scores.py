@@ -20,10 +20,16 @@ def _has_probability() -> Column:
 def labelled_scores(scores: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each valid score once, with its ``prediction`` and the candidate's election and known outcome.
 
-    Copies are dropped before the join, which leaves a candidate one row per model. All columns of
-    ``scores`` cross that shuffle, so that several uses in one query share it. Also works on a stream.
+    One shuffle by candidate serves both the join and the dropping of copies, which begins on the map side
+    and leaves a candidate one row per model. All columns of ``scores`` cross that shuffle, so that several
+    uses in one query share it. Also works on a stream.
     """
-    once = scores.where(_has_probability()).distinct()
+    valid = scores.where(_has_probability())
+    if scores.isStreaming:
+        once = valid.distinct()
+    else:
+        distinct_scores = F.collect_set(F.struct(*valid.drop(KEY).columns)).alias("scores")
+        once = valid.groupBy(KEY).agg(distinct_scores).select(KEY, F.inline("scores"))
     return once.join(candidates.where(is_labelled()), KEY).withColumn("prediction", predicted_class(F.col("p1")))
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from ballotlens.operators import comparison, metrics
 from ballotlens.operators.calibration import apply_sigmoids, fit_sigmoids
 from ballotlens.operators.features import in_election, is_labelled
 from ballotlens.operators.joins import collect_small
+from ballotlens.operators.sampling import quantile_ranges
 from ballotlens.operators.scores import labelled_scores, logged_margins, member_probabilities, soft_vote
 from ballotlens.runtime import checkpoint
 from ballotlens.settings import DEFAULTS, Settings
@@ -37,6 +39,15 @@ def _scores(spark: SparkSession, data_dir: str, election: int | None = None, als
     return labelled_scores(logged, candidates if election is None else in_election(candidates, election))
 
 
+def _held_out(scores: DataFrame, settings: Settings) -> DataFrame:
+    return in_election(scores, settings.earlier).where(F.col("cv_fold").isNotNull())
+
+
+def _score_ranges(spark: SparkSession, data_dir: str) -> Bucketizer:
+    """Balanced ranges of ``p1``, from a scan of that one column of the log."""
+    return quantile_ranges(read_table(spark, data_dir, "model_scores", ["p1"]), "p1")
+
+
 def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_registry")
 
@@ -49,14 +60,14 @@ def _individual_models(spark: SparkSession, data_dir: str) -> list[str]:
 def model_evaluation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each model's test metrics on the later election beside its cross-validation F1 on the earlier."""
     scores = _scores(spark, data_dir)
-    held_out = in_election(scores, settings.earlier).where(F.col("cv_fold").isNotNull())
-    records = metrics.evaluate_models(in_election(scores, settings.later), held_out, "cv_fold")
+    tested, held_out = in_election(scores, settings.later), _held_out(scores, settings)
+    records = metrics.evaluate_models(tested, held_out, "cv_fold", _score_ranges(spark, data_dir))
     return records.select(MODEL, "n_rows", *metrics.CELLS, *metrics.RATES, "roc_auc", "cv_mean", "cv_std")
 
 
 def cross_validation_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show each model's F1 in every logged fold, with the mean and spread as reports print them."""
-    held_out = _scores(spark, data_dir, settings.earlier).where(F.col("cv_fold").isNotNull())
+    held_out = _held_out(_scores(spark, data_dir), settings)
     printed = format_spread(F.col("cv_mean"), F.col("cv_std")).alias("cv_text")
     folds = metrics.fold_scores(held_out, [MODEL], "cv_fold")
     return folds.select(MODEL, "cv_fold", "n_rows", "f1", "cv_mean", "cv_std", printed)
@@ -64,7 +75,7 @@ def cross_validation_summary(spark: SparkSession, data_dir: str, settings: Setti
 
 def roc_auc_by_election(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute each model's exact area under the ROC curve in every election."""
-    areas = metrics.evaluate(_scores(spark, data_dir), [MODEL, PERIOD])
+    areas = metrics.evaluate(_scores(spark, data_dir), [MODEL, PERIOD], ranges=_score_ranges(spark, data_dir))
     return areas.select(MODEL, PERIOD, "n_won", "n_lost", "n_thresholds", "roc_auc")
 
 
@@ -88,9 +99,11 @@ def model_comparison(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def model_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the registered models' test and cross-validation figures as the text that a report prints."""
-    return comparison.format_results(
-        _registry(spark, data_dir).join(model_evaluation(spark, data_dir, settings), MODEL)
-    )
+    scores = _scores(spark, data_dir)
+    tested = metrics.evaluate(in_election(scores, settings.later), [MODEL])
+    validated = metrics.validation_scores(_held_out(scores, settings), "cv_fold")
+    results = _registry(spark, data_dir).join(tested, MODEL, "left").join(validated, MODEL, "left")
+    return comparison.format_results(results)
 
 
 def ensemble_uplift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

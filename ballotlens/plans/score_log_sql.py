@@ -33,7 +33,7 @@ FROM model_registry LEFT JOIN tested USING (model_name)"""
 MODEL_REPORT = f"""WITH {_RESULTS}
 SELECT model_name, model_kind, model_ord,
        printf('%.4f', accuracy) AS accuracy, printf('%.4f', f1) AS f1, printf('%.4f', roc_auc) AS roc_auc, cv_text
-FROM model_registry JOIN tested USING (model_name) LEFT JOIN validated USING (model_name)"""
+FROM model_registry LEFT JOIN tested USING (model_name) LEFT JOIN validated USING (model_name)"""
 
 ENSEMBLE_UPLIFT = f"""WITH {_RESULTS},
 kinds AS (
