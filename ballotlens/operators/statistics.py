@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotlens.domain import LABEL
@@ -23,6 +23,12 @@ N_TOP_PAIRS = 5
 CORRELATION_DECIMALS = 9
 
 
+def _unless_overflown(squares: Column, feature: Column) -> Column:
+    """A sum of squares. The query stops and names the feature if it has left the range of a double."""
+    complaint = F.concat(F.lit("Values too large to analyse in: "), feature)
+    return F.when(squares >= math.inf, F.raise_error(complaint)).otherwise(squares)
+
+
 def anova_f(rows: DataFrame, features: Sequence[str], label: str = LABEL, by: Sequence[str] = ()) -> DataFrame:
     """Per group and feature, the one-way ANOVA against a 0/1 label.
 
@@ -54,13 +60,14 @@ def anova_f(rows: DataFrame, features: Sequence[str], label: str = LABEL, by: Se
     # Constancy is decided by the extremes, since a computed variance need not be exactly 0.
     flat_classes = (lost["low"] == lost["high"]) & (won["low"] == won["high"])
     undefined = lost.isNull() | won.isNull() | (n_rows < 3) | (flat_classes & (lost["low"] == won["low"]))
+    name = feature_name(features)
     f_score = F.when(undefined, None).when(flat_classes, math.inf).otherwise(
-        F.try_divide(between * (n_rows - 2), within)
+        F.try_divide(_unless_overflown(between, name), _unless_overflown(within, name) / (n_rows - 2))
     )
     return both.select(
         *by,
         "feature_idx",
-        feature_name(features).alias("feature"),
+        name.alias("feature"),
         "n_rows",
         lost["mean"].alias("mean_lost"),
         won["mean"].alias("mean_won"),
@@ -96,13 +103,14 @@ def corr_matrix(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()
         .withColumn("idx2", F.explode(positions))
     )
 
-    def deviation(index: Column) -> Column:
-        line = F.col("matrix")[index]
-        return F.when(line["varies"], F.sqrt(line["covariances"][index]))
+    def deviation(index: str) -> Column:
+        line = F.col("matrix")[F.col(index)]
+        variance = _unless_overflown(line["covariances"][F.col(index)], feature_name(features, index))
+        return F.when(line["varies"], F.sqrt(variance))
 
     # Both orders of a pair read the same entry, so the result is symmetric to the last digit.
     covariance = F.col("matrix")[F.least("idx1", "idx2")]["covariances"][F.greatest("idx1", "idx2")]
-    r = F.try_divide(covariance, deviation(F.col("idx1")) * deviation(F.col("idx2")))
+    r = F.try_divide(covariance, deviation("idx1") * deviation("idx2"))
     is_perfect = (F.col("idx1") == F.col("idx2")) | (F.abs(r) > 1)
     return cells.select(
         *by,

@@ -3,6 +3,8 @@
 import math
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from ballotlens.operators import ranking
 from ballotlens.operators.statistics import anova_f, corr_matrix, high_corr_pairs, ranked_anova
@@ -26,6 +28,13 @@ def test_anova_of_a_worked_example(rows):
     assert [scores[name].anova_rank for name in NAMES] == [5, 2, 1, 3, 4]
 
 
+@pytest.mark.parametrize("statistic", [ranked_anova, corr_matrix])
+def test_a_value_too_large_to_square_stops_the_query_and_names_its_feature(rows, statistic):
+    extreme = rows.withColumn("rising", F.when(F.col("rising") == 2, 1e200).otherwise(F.col("rising")))
+    with pytest.raises(PySparkException, match="too large to analyse in: rising"):
+        statistic(extreme, NAMES).collect()
+
+
 @pytest.mark.parametrize("condition", ["eleito = 1", "rising IN (1, 6)"])
 def test_anova_needs_two_classes_and_three_rows(rows, condition):
     assert {row.f_score for row in anova_f(rows.where(condition), NAMES).collect()} == {None}
