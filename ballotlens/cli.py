@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +58,21 @@ def jobs() -> dict[str, Job]:
     }
 
 
+def _declared_total(text: str) -> tuple[int, Decimal]:
+    year, amount = text.split(",")
+    return int(year), Decimal(amount)
+
+
+def _baseline(text: str) -> tuple[str, float, float, float]:
+    name, accuracy, f1, roc_auc = text.rsplit(",", 3)
+    return name, float(accuracy), float(f1), float(roc_auc)
+
+
+def _boosting_shape(text: str) -> tuple[int, int]:
+    n_trees, depth = text.split(",")
+    return int(n_trees), int(depth)
+
+
 def _argument_parser() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--input", required=True, help="folder of the input tables, or of the CSV files")
@@ -64,7 +80,15 @@ def _argument_parser() -> argparse.ArgumentParser:
     options.add_argument("--earlier", type=int, default=DEFAULTS.earlier, help="election to compare from or train on")
     options.add_argument("--later", type=int, default=DEFAULTS.later, help="election to compare to or predict")
     options.add_argument("--seed", type=int, default=DEFAULTS.seed, help="seed of all random draws")
-    options.add_argument("--ledger", help="output folder of ledger_load, to read instead of the raw expenses")
+    options.add_argument("--ledger", help="folder of a loaded or amended ledger, to read instead of the raw expenses")
+    options.add_argument(
+        "--declared-totals",
+        nargs="+",
+        type=_declared_total,
+        default=DEFAULTS.declared_totals,
+        metavar="YEAR,AMOUNT",
+        help="official totals to report shares against",
+    )
     options.add_argument("--base-models", help="folder of saved base-model settings")
     options.add_argument(
         "--methods",
@@ -73,6 +97,27 @@ def _argument_parser() -> argparse.ArgumentParser:
         default=OPTIONAL_METHODS,
         help="importance methods besides ANOVA",
     )
+    options.add_argument("--forest-depth", type=int, default=DEFAULTS.forest_depth, help="levels of a forest's trees")
+    options.add_argument("--forest-bins", type=int, default=DEFAULTS.forest_bins, help="bins per feature in a forest")
+    options.add_argument("--csv-files", nargs=2, metavar=("TRAIN", "TEST"), help="a study's files in the input folder")
+    options.add_argument("--multiline-csv", action="store_true", help="allow line breaks inside CSV values")
+    options.add_argument(
+        "--baselines",
+        nargs="+",
+        type=_baseline,
+        default=DEFAULTS.baselines,
+        metavar="NAME,ACCURACY,F1,AUC",
+        help="recorded results that new ensembles should beat",
+    )
+    options.add_argument("--svm-costs", nargs="+", type=float, default=DEFAULTS.svm_costs, help="values of C to try")
+    options.add_argument(
+        "--boosting-shapes",
+        nargs="+",
+        type=_boosting_shape,
+        default=DEFAULTS.boosting_shapes,
+        metavar="TREES,DEPTH",
+        help="sizes of boosted models to try",
+    )
     options.add_argument("--master", help="Spark master, if not started by spark-submit")
 
     parser = argparse.ArgumentParser(prog="ballotlens", description="Campaign-spending reports and outcome studies.")
@@ -92,8 +137,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         seed=chosen.seed,
         output_dir=chosen.output,
         ledger_dir=chosen.ledger,
+        declared_totals=chosen.declared_totals,
         base_models_dir=chosen.base_models,
         methods=chosen.methods,
+        forest_depth=chosen.forest_depth,
+        forest_bins=chosen.forest_bins,
+        csv_files=chosen.csv_files,
+        multiline_csv=chosen.multiline_csv,
+        baselines=chosen.baselines,
+        svm_costs=chosen.svm_costs,
+        boosting_shapes=chosen.boosting_shapes,
     )
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ballotlens").setLevel(logging.INFO)

@@ -8,6 +8,13 @@ EARLIER_ELECTION = 2020
 LATER_ELECTION = 2024
 SEED = 42
 
+# Thirty levels are the most that Spark's trees can have.
+FOREST_DEPTH = 30
+FOREST_BINS = 128
+
+# Accuracy, F1 and ROC-AUC that the individual models reached in the study before this one.
+RECORDED_BASELINES = (("SVM", 0.5240, 0.2190, 0.4744), ("GradientBoosting", 0.5214, 0.2828, 0.5011))
+
 # The ten spend groups; the last one also takes every expense that fits no other.
 SPEND_FEATURES = (
     "midia_propaganda",

@@ -23,8 +23,8 @@ from ballotlens.functions.numeric import predicted_class
 from ballotlens.ml.persistence import Stage
 from ballotlens.runtime import checkpoint
 
-# A fit runs hundreds of short jobs, so small inputs are kept from being cut into tiny tasks.
-MIN_PARTITION_ROWS = 4_000
+# A fit runs hundreds of short jobs, so n partitions are used only once each gets n times this many rows.
+PARTITION_STEP_ROWS = 500
 MAX_PARTITION_ROWS = 1_000_000
 
 
@@ -104,12 +104,12 @@ def feature_count(rows: DataFrame) -> int:
 def training_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Check that both classes occur, and store key, label, features and ``keep`` for repeated passes.
 
-    Partitions are sized to the data and ordered by key. Seeded fits depend on the layout, so this
-    makes them repeatable whatever the input's order, and after the loss of an executor.
+    The row count alone sets the number of partitions, which are ordered by key. Seeded fits depend on the
+    layout, so this makes them repeatable on any cluster, in any input order, and after the loss of an executor.
     """
     n_lost, n_won = rows.agg(F.count_if(F.col(LABEL) == 0), F.count_if(F.col(LABEL) == 1)).first()
     require_both_classes(n_lost, n_won)
-    n_rows, cores = n_lost + n_won, rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS)), math.ceil(n_rows / MAX_PARTITION_ROWS))
+    n_rows = n_lost + n_won
+    partitions = max(math.isqrt(n_rows // PARTITION_STEP_ROWS), math.ceil(n_rows / MAX_PARTITION_ROWS))
     needed = rows.select(*dict.fromkeys([KEY, LABEL, "features", *keep]))
     return checkpoint(needed.repartition(partitions, KEY).sortWithinPartitions(KEY))

@@ -1,6 +1,6 @@
 """Training rows cached on the executors as NumPy blocks, for fits that pass over them many times.
 
-This is the library's one use of RDDs. A fit makes up to a hundred short passes over the same arrays
+This is the library's one use of RDDs. A fit makes hundreds of short passes over the same arrays
 and carries state beside them; as DataFrame jobs, each pass would plan a query and convert every row
 to Arrow again. A lost executor's blocks are rebuilt from the last checkpoint in the shared folder.
 """

@@ -1,23 +1,27 @@
-"""A separate model for each group of rows, such as a state or an election.
+"""A separate model for each group of rows, such as a state, an election or a delivery.
 
-One group may hold much of the data, so rows are spread by key and not by group. Every task then
-works on all groups, and all models are fitted in the same passes.
+There may be any number of groups, and one may hold much of the data. The models stay in a table, and each
+meets its test rows in chunks of bounded size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotlens.domain import LABEL
-from ballotlens.ml.base import Sample, training_rows, with_probability
-from ballotlens.ml.boosting import MAX_GROUPS, GradientBoosting, boosted_probability
+from ballotlens.functions.matrices import to_matrix, to_probability
+from ballotlens.ml.base import with_probability
+from ballotlens.ml.boosting import GradientBoosting, to_trees
 from ballotlens.operators.features import feature_array
-from ballotlens.operators.joins import collect_small
+from ballotlens.operators.joins import lookup_table
 from ballotlens.operators.medians import fill_by_group, group_medians
-from ballotlens.sources.tables import inline_table
+from ballotlens.runtime import checkpoint
+
+ROWS_PER_CHUNK = 100_000
 
 
 def score_by_group(
@@ -28,20 +32,34 @@ def score_by_group(
     The feature columns give way to ``n_train``, ``is_fitted``, ``p1`` and ``prediction``. A group whose
     training rows lack a class is not fitted and has nulls in the last two.
     """
-    summaries = train.groupBy(group).agg(F.count("*"), F.min(LABEL) < F.max(LABEL))
-    groups = [(number, *summary) for number, summary in enumerate(collect_small(summaries, "groups", MAX_GROUPS))]
-    schema = f"group_no int, {group} {train.schema[group].dataType.simpleString()}, n_train bigint, is_fitted boolean"
-    numbers = F.broadcast(inline_table(train.sparkSession, groups, schema))
+    sides = train.select(group, LABEL).unionByName(test.select(group), allowMissingColumns=True)
+    groups = lookup_table(
+        sides.groupBy(group).agg(
+            F.count(LABEL).alias("n_train"),
+            (F.min(LABEL) < F.max(LABEL)).alias("is_fitted"),
+            F.ceil(F.count_if(F.col(LABEL).isNull()) / ROWS_PER_CHUNK).alias("n_chunks"),
+        )
+    )
     medians = group_medians(train, features, [group])
 
     def prepared(rows: DataFrame) -> DataFrame:
         filled = fill_by_group(rows, medians, features, [group]).withColumn("features", feature_array(features))
-        return filled.drop(*features).join(numbers, group, "left").fillna({"n_train": 0, "is_fitted": False})
-
-    models = {}
-    if any(is_fitted for *_, is_fitted in groups):
-        rows = training_rows(prepared(train).where(F.col("is_fitted")), keep=["group_no"])
-        models = {
-            number: model for number, (model,) in boosting.fit_groups(rows, F.col("group_no"), [Sample()]).items()
-        }
-    return with_probability(prepared(test), boosted_probability(models, F.col("group_no"))).drop("features", "group_no")
+        return filled.drop(*features).join(groups, group, "left").fillna({"n_train": 0, "is_fitted": False})
+
+    def score(rows: pa.Table, model: pa.Table) -> pa.Table:
+        p1 = pa.nulls(len(rows), pa.float64())
+        if len(rows) and len(model):
+            (record,) = model.to_pylist()
+            margins = to_trees(record).margins(to_matrix(rows["features"].combine_chunks()))
+            p1 = pa.array(to_probability(record["prior"] + margins))
+        return rows.drop_columns("features").append_column("p1", p1)
+
+    needed = prepared(train).where(F.col("is_fitted") & (F.col("n_chunks") > 0))
+    models = checkpoint(boosting.fit_table(needed.withColumns({"fit": F.col(group), "weight": F.lit(1)})))
+    copies = models.withColumnRenamed("fit", group).join(groups, group)
+    copies = copies.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
+    chunks = prepared(test.withColumn("chunk", F.xxhash64(*test.columns)))
+    chunks = chunks.withColumn("chunk", F.pmod("chunk", "n_chunks")).drop("n_chunks")
+    schema = chunks.drop("features").withColumn("p1", F.lit(None).cast("double")).schema
+    paired = chunks.groupBy(group, "chunk").cogroup(copies.drop("n_train", "is_fitted").groupBy(group, "chunk"))
+    return with_probability(paired.applyInArrow(score, schema).drop("chunk"), F.col("p1"))

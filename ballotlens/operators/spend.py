@@ -126,11 +126,6 @@ def detail_rows(report: DataFrame) -> DataFrame:
     return report.where(~F.col("is_total"))
 
 
-def total_rows(report: DataFrame) -> DataFrame:
-    """Each group's total row."""
-    return report.where(F.col("is_total"))
-
-
 def by_election(totals: DataFrame, periods: Sequence[int]) -> DataFrame:
     """Repeat each row per election, with that election's ``amount`` and ``total``."""
     elections = [

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotlens.ml import RandomForest, training_rows
+from ballotlens.ml import training_rows
 from ballotlens.ml.importance import (
     ELIMINATION_TREES,
     eliminate_features,
@@ -16,14 +16,14 @@ from ballotlens.ml.importance import (
 from ballotlens.operators.metrics import CELLS
 from ballotlens.operators.ranking import N_SELECTED, ordinal_rank, select_top_features
 from ballotlens.operators.statistics import ranked_anova
-from ballotlens.plans.inputs import Candidates
+from ballotlens.plans.inputs import Candidates, forest_of
 from ballotlens.settings import DEFAULTS, Settings
 
 
 def forest_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank the features by their impurity importance in a forest of 100 trees."""
     candidates = Candidates.read(spark, data_dir, settings).filled()
-    forest = RandomForest(seed=settings.seed).fit(candidates.train)
+    forest = forest_of(settings).fit(candidates.train)
     importances = forest_importances(spark, forest, candidates.features)
     return importances.select("feature", "importance", ordinal_rank("importance").alias("importance_rank"))
 
@@ -31,7 +31,7 @@ def forest_importance(spark: SparkSession, data_dir: str, settings: Settings = D
 def shap_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank the features by a fitted forest's mean absolute Shapley value over the first 100 training rows."""
     candidates = Candidates.read(spark, data_dir, settings).filled()
-    forest = RandomForest(seed=settings.seed).fit(candidates.train)
+    forest = forest_of(settings).fit(candidates.train)
     importances = forest_shap_importances(forest, candidates.train, candidates.features)
     rank = ordinal_rank("importance").alias("importance_rank")
     return importances.select("feature", "n_explained", "importance", "mean_shap", "base_value", "mean_p1", rank)
@@ -40,7 +40,7 @@ def shap_importance(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def recursive_feature_elimination(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reduce the features to ten by refitting a forest and dropping its weakest feature each time."""
     candidates = Candidates.read(spark, data_dir, settings).filled()
-    forest = RandomForest(n_trees=ELIMINATION_TREES, seed=settings.seed)
+    forest = forest_of(settings, ELIMINATION_TREES)
     return eliminate_features(training_rows(candidates.train), candidates.features, forest).drop("feature_idx")
 
 
@@ -50,6 +50,6 @@ def selected_features_refit(spark: SparkSession, data_dir: str, settings: Settin
     train, features = training_rows(candidates.train), candidates.features
     best_first = select_top_features(ranked_anova(candidates.train, features), "anova_rank", len(features))
     selections = {"all": best_first, "selected": best_first[:N_SELECTED]}
-    results = evaluate_selections(RandomForest(seed=settings.seed), train, candidates.test, features, selections)
+    results = evaluate_selections(forest_of(settings), train, candidates.test, features, selections)
     sizes = F.col("n_rows").alias("n_test"), F.col("n_won").alias("n_elected")
     return results.select("feature_set", "n_features", "features", *sizes, *CELLS, "accuracy", "f1")

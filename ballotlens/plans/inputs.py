@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ballotlens.domain import KEY, LABEL, PERIOD
+from ballotlens.ml.classifiers import RandomForest
 from ballotlens.ml.preparation import Preparation, PreparationModel
 from ballotlens.operators.features import in_election, is_labelled, select_features
 from ballotlens.operators.joins import lookup_table
-from ballotlens.operators.ledger import Category, clean_ledger, list_categories
+from ballotlens.operators.ledger import Category, clean_category, clean_ledger, list_categories
 from ballotlens.settings import Settings
 from ballotlens.sources.parquet_tables import read_accepted
+from ballotlens.sources.stored_ledger import StoredLedger
 from ballotlens.sources.tables import check_columns, read_table, table_path
 
 LEDGER_FOLDER = "ledger"
@@ -30,14 +32,21 @@ def read_ledger(
 ) -> tuple[DataFrame, list[Category]]:
     """The clean ledger of the two elections or of all, as stored or from the raw expenses, and its categories."""
     columns = ["expense_id", KEY, PERIOD, "category", "amount"]
-    if settings.ledger_dir:
-        rows = read_accepted(spark, f"{settings.ledger_dir}/{LEDGER_FOLDER}").select(*columns)
-    else:
-        rows = read_table(spark, data_dir, "expenses", columns)
+    stored = settings.ledger_dir
+    rows = _stored_ledger(spark, data_dir, stored) if stored else read_table(spark, data_dir, "expenses", columns)
     if not all_elections:
         rows = in_election(rows, *settings.elections)
     categories = read_categories(spark, data_dir)
-    return (rows if settings.ledger_dir else clean_ledger(rows, categories)), categories
+    return (rows.select(*columns) if stored else clean_ledger(rows, categories)), categories
+
+
+def _stored_ledger(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The amended ledger of a folder, whose values are as filed and are cleaned here, or else its loaded one."""
+    amended = StoredLedger(spark, folder)
+    if not amended.exists():
+        return read_accepted(spark, f"{folder}/{LEDGER_FOLDER}")
+    category = clean_category(read_categories(spark, data_dir))
+    return amended.expenses().dropna(subset=["amount"]).withColumn("category", category)
 
 
 def with_state(candidates: DataFrame, data_dir: str) -> DataFrame:
@@ -46,6 +55,11 @@ def with_state(candidates: DataFrame, data_dir: str) -> DataFrame:
     return candidates.join(lookup_table(towns), "municipality_id")
 
 
+def forest_of(settings: Settings, n_trees: int = RandomForest.n_trees) -> RandomForest:
+    """A random forest with the depth, bins and seed of the settings."""
+    return RandomForest(n_trees, settings.forest_depth, settings.forest_bins, seed=settings.seed)
+
+
 @dataclass(frozen=True)
 class Candidates:
     """A candidate table with its usable features, seen as the two sides of a temporal hold-out."""

@@ -15,8 +15,6 @@ from ballotlens.ml import (
     GradientBoosting,
     KernelSvm,
     Logistic,
-    RandomForest,
-    Sample,
     ScoringModel,
     Stacking,
     Voting,
@@ -24,13 +22,13 @@ from ballotlens.ml import (
     save_models,
     training_rows,
 )
-from ballotlens.ml.ensembles import VotingModel
 from ballotlens.ml.grouped import score_by_group
 from ballotlens.ml.store import default_base_models, folder_name
+from ballotlens.ml.validation import train_ensembles
 from ballotlens.operators.features import in_election
 from ballotlens.operators.joins import union_all
 from ballotlens.operators.ledger import with_ledger_spend
-from ballotlens.plans.inputs import Candidates, read_ledger, with_state
+from ballotlens.plans.inputs import Candidates, forest_of, read_ledger, with_state
 from ballotlens.runtime import checkpoint, concurrently
 from ballotlens.settings import DEFAULTS, Settings
 from ballotlens.sources.tables import read_table
@@ -74,7 +72,7 @@ def gradient_boosting_classifier(spark: SparkSession, data_dir: str, settings: S
 def random_forest_classifier(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict winners with a random forest of 100 trees."""
     candidates = Candidates.read(spark, data_dir, settings).filled()
-    return _fit_and_score(RandomForest(seed=settings.seed), candidates).select(*PREDICTION_COLUMNS)
+    return _fit_and_score(forest_of(settings), candidates).select(*PREDICTION_COLUMNS)
 
 
 def logistic_classifier(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -112,14 +110,9 @@ def model_save_reload(spark: SparkSession, data_dir: str, settings: Settings = D
     candidates = Candidates.read(spark, data_dir, settings)
     preparation = candidates.fit_preparation()
     train = training_rows(preparation.transform(candidates.train))
-    svm, boosting = _base_models(settings)
-    (stacking,), (bagging,) = concurrently(
-        spark,
-        lambda ensemble: ensemble.fit_each(train, [Sample()]),
-        [Stacking([svm, boosting]), Bagging(svm, seed=settings.seed)],
-    )
-    ensembles = {"Voting": VotingModel(stacking.members), "Bagging": bagging, "Stacking": stacking}
-    models = {name: ScoringModel(preparation, ensemble) for name, ensemble in ensembles.items()}
+    base_models = default_base_models(settings.seed)
+    trained = train_ensembles(base_models, train, settings.seed, n_folds=0)
+    models = {name: ScoringModel(preparation, fits.model) for name, fits in trained.items() if name not in base_models}
     root = f"{settings.output(spark, 'model_save_reload')}/models"
     save_models(spark, models, root)
 

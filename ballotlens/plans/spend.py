@@ -24,7 +24,9 @@ from ballotlens.sources.tables import read_table
 
 def _comparison(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     ledger, categories = read_ledger(spark, data_dir, settings)
-    return spend.compare_elections(spend.category_totals(ledger, categories, settings.elections), *settings.elections)
+    totals = spend.category_totals(ledger, categories, settings.elections)
+    declared = {year: total for year, total in settings.declared_totals if year in settings.elections}
+    return spend.compare_elections(spend.with_declared_totals(totals, declared), *settings.elections)
 
 
 def _write_summary(summary: DataFrame, folder: str) -> None:

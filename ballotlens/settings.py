@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
-from ballotlens.domain import EARLIER_ELECTION, LATER_ELECTION, SEED
+from ballotlens.domain import EARLIER_ELECTION, FOREST_BINS, FOREST_DEPTH, LATER_ELECTION, RECORDED_BASELINES, SEED
 from ballotlens.runtime import output_folder
 
 OPTIONAL_METHODS = ("forest", "shap", "rfe")
@@ -18,10 +19,17 @@ class Settings:
     """Reports compare the ``later`` election with the ``earlier``; models train on one and test on the other.
 
     - ``output_dir`` takes a job's files, each in a subfolder that a rerun replaces.
-    - ``ledger_dir`` is the output folder of ``ledger_load``. Batch jobs then read that clean ledger
-      instead of the raw expenses, which spares them their largest shuffle.
+    - ``ledger_dir`` is the output folder of ``ledger_load`` or of an amendment job. Batch jobs then read the
+      ledger stored there, the amended one if there are both, which spares them their largest shuffle.
+    - ``declared_totals``, as pairs of election and amount, stand in for the ledger's own totals in the spend
+      report and its summary, for when the official total differs from the sum of the categories.
     - ``base_models_dir`` may hold saved settings for the classifiers that the ensemble study starts from.
     - ``methods`` are the ways in which the importance study scores features besides ANOVA.
+    - ``forest_depth`` and ``forest_bins`` shape every random forest that a job fits.
+    - ``csv_files`` names a study's training and test file within its input folder. With ``multiline_csv`` their
+      values may span lines, at the price that each file is read by a single task.
+    - ``baselines`` are the name, accuracy, F1 and ROC-AUC of earlier models that new ensembles should beat.
+    - ``svm_costs`` and ``boosting_shapes``, as pairs of trees and depth, are the settings that tuning tries.
     """
 
     earlier: int = EARLIER_ELECTION
@@ -29,14 +37,26 @@ class Settings:
     seed: int = SEED
     output_dir: str | None = None
     ledger_dir: str | None = None
+    declared_totals: Sequence[tuple[int, Decimal]] = ()
     base_models_dir: str | None = None
     methods: Collection[str] = OPTIONAL_METHODS
+    forest_depth: int = FOREST_DEPTH
+    forest_bins: int = FOREST_BINS
+    csv_files: Sequence[str] | None = None
+    multiline_csv: bool = False
+    baselines: Sequence[tuple[str, float, float, float]] = RECORDED_BASELINES
+    svm_costs: Sequence[float] = (0.1, 0.5, 1.0)
+    boosting_shapes: Sequence[tuple[int, int]] = ((50, 3), (100, 3), (50, 5), (100, 5))
 
     def __post_init__(self) -> None:
         if self.earlier >= self.later:
             raise ValueError(f"The earlier election, {self.earlier}, must precede the later one, {self.later}.")
         if not set(self.methods) <= set(OPTIONAL_METHODS):
             raise ValueError(f"The methods must be among {', '.join(OPTIONAL_METHODS)}.")
+        if self.csv_files is not None and len(self.csv_files) != 2:
+            raise ValueError("Name exactly two CSV files: one to train on and one to test on.")
+        if not self.svm_costs or not self.boosting_shapes:
+            raise ValueError("Tuning needs at least one setting of each base model.")
 
     @property
     def elections(self) -> tuple[int, int]:

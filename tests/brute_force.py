@@ -89,33 +89,43 @@ def shapley_values(nodes: list[dict], row) -> np.ndarray:
     return values
 
 
-def boosted_margins(values: np.ndarray, labels: np.ndarray, n_trees: int, depth: int, lag: bool) -> np.ndarray:
-    """Training margins of Newton-boosted trees that try every threshold.
+def boosted_margins(values: np.ndarray, labels: np.ndarray, n_trees: int, depth: int) -> np.ndarray:
+    """Training margins of Newton-boosted trees that try every threshold."""
+    margins = np.full(len(labels), math.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)))
 
-    With ``lag``, a split k levels above the lowest is chosen without the last k trees.
-    """
-    history = [np.full(len(labels), math.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)))]
-
-    def sums(members: np.ndarray, age: int) -> tuple[float, float]:
-        p1 = sigmoid(history[max(len(history) - 1 - age, 0)][members])
+    def sums(members: np.ndarray) -> tuple[float, float]:
+        p1 = sigmoid(margins[members])
         return (labels[members] - p1).sum(), (p1 * (1 - p1)).sum() + 1
 
-    def fit(members: np.ndarray, age: int) -> float:
-        residual, curvature = sums(members, age)
+    def fit(members: np.ndarray) -> float:
+        residual, curvature = sums(members)
         return residual**2 / curvature
 
     def tree(members: np.ndarray, levels: int) -> np.ndarray:
         if levels == 0:
-            residual, curvature = sums(members, 0)
+            residual, curvature = sums(members)
             return members * 0.1 * residual / curvature
-        age = levels - 1 if lag else 0
         options = [members] + [members & (column <= cut) for column in values.T for cut in np.unique(column)]
-        left = max(options, key=lambda option: fit(option, age) + fit(members & ~option, age))
+        left = max(options, key=lambda option: fit(option) + fit(members & ~option))
         return tree(left, levels - 1) + tree(members & ~left, levels - 1)
 
     for _ in range(n_trees):
-        history.append(history[-1] + tree(np.ones(len(labels), bool), depth))
-    return history[-1]
+        margins += tree(np.ones(len(labels), bool), depth)
+    return margins
+
+
+def forest_probabilities(nodes: list[dict], values: np.ndarray) -> np.ndarray:
+    """The forest's probability for each of many rows."""
+    by_number = {(node["tree_id"], node["node_no"]): node for node in nodes}
+
+    def reached(tree: int, number: int) -> np.ndarray:
+        node = by_number[tree, number]
+        if node["feature_idx"] < 0:
+            return np.full(len(values), node["n_won"] / (node["n_lost"] + node["n_won"]))
+        goes_left = values[:, node["feature_idx"]] <= node["threshold"]
+        return np.where(goes_left, reached(tree, 2 * number), reached(tree, 2 * number + 1))
+
+    return np.mean([reached(tree, number) for tree, number in by_number if number == 1], axis=0)
 
 
 def kernel_svm_margins(values: np.ndarray, labels: np.ndarray, c: float) -> np.ndarray:

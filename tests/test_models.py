@@ -1,9 +1,10 @@
 """Classifiers and ensembles against exact solutions, and what they may and may not learn from."""
 
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from ballotlens.errors import TrainingDataError
@@ -18,6 +19,8 @@ from ballotlens.ml import (
     ScoringModel,
     Stacking,
     Voting,
+    boosting,
+    grouped,
     load_model,
     load_or_default,
     save_models,
@@ -26,7 +29,7 @@ from ballotlens.ml import (
 from ballotlens.ml.blocks import RowBlocks
 from ballotlens.ml.grouped import score_by_group
 from ballotlens.ml.store import default_base_models, folder_name
-from ballotlens.ml.validation import fit_folds, score_held_out
+from ballotlens.ml.validation import fit_folds, score_held_out, train_ensembles
 from ballotlens.operators.features import split_label
 from ballotlens.operators.metrics import evaluate
 from ballotlens.operators.sampling import ordered_folds, shuffled_folds, with_bootstrap_draws
@@ -66,17 +69,68 @@ def test_the_svm_is_close_to_the_exact_kernel_solution(rings, ring_rows):
     assert column(scored).mean() == pytest.approx(rings[1].mean(), abs=0.03)
 
 
-@pytest.mark.parametrize("overlap", [False, True])
-def test_boosting_matches_trees_that_try_every_threshold(spark, overlap):
+@pytest.mark.parametrize("task_rows", [1000, 0], ids=["in a task", "in passes"])
+def test_boosting_matches_trees_that_try_every_threshold(spark, task_rows):
     generator = np.random.default_rng(9)
     values = generator.integers(0, 7, (400, 4)) * [1.0, -3.5, 0.0, 1e9]
     labels = (values[:, 0] * values[:, 1] + generator.normal(0, 15, 400) < -35).astype(int)
     rows = labelled_rows(spark, values, labels)
-    model = GradientBoosting(n_trees=10, max_depth=3, overlap=overlap).fit(rows)
-    expected = brute_force.boosted_margins(values, labels, n_trees=10, depth=3, lag=overlap)
+    model = GradientBoosting(n_trees=10, max_depth=3, task_rows=task_rows).fit(rows)
+    expected = brute_force.boosted_margins(values, labels, n_trees=10, depth=3)
     assert column(model.transform(rows)) == pytest.approx(brute_force.sigmoid(expected), abs=1e-5)
 
 
+def test_boosted_trees_are_the_same_in_tasks_in_passes_and_in_batches(ring_rows, monkeypatch):
+    monkeypatch.setattr(boosting, "EDGE_ROWS", 100)
+    key = F.col("candidate_id")
+    samples = [Sample(), Sample(key % 3, features=[0, 2]), Sample().where(key < 120)]
+    in_tasks = FEW_TREES.fit_each(ring_rows, samples)
+    in_passes = replace(FEW_TREES, task_rows=0).fit_each(ring_rows.repartition(5).checkpoint(), samples)
+    monkeypatch.setattr(boosting, "HISTOGRAM_BYTES", 1)
+    mixed = replace(FEW_TREES, task_rows=150).fit_each(ring_rows, samples)
+    for models in (in_passes, mixed):
+        np.testing.assert_equal(list(map(astuple, models)), list(map(astuple, in_tasks)))
+
+
+@pytest.mark.parametrize(
+    "classifier", [replace(FEW_TREES, task_rows=0), RandomForest(n_trees=3, max_depth=6)], ids=["boosting", "forest"]
+)
+def test_a_fit_does_not_depend_on_the_number_of_cores(spark, classifier, monkeypatch):
+    values = np.random.default_rng(12).normal(size=(9_000, 4))
+    rows = labelled_rows(spark, values[:, :3], values.sum(axis=1) > 0)
+    scores = []
+    for cores in (2, 5):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        scores.append(column(classifier.fit(rows.repartition(cores)).transform(rows)))
+    assert (scores[0] == scores[1]).all()
+
+
+@pytest.mark.parametrize(
+    "classifier", [FEW_TREES, replace(FEW_TREES, task_rows=0), SMALL_SVM], ids=["in a task", "in passes", "svm"]
+)
+def test_the_features_of_held_out_rows_do_not_shape_a_model(ring_rows, classifier):
+    is_seen = F.col("candidate_id") < 200
+    shifted = F.transform("features", lambda value: F.when(is_seen, value).otherwise(50 * value + 3))
+    (model,), (after_shift,) = (
+        classifier.fit_each(rows, [Sample().where(is_seen)])
+        for rows in (ring_rows, ring_rows.withColumn("features", shifted))
+    )
+    assert column(after_shift.transform(ring_rows)) == pytest.approx(column(model.transform(ring_rows)), abs=1e-12)
+
+
+def test_an_svm_that_has_not_converged_is_not_returned(ring_rows):
+    with pytest.raises(ArithmeticError, match="did not converge in 2 passes"):
+        replace(SMALL_SVM, max_passes=2).fit(ring_rows)
+
+
+def test_each_ensemble_is_charged_the_fits_that_it_needs(ring_rows):
+    rows = training_rows(shuffled_folds(ring_rows, 2), keep=["fold"])
+    trained = train_ensembles({"trees": FEW_TREES, "stumps": replace(FEW_TREES, max_depth=1)}, rows, seed=1, n_folds=2)
+    seconds = {name: fits.seconds for name, fits in trained.items()}
+    assert seconds["trees"] + seconds["stumps"] == seconds["Voting"] < seconds["Stacking"]
+    assert list(trained["Stacking"].by_fold[1].members) == [trained[name].by_fold[1] for name in ("trees", "stumps")]
+
+
 @pytest.mark.parametrize("classifier", [FEW_TREES, SMALL_SVM, Logistic()], ids=lambda item: type(item).__name__)
 def test_a_fit_does_not_depend_on_the_partitions(ring_rows, classifier):
     (whole,), (split,) = (
@@ -195,7 +249,7 @@ def test_training_without_a_class_is_refused(ring_rows):
         SMALL_SVM.fit(ring_rows.where("eleito = 0"))
 
 
-def test_each_group_is_modelled_as_if_it_were_alone(spark):
+def test_each_group_is_modelled_as_if_it_were_alone(spark, monkeypatch):
     generator = np.random.default_rng(11)
     records = [("up", int(x > 0), x, None) for x in generator.normal(size=80).tolist()]
     records += [("down", int(x < 500), x, x) for x in generator.uniform(0, 1000, 200).tolist()]
@@ -205,14 +259,16 @@ def test_each_group_is_modelled_as_if_it_were_alone(spark):
     cases = [("up", 2.0), ("up", -2.0), ("up", None), ("down", 2.0), ("all lost", 1.0), ("new", 1.0)]
     test = inline_table(spark, [(key, area, None, x, 7.0) for key, (area, x) in enumerate(cases)], schema)
 
-    def score(rows):
-        return score_by_group(FEW_TREES, rows, test, ["x", "y"], "area").orderBy("candidate_id").collect()
+    def score(rows, trees=FEW_TREES):
+        return score_by_group(trees, rows, test, ["x", "y"], "area").orderBy("candidate_id").collect()
 
     together = score(train)
     assert [row.n_train for row in together] == [81, 81, 81, 200, 1, 0]
     assert [row.prediction for row in together[:2] + together[3:]] == [1, 0, 1, None, None]
     assert together[:3] == score(train.where("area = 'up'"))[:3]
     assert {row.p1 for row in score(train.where("area = 'all lost'"))} == {None}
+    monkeypatch.setattr(grouped, "ROWS_PER_CHUNK", 1)
+    assert together == score(train, replace(FEW_TREES, task_rows=100))
 
 
 def test_a_saved_ensemble_scores_alike_and_is_replaced_by_the_next(spark, ring_rows, tmp_path):

@@ -94,16 +94,13 @@ def test_report_of_the_worked_example_and_its_files(spark, state_dir, settings,
     assert (output / "notes.txt").exists()
 
 
-def test_summary_of_the_worked_example_with_a_declared_total(spark, state_dir):
-    ledger, categories = read_ledger(spark, state_dir, Settings())
-    totals = spend.with_declared_totals(
-        spend.category_totals(ledger, categories, (2020, 2024)), {2020: Decimal(78_700_000)}
-    )
-    report = spend.compare_elections(totals, 2020, 2024)
+def test_summary_of_the_worked_example_with_a_declared_total(spark, state_dir, output):
+    declared = Settings(output_dir=str(output), declared_totals=[(2020, Decimal(78_700_000)), (2016, Decimal(1))])
+    jobs.spend_report(spark, state_dir, declared)
 
-    shares = [row.share_2020 for row in report.orderBy(*spend.REPORT_ORDER).collect()]
+    shares = [float(row["share_2020"]) for row in read_report(output / "spend_report")]
     assert shares == [15.88, 11.31, 19.82, 26.68, 9.91, 4.07, 2.29, 5.72, 2.67, 1.52, 100]
-    assert [row.metric_value for row in spend.summarize(report, 2020, 2024).orderBy("ordinal").collect()] == [
+    assert [row.metric_value for row in sorted(jobs.spend_summary(spark, state_dir, declared).collect())] == [
         "R$ 78,700,000", "R$ 110,700,000", "R$ 32,000,000", "40.66%", "104", "98",
         "R$ 756,731", "R$ 1,129,592", "R$ 372,861",
         "Pesquisas Eleitorais", "Mobilização Humana", "Gestão Administrativa", "Gestão Administrativa",
@@ -122,7 +119,7 @@ def test_an_empty_ledger_still_gives_every_line(spark, tmp_path):
 
 
 def test_other_elections_can_be_compared(spark, awkward_dir):
-    total = spend.total_rows(jobs.spend_report(spark, awkward_dir, Settings(earlier=2008, later=2012))).first()
+    total = jobs.spend_report(spark, awkward_dir, Settings(earlier=2008, later=2012)).where("is_total").first()
     assert (total.amount_2008, total.candidates_2008, total.mean_2008) == (5, 0, None)
     assert total.growth_abs == total.amount_2012 - 5
 

@@ -1,5 +1,6 @@
 """Tables that are written, updated and resumed."""
 
+import math
 import random
 
 import pyarrow.parquet as pq
@@ -7,11 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ballotlens.plans import files, ledger, ledger_sql
+from ballotlens.operators.amendments import changed_entries
+from ballotlens.plans import files, ledger, ledger_sql, spend
 from ballotlens.plans.inputs import read_categories
+from ballotlens.settings import Settings
 from ballotlens.sources.tables import inline_table, read_table
 from ballotlens.sources.versioned_tables import SnapshotTable, UpsertTable
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, physical_plan
+from tests.tables import CATEGORIES, awkward_tables, expense, write_tables
 
 
 def test_a_failed_write_leaves_the_earlier_version_and_can_be_repeated(spark, tmp_path):
@@ -44,7 +48,7 @@ def test_amendments_may_come_in_any_order_twice_and_across_a_stop(spark, awkward
     amendments, categories = read_table(spark, awkward_dir, "expense_amendments"), read_categories(spark, awkward_dir)
     high_ids, low_ids = amendments.where("amendment_id >= 400"), amendments.where("amendment_id < 600")
     stored = ledger.StoredLedger(spark, str(tmp_path))
-    stored.create(read_table(spark, awkward_dir, "expenses"))
+    stored.take_in(read_table(spark, awkward_dir, "expenses"))
     stored.refresh_totals(categories)
     stored.amend(high_ids)
 
@@ -59,6 +63,69 @@ def test_amendments_may_come_in_any_order_twice_and_across_a_stop(spark, awkward
     assert_matches_sql(resumed.totals.read(), totals, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (ledger.ledger_amendment_merge, ledger_sql.LEDGER_AMENDMENT_MERGE),
+        (ledger.spend_totals_refresh, ledger_sql.SPEND_TOTALS_REFRESH),
+    ],
+    ids=["merge", "refresh"],
+)
+def test_a_rerun_takes_in_expenses_even_after_their_own_amendments(spark, tmp_path, settings, job, sql):
+    tables = awkward_tables()
+    early = [row for row in tables["expenses"] if row["expense_id"] % 2]
+    first_part = {"expenses": early, "expense_amendments": tables["expense_amendments"][:70]}
+    job(spark, write_tables(tmp_path / "input", **tables | first_part), settings)
+    data_dir = write_tables(tmp_path / "input", **tables)
+    for _ in range(2):
+        assert_matches_sql(job(spark, data_dir, settings), sql, data_dir)
+
+
+def test_reports_run_on_the_amended_ledger(spark, tmp_path, settings, output):
+    data_dir = write_tables(
+        tmp_path / "input",
+        expenses=[expense(1, 100, year=2020), expense(2, 30), expense(3, 5), expense(4, 9)],
+        expense_amendments=[
+            expense(2, 70, " Apoio_Politico", amendment_id=1, withdrawn=False),
+            expense(3, 5, amendment_id=2, withdrawn=True),
+            expense(4, None, amendment_id=3, withdrawn=False, candidate_id=3),
+            expense(5, 80, "unlisted", amendment_id=4, withdrawn=False, candidate_id=2),
+        ],
+        spend_categories=CATEGORIES,
+    )
+    ledger.ledger_amendment_merge(spark, data_dir, settings)
+    report = spend.spend_report(spark, data_dir, Settings(ledger_dir=str(output))).where("amount_2024 > 0")
+    assert set(report.select("category", "amount_2020", "amount_2024", "mean_2024", "growth_pct").collect()) == {
+        ("apoio_politico", 0, 70, 35, None),
+        ("diversos", 100, 80, 40, -20),
+        ("total", 100, 150, 75, 50),
+    }
+
+
+def steps_above_snapshot(table) -> str:
+    """The operators that the rows of the bucketed scan pass through, in that order."""
+    lines = physical_plan(table).partition("Bucketed: true")[0].splitlines()
+    steps, depth = [], math.inf
+    for line in reversed(lines):
+        if (indent := len(line) - len(line.lstrip(" :+-"))) < depth:
+            steps.append(line)
+            depth = indent
+    return "\n".join(steps)
+
+
+def test_neither_a_read_nor_a_batch_shuffles_the_snapshot(shuffling, awkward_dir, tmp_path):
+    filed = read_table(shuffling, awkward_dir, "expense_amendments")
+    stored = ledger.StoredLedger(shuffling, str(tmp_path / "a folder"))
+    stored.take_in(read_table(shuffling, awkward_dir, "expenses"))
+    shuffling.conf.set("spark.sql.shuffle.partitions", "11")
+    stored.amend(filed.where("amendment_id < 300"))
+    stored.amend(filed.where("amendment_id < 600"))
+
+    assert "Exchange" not in steps_above_snapshot(stored.expenses())
+    up_to_narrowing, _ = steps_above_snapshot(changed_entries(stored.entries.read(), filed)).split("LeftSemi")
+    assert "Exchange" not in up_to_narrowing
+
+
 def test_the_ledger_is_split_by_election_beside_its_quarantine(spark, sample_dir, awkward_dir, settings, output):
     ledger.ledger_load(spark, sample_dir, settings)
     loaded = ledger.ledger_load(spark, awkward_dir, settings)
