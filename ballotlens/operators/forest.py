@@ -8,34 +8,63 @@ A ``feature_idx`` of -1 marks a leaf.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballotlens.functions.matrices import to_matrix
+from ballotlens.domain import KEY
+from ballotlens.functions.matrices import to_lists, to_matrix
 from ballotlens.functions.numeric import predicted_class, ratio
-from ballotlens.operators.joins import collect_arrow
+from ballotlens.operators.joins import in_chunks
+from ballotlens.runtime import checkpoint, ship_with_tasks
 from ballotlens.sources.tables import inline_table
 
+ship_with_tasks(__name__)
+
 ROOT = 1
 LEAF = -1
-# Scoring sends about 35 bytes per node to every executor.
-MAX_BROADCAST_NODES = 2_000_000
+# Scoring sends about 35 bytes per node to every executor, and explaining about 300 per leaf.
+NODES_PER_CHUNK = 2_000_000
+LEAVES_PER_CHUNK = 100_000
+LEAVES_PER_BLOCK = 64
+
+# What some leaves add to the explanation of rows: a value per row and feature, a constant term, and ``p1``.
+Explainer = Callable[[np.ndarray, Iterator[pa.RecordBatch], int], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def count_nodes(nodes: DataFrame) -> tuple[int, int, int]:
+    """The numbers of trees, nodes and leaves."""
+    counts = nodes.agg(F.count_if(F.col("node_no") == ROOT), F.count("*"), F.count_if(F.col("feature_idx") == LEAF))
+    n_trees, n_nodes, n_leaves = counts.first()
+    if not n_trees:
+        raise ValueError("The forest has no trees.")
+    return n_trees, n_nodes, n_leaves
 
 
-def score_with_forest(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+def score_with_forest(rows: DataFrame, nodes: DataFrame, nodes_per_chunk: int = NODES_PER_CHUNK) -> DataFrame:
     """Add ``p1``, ``n_votes`` and ``prediction`` to rows with a gapless ``features`` array. Also works on a stream.
 
     ``p1`` is the mean elected share of the leaves reached; a tree votes if that share is above half.
     The trees are walked with NumPy, because a forest written as nested CASE expressions outgrows
-    what the JVM compiles.
+    what the JVM compiles. A large forest is sent in chunks of whole trees, whose sums are added up.
     """
-    forest = collect_arrow(nodes, "forest nodes", MAX_BROADCAST_NODES)
-    if not forest.num_rows:
-        raise ValueError("The forest has no trees.")
+    n_trees, n_nodes, _ = count_nodes(nodes)
+    scored = rows.withColumns({"p1": F.lit(0.0), "n_votes": F.lit(0)})
+    for number, chunk in enumerate(in_chunks(nodes, n_nodes, nodes_per_chunk, "tree_id")):
+        if (trees := chunk.toArrow()).num_rows:
+            so_far = checkpoint(scored) if number and not rows.isStreaming else scored
+            sums = {name: F.col(name) + F.col("walked")[name] for name in ("p1", "n_votes")}
+            scored = so_far.withColumn("walked", _walk(trees)).withColumns(sums).drop("walked")
+    return scored.withColumn("p1", F.col("p1") / n_trees).withColumn("prediction", predicted_class(F.col("p1")))
+
+
+def _walk(forest: pa.Table) -> Column:
+    """The summed elected shares ``p1`` and the ``n_votes`` of the leaves that a row reaches in some trees."""
     forest = forest.sort_by([("tree_id", "ascending"), ("node_no", "ascending")]).to_pandas()
     is_leaf = forest.feature_idx == LEAF
     node_keys = forest.set_index(["tree_id", "node_no"]).index
@@ -56,11 +85,42 @@ def score_with_forest(rows: DataFrame, nodes: DataFrame) -> DataFrame:
         reached = np.tile(roots, (len(values), 1))
         for _ in range(depth):
             reached = left[reached] + (np.take_along_axis(values, feature[reached], axis=1) > threshold[reached])
-        columns = [share[reached].mean(axis=1), votes[reached].sum(axis=1, dtype=np.int32)]
+        columns = [share[reached].sum(axis=1), votes[reached].sum(axis=1, dtype=np.int32)]
         return pa.StructArray.from_arrays(columns, ["p1", "n_votes"])
 
-    scored = rows.withColumn("outcome", walk("features")).select(*rows.columns, "outcome.*")
-    return scored.withColumn("prediction", predicted_class(F.col("p1")))
+    return walk("features")
+
+
+def leaf_blocks(paths: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``leaf_paths`` in blocks with equally many conditions, small enough for the processor's cache."""
+    lengths = pc.list_value_length(paths["conditions"])
+    for length in pc.unique(lengths):
+        leaves = paths.filter(pc.equal(lengths, length))
+        for start in range(0, len(leaves), LEAVES_PER_BLOCK):
+            yield leaves.slice(start, LEAVES_PER_BLOCK)
+
+
+def sum_over_leaves(
+    rows: DataFrame, nodes: DataFrame, explain: Explainer, leaves_per_chunk: int = LEAVES_PER_CHUNK
+) -> DataFrame:
+    """Per row, its key and what ``explain`` gives over all leaves: ``values``, ``constant`` and ``p1``.
+
+    Rows stay where they are. The leaves are sent to them a chunk at a time, so the forest may have any size.
+    """
+    n_trees, _, n_leaves = count_nodes(nodes)
+
+    def add(paths: pa.RecordBatch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = np.column_stack(explain(to_matrix(batch["features"]), leaf_blocks(paths), n_trees))
+            yield batch.set_column(2, "sums", to_lists(sums + to_matrix(batch["sums"])))
+
+    summed = rows.select(KEY, "features", F.array(F.lit(0.0)).cast("array<double>").alias("sums"))
+    for number, chunk in enumerate(in_chunks(leaf_paths(nodes), n_leaves, leaves_per_chunk, "tree_id", "node_no")):
+        ordered = chunk.toArrow().sort_by([("tree_id", "ascending"), ("node_no", "ascending")])
+        for paths in ordered.combine_chunks().to_batches():
+            summed = (checkpoint(summed) if number else summed).mapInArrow(partial(add, paths), summed.schema)
+    constant, p1 = F.element_at("sums", -2).alias("constant"), F.element_at("sums", -1).alias("p1")
+    return summed.select(KEY, F.slice("sums", 1, F.size("features")).alias("values"), constant, p1)
 
 
 def _branches(nodes: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence, Sized
 from functools import reduce
 from typing import TypeVar
@@ -35,6 +36,15 @@ def collect_arrow(rows: DataFrame, what: str, limit: int) -> pa.Table:
     return _within_limit(rows.limit(limit + 1).toArrow(), what, limit)
 
 
+def in_chunks(rows: DataFrame, n_rows: int, chunk_rows: int, *keys: str) -> list[DataFrame]:
+    """A table of ``n_rows`` dealt by its keys into parts of about ``chunk_rows`` at most; a part may be empty."""
+    n_chunks = math.ceil(n_rows / chunk_rows)
+    if n_chunks <= 1:
+        return [rows]
+    stored = checkpoint(rows)
+    return [stored.where(F.pmod(F.xxhash64(*keys), F.lit(n_chunks)) == chunk) for chunk in range(n_chunks)]
+
+
 def lookup_table(rows: DataFrame, limit: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Compute ``rows`` once for use in joins: broadcast up to ``limit`` rows, checkpointed beyond."""
     try:

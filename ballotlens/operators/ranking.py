@@ -71,6 +71,13 @@ def consensus(scores: DataFrame, n_selected: int = N_SELECTED, count_rfe_twice:
     )
 
 
+def consensus_columns(ranks: DataFrame) -> list[str]:
+    """What a report shows of a ``consensus``: each present method's score beside its rank, then the outcome."""
+    by_method = ("forest_importance", "forest_rank", "shap_importance", "shap_rank", "rfe_ranking", "rfe_rank")
+    present = [name for name in by_method if name in ranks.columns]
+    return ["feature", "f_score", "anova_rank", *present, "mean_rank", "selected"]
+
+
 def select_top_features(ranked: DataFrame, rank: str, n: int = N_SELECTED) -> list[str]:
     """The names of the ``n`` best features by a rank column, best first."""
     return [row.feature for row in collect_small(ranked.orderBy(rank).limit(n), "features")]

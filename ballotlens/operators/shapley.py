@@ -18,23 +18,20 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotlens.domain import KEY
 from ballotlens.functions.matrices import to_lists, to_matrix
 from ballotlens.operators.features import feature_name
-from ballotlens.operators.forest import ROOT, leaf_paths
+from ballotlens.operators.forest import LEAVES_PER_CHUNK, count_nodes, leaf_blocks, leaf_paths, sum_over_leaves
 from ballotlens.operators.joins import collect_arrow
 from ballotlens.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_BROADCAST_LEAVES = 100_000
 MAX_BROADCAST_ROWS = 10_000
-# Blocks of this many leaves and rows keep the intermediate arrays in the processor's cache.
-LEAVES_PER_BLOCK = 64
+# Blocks of this many rows keep the intermediate arrays in the processor's cache.
 ROWS_PER_BLOCK = 256
 
 _EXPLANATION = f"{KEY} bigint, shap_values array<double>, base_value double, p1 double"
@@ -75,62 +72,47 @@ class _LeafBlock:
         return self.to_features @ worth.reshape(-1, columns.shape[1]), self.share @ holds.all(axis=1)
 
 
-def _leaf_blocks(paths: pa.RecordBatch, n_trees: int, n_features: int) -> Iterator[_LeafBlock]:
-    lengths = pc.list_value_length(paths["conditions"])
-    for length in pc.unique(lengths):
-        leaves = paths.filter(pc.equal(lengths, length))
-        for start in range(0, len(leaves), LEAVES_PER_BLOCK):
-            yield _LeafBlock(leaves.slice(start, LEAVES_PER_BLOCK), n_trees, n_features)
-
-
-def _explain(rows: pa.RecordBatch, paths: pa.RecordBatch, n_trees: int) -> pa.RecordBatch:
-    """What the given leaves contribute to the explanation of the given rows."""
-    columns = to_matrix(rows["features"]).T.copy()
-    values, p1, base_value = np.zeros(columns.shape), np.zeros(len(rows)), 0.0
-    for block in _leaf_blocks(paths, n_trees, len(columns)):
+def _explain(
+    features: np.ndarray, blocks: Iterator[pa.RecordBatch], n_trees: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the given leaves contribute to the rows' Shapley values, base value and ``p1``."""
+    columns = features.T.copy()
+    values, p1, base_value = np.zeros(columns.shape), np.zeros(len(features)), 0.0
+    for leaves in blocks:
+        block = _LeafBlock(leaves, n_trees, len(columns))
         base_value += block.base_value
-        for start in range(0, len(rows), ROWS_PER_BLOCK):
+        for start in range(0, len(features), ROWS_PER_BLOCK):
             span = slice(start, start + ROWS_PER_BLOCK)
             block_values, block_p1 = block.explain(columns[:, span])
             values[:, span] += block_values
             p1[span] += block_p1
-    return pa.record_batch(
-        {KEY: rows[KEY], "shap_values": to_lists(values.T), "base_value": np.full(len(rows), base_value), "p1": p1}
-    )
-
-
-def _only_batch(table: pa.Table, what: str) -> pa.RecordBatch:
-    if not table.num_rows:
-        raise ValueError(f"There are no {what}.")
-    return table.combine_chunks().to_batches()[0]
+    return values.T, np.full(len(features), base_value), p1
 
 
-def _keyed_features(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col(KEY).cast("bigint"), "features")
-
-
-def shap_values(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Explain any number of rows with a forest of bounded size, which is sent to the tasks.
+def shap_values(rows: DataFrame, nodes: DataFrame, leaves_per_chunk: int = LEAVES_PER_CHUNK) -> DataFrame:
+    """Explain any number of rows with a forest of any size, which is sent to the tasks in chunks.
 
     ``rows`` hold a key and a gapless ``features`` array. Each gets ``shap_values`` in feature order,
     the forest's ``base_value``, and its probability ``p1``, which is the sum of the two.
     """
-    paths = collect_arrow(leaf_paths(nodes), "leaves", MAX_BROADCAST_LEAVES)
-    paths = _only_batch(paths.sort_by([("tree_id", "ascending"), ("node_no", "ascending")]), "trees")
-    n_trees = pc.count_distinct(paths["tree_id"]).as_py()
-    return _keyed_features(rows).mapInArrow(
-        lambda batches: (_explain(batch, paths, n_trees) for batch in batches), _EXPLANATION
-    )
+    return sum_over_leaves(rows, nodes, _explain, leaves_per_chunk).toDF(KEY, "shap_values", "base_value", "p1")
 
 
 def shap_values_of_few(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``shap_values`` of a bounded number of rows for a forest of any size, whose leaves stay distributed."""
-    few = _only_batch(collect_arrow(_keyed_features(rows), "rows to explain", MAX_BROADCAST_ROWS), "rows to explain")
-    n_trees = nodes.where(F.col("node_no") == ROOT).count()
-    parts = leaf_paths(nodes).mapInArrow(
-        lambda batches: (_explain(few, batch, n_trees) for batch in batches), _EXPLANATION
-    )
-    sums = [F.sum(F.col("shap_values")[index]) for index in range(len(few["features"][0]))]
+    """``shap_values`` of a bounded number of rows, which are sent to the leaves instead."""
+    few = collect_arrow(rows.select(F.col(KEY).cast("bigint"), "features"), "rows to explain", MAX_BROADCAST_ROWS)
+    if not few.num_rows:
+        raise ValueError("There are no rows to explain.")
+    keys, features = few[KEY].to_numpy(), to_matrix(few["features"].combine_chunks())
+    n_trees, _, _ = count_nodes(nodes)
+
+    def explain_with(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for paths in batches:
+            values, base_value, p1 = _explain(features, leaf_blocks(paths), n_trees)
+            yield pa.record_batch({KEY: keys, "shap_values": to_lists(values), "base_value": base_value, "p1": p1})
+
+    parts = leaf_paths(nodes).mapInArrow(explain_with, _EXPLANATION)
+    sums = [F.sum(F.col("shap_values")[index]) for index in range(features.shape[1])]
     return parts.groupBy(KEY).agg(
         F.array(*sums).alias("shap_values"), F.sum("base_value").alias("base_value"), F.sum("p1").alias("p1")
     )

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlens.domain import FEATURES, KEY, LABEL, PERIOD
+from ballotlens.ml.preparation import Standardizer
+from ballotlens.operators.features import feature_name
 from ballotlens.operators.forest import impurity_importance, score_with_forest
-from ballotlens.operators.ranking import consensus, join_scores, ordinal_rank, top_k_scores
+from ballotlens.operators.ranking import consensus, consensus_columns, join_scores, ordinal_rank, top_k_scores
 from ballotlens.operators.sampling import head_sample, uniform_sample
-from ballotlens.operators.shapley import mean_absolute_shap, shap_rows, shap_values
+from ballotlens.operators.shapley import mean_absolute_shap, shap_rows, shap_values, shap_values_of_few
 from ballotlens.operators.statistics import anova_f
+from ballotlens.operators.surrogates import linear_surrogates
 from ballotlens.plans.inputs import Candidates
 from ballotlens.runtime import checkpoint, spread
 from ballotlens.settings import DEFAULTS, Settings
@@ -51,6 +54,18 @@ def saved_forest_shap_values(spark: SparkSession, data_dir: str, settings: Setti
     return shap_rows(explanations, FEATURES).select(KEY, "feature", "shap_value", "base_value", "p1")
 
 
+def local_surrogate_explanations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show for every later-election candidate which changes would raise or lower the saved forest's probability.
+
+    A ``weight`` is the change in probability per training deviation of its feature, around the candidate.
+    """
+    candidates, nodes = _inputs(spark, data_dir, settings)
+    deviations = Standardizer(FEATURES).fit(candidates.train).deviations
+    surrogates = linear_surrogates(spread(candidates.later), nodes, deviations)
+    weights = surrogates.select("*", F.posexplode("weights").alias("feature_idx", "weight"))
+    return weights.select(KEY, feature_name(FEATURES).alias("feature"), "weight", "intercept", "p1")
+
+
 def saved_forest_shap_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank the features by mean absolute Shapley value over all training rows, beside that of the first 100."""
     candidates, nodes = _inputs(spark, data_dir, settings)
@@ -71,7 +86,7 @@ def saved_forest_shap_importance(spark: SparkSession, data_dir: str, settings: S
 def approx_shap_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the saved forest's Shapley importances from a uniform sample of 2,000 training rows."""
     candidates, nodes = _inputs(spark, data_dir, settings)
-    explanations = shap_values(uniform_sample(candidates.train, N_SAMPLED, settings.seed), nodes)
+    explanations = shap_values_of_few(uniform_sample(candidates.train, N_SAMPLED, settings.seed), nodes)
     return mean_absolute_shap(explanations, FEATURES).select(
         "feature", F.col("n_explained").alias("n_sampled"), F.col("importance").alias("approx_importance")
     )
@@ -80,7 +95,7 @@ def approx_shap_importance(spark: SparkSession, data_dir: str, settings: Setting
 def _method_scores(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The features scored by ANOVA, by impurity, and by the Shapley values of the first 100 training rows."""
     candidates, nodes = _inputs(spark, data_dir, settings)
-    shap = mean_absolute_shap(shap_values(head_sample(candidates.train), nodes), FEATURES)
+    shap = mean_absolute_shap(shap_values_of_few(head_sample(candidates.train), nodes), FEATURES)
     return anova_f(candidates.train, FEATURES), impurity_importance(nodes, FEATURES), shap
 
 
@@ -94,6 +109,27 @@ def consensus_rank(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return ranks
 
 
+def consensus_rank_with_elimination(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Merge ANOVA, impurity, Shapley values over all training rows and stored elimination rankings.
+
+    Elimination counts twice in the mean rank, and not at all for a feature that it did not cover. The CSV
+    shows each method's score beside its rank.
+    """
+    candidates, nodes = _inputs(spark, data_dir, settings)
+    stored = read_table(spark, data_dir, "elimination_rankings")
+    scores = join_scores(
+        anova_f(candidates.train, FEATURES),
+        impurity_importance(nodes, FEATURES),
+        mean_absolute_shap(shap_values(spread(candidates.train), nodes), FEATURES),
+        stored.withColumn("feature", F.get(F.lit(list(FEATURES)), F.col("feature_idx").try_cast("int"))),
+    )
+    ranks = checkpoint(consensus(scores))
+    path = f"{settings.output(spark, 'consensus_rank_with_elimination')}/consensus_rank_with_elimination"
+    write_report(ranks, path, ["final_rank"], ["final_rank", *consensus_columns(ranks)])
+    by_method = "anova_rank", "forest_rank", "shap_rank", "rfe_ranking", "rfe_rank"
+    return ranks.select("feature", *by_method, "mean_rank", "final_rank", "selected")
+
+
 def top_features_per_method(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the ten best features and their scores under each method, for charts."""
     anova, forest, shap = _method_scores(spark, data_dir, settings)

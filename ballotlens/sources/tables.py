@@ -34,6 +34,7 @@ TABLE_COLUMNS = {
     ),
     "model_registry": "model_name string, model_kind string, model_ord int",
     "forest_nodes": "tree_id bigint, node_no bigint, feature_idx int, threshold double, n_lost bigint, n_won bigint",
+    "elimination_rankings": "feature_idx bigint, ranking int",
     "municipalities": "municipality_id bigint, municipality_name string, state_code string",
     "spend_categories": "category string, category_ord int, display_name string",
 }

@@ -274,6 +274,9 @@ def awkward_tables() -> dict[str, list[dict]]:
             for order, (name, kind) in enumerate(kinds.items())
         ],
         "forest_nodes": random_forest_nodes(generator, n_trees=5, depth=5, features=[0, 3, 12, 17], scale=1000),
+        "elimination_rankings": [
+            {"feature_idx": index, "ranking": max(1, index % 18 // 2 - 4)} for index in (-1, *range(1, 19), 2**40)
+        ],
         "municipalities": [
             {"municipality_id": number, "municipality_name": "Vila", "state_code": state}
             for number, state in enumerate(["N", "S", "L", "N", "O"], start=1)

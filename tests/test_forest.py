@@ -1,6 +1,7 @@
 """Shapley values against their definition, and fitted forests as node tables."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -13,10 +14,12 @@ from ballotlens.plans import saved_forest, saved_forest_sql, statistics_sql
 from ballotlens.sources.tables import TABLE_COLUMNS, inline_table
 from tests import brute_force
 from tests.comparing import run_sql
-from tests.tables import labelled_rows, random_forest_nodes, read_report
+from tests.tables import awkward_tables, labelled_rows, random_forest_nodes, read_report, write_tables
 
 
-@pytest.mark.parametrize("explain", [shapley.shap_values, shapley.shap_values_of_few])
+@pytest.mark.parametrize(
+    "explain", [shapley.shap_values, partial(shapley.shap_values, leaves_per_chunk=60), shapley.shap_values_of_few]
+)
 def test_shapley_values_match_all_coalitions(spark, explain):
     nodes = random_forest_nodes(random.Random(2), n_trees=3, depth=9, features=[0, 1, 2, 4, 5, 6])
     values = np.random.default_rng(2).integers(0, 6, (6, 7)).astype(float)
@@ -31,6 +34,37 @@ def test_shapley_values_match_all_coalitions(spark, explain):
         assert row.p1 == pytest.approx(brute_force.forest_value(nodes, features, frozenset(range(7))))
 
 
+def test_a_forest_scores_alike_in_chunks_of_trees(spark):
+    nodes = random_forest_nodes(random.Random(3), n_trees=6, depth=3, features=[0, 1])
+    values = np.random.default_rng(3).integers(0, 6, (30, 2)).astype(float)
+    node_table = inline_table(spark, [node.values() for node in nodes], TABLE_COLUMNS["forest_nodes"])
+    rows = labelled_rows(spark, values, [0] * 30)
+    whole, chunked = (sorted(forest.score_with_forest(rows, node_table, size).collect()) for size in (1000, 10))
+    assert [row.p1 for row in chunked] == pytest.approx(brute_force.forest_probabilities(nodes, values))
+    assert [row.n_votes for row in chunked] == [row.n_votes for row in whole]
+
+
+def test_surrogates_match_a_regression_on_sampled_neighbours(spark, tmp_path):
+    # Feature 10 is constant in training, and many paths of these trees contradict themselves.
+    nodes = random_forest_nodes(random.Random(5), n_trees=4, depth=5, features=[0, 3, 10, 17], scale=1000)
+    data_dir = write_tables(tmp_path, candidates=awkward_tables()["candidates"], forest_nodes=nodes)
+    candidates = brute_force.read_candidates(data_dir)
+    train = brute_force.training_side(candidates)
+    later = brute_force.filled(candidates[candidates.election_year == 2024], train)
+    deviations = brute_force.filled(train, train).std(ddof=0).to_numpy()
+    offsets = np.random.default_rng(5).normal(size=(100_000, 18))
+    solve = np.linalg.pinv(np.column_stack([offsets, np.ones(len(offsets))]))
+
+    explained = saved_forest.local_surrogate_explanations(spark, data_dir).toPandas()
+    weights = explained.pivot(index="candidate_id", columns="feature", values="weight")[list(FEATURES)]
+    own = explained.groupby("candidate_id").first()
+    assert own.p1.to_numpy() == pytest.approx(brute_force.forest_probabilities(nodes, later.to_numpy()), abs=1e-12)
+    assert (weights.drop(columns=[FEATURES[index] for index in (0, 3, 17)]) == 0).all(axis=None)
+    for key, row in later.head(12).iterrows():
+        expected = solve @ brute_force.forest_probabilities(nodes, row.to_numpy() + offsets * deviations)
+        assert [*weights.loc[key], own.intercept[key]] == pytest.approx(expected, abs=0.002)
+
+
 @pytest.fixture(scope="module")
 def exact(awkward_dir):
     """The awkward candidates, and each one's Shapley values by brute force."""
@@ -102,6 +136,24 @@ def test_consensus_of_the_saved_forest(spark, awkward_dir, method_scores, settin
     assert [row["feature"] for row in read_report(output / "consensus_rank")] == expected.index.tolist()
 
 
+def test_consensus_with_stored_elimination_rankings(spark, awkward_dir, exact, method_scores, settings, output):
+    candidates, values = exact
+    scores = method_scores.assign(shap=values.loc[brute_force.training_side(candidates).index].abs().mean().round(9))
+    ranks = scores.rank(ascending=False)
+    ranks["anova"] = scores.anova.rank(ascending=False, method="first", na_option="bottom")
+    ranks["ranking"] = [None, *[1] * 11, 2, 2, 3, 3, 4, 4]
+    ranks["rfe"] = [None, *[6] * 11, 12.5, 12.5, 14.5, 14.5, 16.5, 16.5]
+    expected = ranks.assign(mean=ranks.mean(axis=1)).sort_values(["mean", "anova"])
+
+    merged = saved_forest.consensus_rank_with_elimination(spark, awkward_dir, settings).orderBy("final_rank").toPandas()
+
+    assert merged.feature.tolist() == expected.index.tolist()
+    np.testing.assert_allclose(merged.iloc[:, 1:7], expected)
+    assert merged.selected.tolist() == [True] * 10 + [False] * 8
+    report = read_report(output / "consensus_rank_with_elimination")
+    assert [float(row["shap_importance"]) for row in report] == pytest.approx(scores.shap[expected.index].tolist())
+
+
 def test_top_features_of_each_method(spark, awkward_dir, method_scores):
     top = saved_forest.top_features_per_method(spark, awkward_dir).toPandas().sort_values("score_rank")
     for method, scores in method_scores.items():
