@@ -6,6 +6,7 @@ A line is a row of ``delivery_id``, ``election_year``, ``line_no`` and ``line_te
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -146,3 +147,85 @@ def with_verdicts(types: DataFrame, train_period: int, test_period: int) -> Data
         .otherwise("use")
     )
     return types.withColumn("verdict", F.when(F.col("column_name") == LABEL, for_label).otherwise(for_feature))
+
+
+def _flags(conditions: Column) -> Column:
+    """An array of up to 63 conditions as the bits of one number, the first condition lowest."""
+    return F.aggregate(F.reverse(conditions), F.lit(0).cast("long"), lambda bits, met: 2 * bits + met.cast("long"))
+
+
+def labelled_records(lines: DataFrame, features: Sequence[str], lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """The ok lines whose label is 0 or 1, typed. Bit i of ``numbers`` and ``texts`` tells what feature i holds."""
+    read = _read_lines(lines, _headers(lines, [KEY, LABEL, *features]), lines_per_block)
+    fields = F.when(F.col(KEY).isNotNull(), F.transform(F.slice("places", 2, len(features) + 1), _text_at))
+    typed = read.withColumn("fields", fields).withColumn("values", F.transform("fields", decimal_number))
+    texts, values = (F.slice(name, 2, len(features)) for name in ("fields", "values"))
+    is_text = F.zip_with(
+        texts, values, lambda text, value: value.isNull() & ~F.coalesce(text, F.lit("")).isin(*MISSING_TEXTS)
+    )
+    # Stored before the filter, which would otherwise be pushed down and split every line a second time.
+    records = checkpoint(
+        typed.select(
+            *FILE,
+            "line_no",
+            KEY,
+            F.when(F.col("values")[0] == 0, 0).when(F.col("values")[0] == 1, 1).alias(LABEL),
+            *[F.col("values")[slot].alias(name) for slot, name in enumerate(features, start=1)],
+            _flags(F.transform(values, lambda value: value.isNotNull())).alias("numbers"),
+            _flags(is_text).alias("texts"),
+        )
+    )
+    return records.where(F.col(LABEL).isNotNull())
+
+
+def file_summaries(lines: DataFrame, records: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per file: its lines, columns, records and winners, and as bits the features ``named`` and their contents."""
+    sizes = lines.groupBy(*FILE).agg(F.count_if((F.col("line_no") > 0) & (F.col("line_text") != "")).alias("n_rows"))
+    named = _flags(F.transform("places", lambda place: place > 0))
+    headers = _headers(lines, features).select(*FILE, F.col("width").alias("n_columns"), named.alias("named"))
+    contents = records.groupBy(*FILE).agg(
+        F.count("*").alias("n_records"),
+        F.sum(LABEL).alias("n_won"),
+        *[F.bit_or(name).alias(name) for name in ("numbers", "texts")],
+    )
+    return sizes.join(headers, FILE, "left").join(contents, FILE, "left").fillna(0)
+
+
+def study_verdicts(files: DataFrame, features: Sequence[str], train_period: int, test_period: int) -> DataFrame:
+    """Per delivery of ``file_summaries``: its record counts, what became of the features, and any ``reason`` to stop.
+
+    ``kept`` has a bit for each feature that is present and numeric in training.
+    """
+
+    def of(period: int, name: str) -> Column:
+        return F.zeroifnull(F.max(F.when(F.col(PERIOD) == period, F.col(name))))
+
+    def listed(bits: Column) -> Column:
+        return F.concat_ws(", ", *[F.when(F.bit_get(bits, F.lit(bit)) == 1, name) for bit, name in enumerate(features)])
+
+    def without(bits: Column, others: Column) -> Column:
+        return bits.bitwiseAND(F.bitwise_not(others))
+
+    train, test = partial(of, train_period), partial(of, test_period)
+    kept = without(train("named"), train("texts"))
+    sides = files.groupBy("delivery_id").agg(
+        train("n_records").alias("n_train"),
+        test("n_records").alias("n_test"),
+        train("n_won").alias("n_won"),
+        kept.alias("kept"),
+        F.bitwise_not(train("named")).alias("absent"),
+        train("texts").alias("dropped"),
+        without(train("named"), test("named")).alias("lacking"),
+        without(kept, train("numbers")).alias("valueless"),
+        kept.bitwiseAND(test("texts")).alias("unreadable"),
+    )
+    reason = (
+        F.when((F.col("n_won") == 0) | (F.col("n_won") == F.col("n_train")), "training lacks a class")
+        .when(F.col("n_test") == 0, "no test records")
+        .when(F.col("kept") == 0, "no usable feature")
+    )
+    faults = {"lacking": "absent in test", "valueless": "no training value", "unreadable": "not numeric in test"}
+    for name, fault in faults.items():
+        reason = reason.when(F.col(name) != 0, F.concat(F.lit(f"{fault}: "), listed(F.col(name))))
+    names = [listed(F.col(name)).alias(name) for name in ("absent", "dropped")]
+    return sides.select("delivery_id", "n_train", "n_test", "kept", *names, reason.alias("reason"))

@@ -1,4 +1,4 @@
-"""Jobs that read delivered CSV files or write the ones that the studies take."""
+"""Jobs that read and study delivered CSV files, or write the ones that the studies take."""
 
 from __future__ import annotations
 
@@ -6,24 +6,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlens.domain import FEATURES, LABEL, PERIOD
-from ballotlens.operators.deliveries import column_types, parse_lines, with_verdicts
+from ballotlens.ml import GradientBoosting
+from ballotlens.ml.grouped import score_by_group
+from ballotlens.operators import deliveries
+from ballotlens.operators.features import in_election
+from ballotlens.operators.joins import lookup_table
+from ballotlens.operators.metrics import CELLS, confusion_counts
+from ballotlens.plans.prediction import PREDICTION_COLUMNS
+from ballotlens.runtime import checkpoint
 from ballotlens.settings import DEFAULTS, Settings
 from ballotlens.sources.csv_files import read_by_period, write_by_period
-from ballotlens.sources.parquet_tables import write_with_quarantine
+from ballotlens.sources.parquet_tables import write_table, write_with_quarantine
 from ballotlens.sources.tables import read_table
 
 
 def feature_files_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read delivered CSV lines by their own headers into a typed table, and quarantine bad lines with their text."""
-    parsed = parse_lines(read_table(spark, data_dir, "feature_files"), FEATURES)
+    parsed = deliveries.parse_lines(read_table(spark, data_dir, "feature_files"), FEATURES)
     path = f"{settings.output(spark, 'feature_files_load')}/delivered_features"
     return write_with_quarantine(parsed, F.col("status") != "ok", path, [PERIOD]).drop("line_text")
 
 
 def feature_files_schema_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Infer the column types of each delivery's two files and say which columns a study can use."""
-    types = column_types(read_table(spark, data_dir, "feature_files"), [*FEATURES, LABEL], settings.elections)
-    return with_verdicts(types, *settings.elections)
+    lines = read_table(spark, data_dir, "feature_files")
+    types = deliveries.column_types(lines, [*FEATURES, LABEL], settings.elections)
+    return deliveries.with_verdicts(types, *settings.elections)
+
+
+def feature_files_study(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Train and test boosted trees on every delivered pair of files; a bad delivery stops only its own study.
+
+    The output folder gets three tables: each file's size, each delivery's absent and dropped features with
+    the reason if it stopped, and the probability of every tested record.
+    """
+    lines = read_table(spark, data_dir, "feature_files")
+    records = deliveries.labelled_records(in_election(lines, *settings.elections), FEATURES)
+    files = checkpoint(deliveries.file_summaries(lines, records, FEATURES))
+    verdicts = checkpoint(deliveries.study_verdicts(files, FEATURES, *settings.elections))
+
+    is_ok = F.col("reason").isNull()
+    usable = {name: F.when(F.bit_get("kept", F.lit(bit)) == 1, F.col(name)) for bit, name in enumerate(FEATURES)}
+    studied = records.join(lookup_table(verdicts.where(is_ok).select("delivery_id", "kept")), "delivery_id")
+    train, test = (in_election(studied.withColumns(usable), election) for election in settings.elections)
+    scored = score_by_group(GradientBoosting(), train, test, FEATURES, "delivery_id")
+
+    folder = settings.output(spark, "feature_files_study")
+    scored = write_table(scored.select("delivery_id", "line_no", *PREDICTION_COLUMNS), f"{folder}/delivery_scores")
+    write_table(files.select(*deliveries.FILE, "n_rows", "n_columns", "n_records"), f"{folder}/delivery_files")
+    outcome = {"status": F.when(is_ok, "ok").otherwise("stopped"), "n_features": F.bit_count("kept")}
+    studies = write_table(verdicts.withColumns(outcome).drop("kept"), f"{folder}/delivery_studies")
+    results = studies.join(confusion_counts(scored, ["delivery_id"]), "delivery_id", "left")
+    return results.select("delivery_id", "status", "n_train", "n_test", "n_features", *CELLS)
 
 
 def candidates_csv_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

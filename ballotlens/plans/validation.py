@@ -5,15 +5,25 @@ from __future__ import annotations
 from itertools import pairwise
 
 from pyspark.ml import Pipeline
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotlens.domain import KEY, LABEL, PERIOD
-from ballotlens.ml import GradientBoosting, Logistic, Preparation, Sample, load_or_default, training_rows
+from ballotlens.ml import (
+    Classifier,
+    GradientBoosting,
+    KernelSvm,
+    Logistic,
+    Preparation,
+    Sample,
+    load_or_default,
+    save_models,
+    training_rows,
+)
 from ballotlens.ml.ensembles import VotingModel, fit_members
 from ballotlens.ml.grouped import score_by_group
-from ballotlens.ml.store import default_base_models
-from ballotlens.ml.validation import fit_folds, predict, predict_held_out, score_held_out
+from ballotlens.ml.store import TunedModel, default_base_models
+from ballotlens.ml.validation import compare_classifiers, fit_folds, predict, predict_held_out, score_held_out
 from ballotlens.operators import metrics
 from ballotlens.operators.features import is_labelled
 from ballotlens.operators.joins import collect_small, lookup_table
@@ -23,6 +33,12 @@ from ballotlens.runtime import checkpoint, concurrently
 from ballotlens.settings import DEFAULTS, Settings
 from ballotlens.sources.tables import inline_table
 
+_SHOWN_SETTINGS = "svm_c double, n_trees int, max_depth int"
+
+
+def _shown_settings(classifier: Classifier) -> list:
+    return [getattr(classifier, setting, None) for setting in ("c", "n_trees", "max_depth")]
+
 
 def _base_models_by_fold(rows: DataFrame, settings: Settings) -> dict[str, list]:
     classifiers = default_base_models(settings.seed)
@@ -91,13 +107,35 @@ def base_model_check(spark: SparkSession, data_dir: str, settings: Settings = DE
     base = load_or_default(spark, settings.base_models_dir, default_base_models(settings.seed))
     (models,) = fit_members(list(base.classifiers.values()), training_rows(candidates.train), [Sample()])
     results = metrics.evaluate(predict(dict(zip(base.classifiers, models)), candidates.test), ["model_name"])
-    used = inline_table(
-        spark,
-        [
-            (name, base.origin, *(getattr(classifier, setting, None) for setting in ("c", "n_trees", "max_depth")))
-            for name, classifier in base.classifiers.items()
-        ],
-        "model_name string, origin string, svm_c double, n_trees int, max_depth int",
-    )
+    described = [(name, base.origin, *_shown_settings(classifier)) for name, classifier in base.classifiers.items()]
+    used = inline_table(spark, described, f"model_name string, origin string, {_SHOWN_SETTINGS}")
     n_test = F.coalesce("n_rows", F.lit(0)).alias("n_test")
     return used.join(results, "model_name", "left").select(*used.columns, n_test, "roc_auc")
+
+
+def base_model_tuning(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Choose both base models' settings by cross-validation, and show how far each setting overfits.
+
+    The two winners are refitted on all training rows and saved in ``base_models`` of the output folder.
+    Give that folder to the ensemble study as ``base_models_dir``.
+    """
+    grid = [("SVM", KernelSvm(float(c), calibration_folds=0, seed=settings.seed)) for c in settings.svm_costs]
+    grid += [("GradientBoosting", GradientBoosting(*shape)) for shape in settings.boosting_shapes]
+    candidates = Candidates.read(spark, data_dir, settings)
+    preparation = candidates.fit_preparation()
+    train = training_rows(preparation.transform(candidates.train))
+
+    folded = shuffled_folds(candidates.train.select(KEY, LABEL, *candidates.features), seed=settings.seed)
+    scores = compare_classifiers([classifier for _, classifier in grid], checkpoint(folded), candidates.features)
+    described = [(number, name, *_shown_settings(classifier)) for number, (name, classifier) in enumerate(grid, 1)]
+    best_first = Window.partitionBy("model_name").orderBy(F.desc("cv_mean"), "setting")
+    tried = inline_table(spark, described, f"setting int, model_name string, {_SHOWN_SETTINGS}")
+    results = checkpoint(tried.join(scores, "setting").withColumn("chosen", F.row_number().over(best_first) == 1))
+
+    chosen = dict(grid[row.setting - 1] for row in results.where("chosen").collect())
+    # Margins were enough to compare SVMs, but the ensembles need probabilities.
+    chosen["SVM"] = KernelSvm(chosen["SVM"].c, seed=settings.seed)
+    (fitted,) = fit_members(list(chosen.values()), train, [Sample()])
+    tuned = {name: TunedModel(preparation, model, chosen[name]) for name, model in zip(chosen, fitted)}
+    save_models(spark, tuned, f"{settings.output(spark, 'base_model_tuning')}/base_models")
+    return results

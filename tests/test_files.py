@@ -7,9 +7,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
+from ballotlens.errors import SchemaError
 from ballotlens.plans.files import candidates_csv_export
 from ballotlens.plans.score_log import model_results_export
-from ballotlens.sources.csv_files import csv_scan, read_by_period, read_numbers, write_by_period
+from ballotlens.plans.study_files import read_study_files
+from ballotlens.settings import Settings
+from ballotlens.sources.csv_files import read_by_period, read_texts, typed_numbers, write_by_period
 from ballotlens.sources.result_document import read_results, write_results
 from ballotlens.sources.tables import inline_table
 from tests.tables import BALLOT_NAMES, only_file, read_report
@@ -39,7 +42,8 @@ def test_numbers_are_told_from_text_over_all_rows(spark, tmp_path):
         '3,1e3,True,"2,5",,z',
     ]
     path.write_text("\r\n".join(lines), encoding="utf-8-sig")
-    rows = read_numbers(spark, str(path), ["id", "sum", "flag", "late_text", "blank", "absent"], exact=["id"])
+    wanted = ["id", "sum", "flag", "late_text", "blank", "absent"]
+    rows = typed_numbers(read_texts(spark, str(path)), wanted, exact=["id"])
     assert dict(rows.dtypes) == {
         "id": "bigint",
         "sum": "double",
@@ -50,11 +54,41 @@ def test_numbers_are_told_from_text_over_all_rows(spark, tmp_path):
     assert [(row.id, row.sum) for row in rows.collect()] == [(2**60 + 1, 1.5), (2, None), (3, 1000.0)]
 
 
-def test_one_file_per_election_is_read_by_column_name(spark, tmp_path):
-    (tmp_path / "first.csv").write_text("a,b\n1,2.5\n")
-    (tmp_path / "second.csv").write_text("b,c,a\n3,x,4\n")
-    rows = csv_scan(spark, {2020: str(tmp_path / "first.csv"), 2024: str(tmp_path / "second.csv")})
-    assert sorted(rows.select("election_year", "a", "b", "c").collect()) == [(2020, 1, 2.5, None), (2024, 4, 3.0, "x")]
+def test_only_decimals_and_infinities_are_numbers(spark):
+    raw = inline_table(spark, [("1f", "2D", "0x1p3", "-Infinity", "1e999")], ", ".join(f"{c} string" for c in "abcde"))
+    assert [data_type for _, data_type in typed_numbers(raw, "abcde").dtypes] == ["string"] * 3 + ["double"] * 2
+
+
+def test_one_large_file_is_read_by_several_tasks_unless_values_span_lines(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("a,b\n" + "1,2\n" * 5000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    split, whole = (read_texts(session, str(tmp_path / "large.csv"), multiline) for multiline in (False, True))
+    assert (split.rdd.getNumPartitions(), whole.rdd.getNumPartitions()) == (5, 1)
+    assert split.collect() == whole.collect()
+
+
+def read_pair(spark, folder, train, test, **options):
+    (folder / "first.csv").write_text(train)
+    (folder / "second.csv").write_text(test)
+    return read_study_files(spark, str(folder), Settings(csv_files=["first.csv", "second.csv"], **options))
+
+
+def test_two_named_files_are_read_by_column_name_and_described(spark, tmp_path):
+    train = 'candidate_id,name,idhm,vagas,eleito\n1,"two\nlines",2.5,many,1\n2,x,1,3,\n'
+    files = read_pair(spark, tmp_path, train, "ELEITO,idhm,candidate_id\n0,3,4\n", multiline_csv=True)
+    assert sorted(files.candidates.rows.collect()) == [(1, 1, 2.5, 2020), (4, 0, 3.0, 2024)]
+    assert [(*row[2:7], row.non_numeric) for row in sorted(files.description.collect())] == [
+        (2, 1, 5, 2, 1, "vagas"),
+        (1, 1, 3, 1, 1, "vagas"),
+    ]
+
+
+@pytest.mark.parametrize("second_id", ["", "1"])
+def test_a_null_or_repeated_id_stops_a_study(spark, tmp_path, second_id):
+    header = "candidate_id,idhm,eleito\n"
+    with pytest.raises(SchemaError, match="first.csv: 1 rows have a null or repeated candidate_id"):
+        read_pair(spark, tmp_path, f"{header}1,1,1\n{second_id},2,0\n", f"{header}3,1,1\n")
 
 
 def test_results_are_one_document_with_plain_accents(spark, awkward_dir, settings, output):

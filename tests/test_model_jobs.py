@@ -1,7 +1,7 @@
 """The jobs that fit models, with their default settings, judged on held-out candidates."""
 
 import json
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 import numpy as np
 import pandas as pd
@@ -9,8 +9,18 @@ import pytest
 
 from ballotlens.domain import FEATURES
 from ballotlens.errors import SchemaError, TrainingDataError
-from ballotlens.ml import GradientBoosting, KernelSvm, load_model, save_models
-from ballotlens.plans import importance, ledger_sql, prediction, preparation_sql, studies, validation
+from ballotlens.ml import GradientBoosting, KernelSvm, load_model, load_or_default, save_models
+from ballotlens.ml.store import default_base_models
+from ballotlens.plans import (
+    files,
+    importance,
+    ledger_sql,
+    prediction,
+    preparation_sql,
+    statistics_sql,
+    studies,
+    validation,
+)
 from ballotlens.settings import Settings
 from tests import brute_force
 from tests.comparing import run_sql
@@ -120,6 +130,27 @@ def test_state_models(spark, data_dir):
     assert brute_force.auc(scored.dropna().eleito, scored.dropna().p1) > 0.7
 
 
+def test_state_models_are_good_in_each_state_with_enough_rows(spark, large_sample_dir):
+    towns = pd.read_parquet(f"{large_sample_dir}/municipalities.parquet").set_index("municipality_id")
+    train = brute_force.training_side(brute_force.read_candidates(large_sample_dir)).join(towns, on="municipality_id")
+    smaller_class = pd.crosstab(train.state_code, train.eleito).min(axis=1)
+    scored = by_candidate(prediction.state_models(spark, large_sample_dir)).groupby("state_code")
+    areas = [brute_force.auc(rows.eleito, rows.p1) for state, rows in scored if smaller_class.get(state, 0) >= 100]
+    assert len(areas) > 3
+    assert min(areas) > 0.7
+
+
+def test_state_models_for_400_states(spark, tmp_path):
+    candidates = [
+        {"candidate_id": key, "municipality_id": key % 400, "election_year": 2020 + key // 1600 * 4}
+        | {"eleito": key // 400 % 2, "total_receita": (-1.0) ** (key + key // 400)}
+        for key in range(2400)
+    ]
+    towns = [{"municipality_id": number, "state_code": f"state {number}"} for number in range(400)]
+    scored = prediction.state_models(spark, write_tables(tmp_path, candidates=candidates, municipalities=towns))
+    assert [row.prediction == row.eleito for row in scored.collect()] == [True] * 800
+
+
 def test_out_of_fold_predictions(spark, sample_dir):
     folds = {row["candidate_id"]: row["fold"] for row in run_sql(preparation_sql.ORDERED_STRATIFIED_FOLDS, sample_dir)}
     scored = by_candidate(validation.out_of_fold_predictions(spark, sample_dir))
@@ -182,6 +213,21 @@ def test_forest_importance(spark, sample_dir):
     assert ranked.importance.sum() == pytest.approx(1)
     assert ranked.importance.is_monotonic_decreasing
     assert {"total_receita", "gestao_administrativa"} <= set(ranked.feature[:4])
+    assert "nr_partido" not in set(ranked.feature[:4])
+
+
+def test_shap_importance_finds_revenue(spark, sample_dir):
+    assert importance.shap_importance(spark, sample_dir).where("feature = 'total_receita'").first().importance_rank <= 4
+
+
+def test_elimination_keeps_the_features_that_matter(spark, sample_dir):
+    kept = set(importance.recursive_feature_elimination(spark, sample_dir).where("selected").toPandas().feature)
+    assert {"total_receita", "gestao_administrativa", "comunicacao_correspondencia"} <= kept
+
+
+def test_the_settings_shape_the_forest(spark, awkward_dir):
+    stumps = prediction.random_forest_classifier(spark, awkward_dir, Settings(forest_depth=0))
+    assert stumps.select("p1").distinct().count() == 1
 
 
 def test_shap_importance_adds_up(spark, awkward_dir):
@@ -209,6 +255,7 @@ def test_ensemble_study(spark, sample_dir, candidates, settings, output):
     results = studies.ensemble_study(spark, sample_dir, settings).toPandas().set_index("model_name")
     assert (results.roc_auc > 0.75).all()
     assert (results.cv_mean > 0.35).all()
+    assert results.train_seconds.SVM < results.train_seconds.Voting < results.train_seconds.Stacking
     assert set(results.n_elected) == {candidates[candidates.election_year == 2024].eleito.sum()}
 
     in_order = ["SVM", "GradientBoosting", "Voting", "Bagging", "Stacking"]
@@ -239,6 +286,74 @@ def test_importance_study_and_a_rerun_with_methods_switched_off(spark, sample_di
     again = studies.importance_study_from_csv(spark, f"{output}/candidates_csv", replace(settings, methods=[]))
     assert [name for name in again.columns if name.endswith("rank")] == ["anova_rank", "mean_rank"]
     assert [path.name for path in (output / "feature_scores").glob("method=*")] == ["method=anova"]
+    charts = {path.name for path in (output / "importance_series").glob("method=*")}
+    assert charts == {"method=anova", "method=consensus"}
+
+
+def test_ensembles_beat_the_recorded_baselines(spark, sample_dir, candidates, settings, output):
+    results = studies.ensembles_against_baselines(spark, sample_dir, settings).toPandas().set_index("model_name")
+    recorded, ensembles = results.loc[["SVM", "GradientBoosting"]], results.loc[["Voting", "Bagging", "Stacking"]]
+    assert recorded.loc[:, "n_train":"tp"].isna().all(axis=None)
+    assert (recorded.f1.tolist(), recorded.kind_mean_f1.SVM) == ([0.2190, 0.2828], pytest.approx(0.2509))
+    assert set(zip(ensembles.n_train, ensembles.n_features)) == {(len(brute_force.training_side(candidates)), 18)}
+    assert (ensembles.loc[:, "tn":"tp"].sum(axis=1) == ensembles.n_test).all()
+    assert (ensembles.roc_auc > 0.75).all()
+    assert results.uplift.tolist() == pytest.approx([ensembles.f1.max() - 0.2828] * 5)
+
+    compared = [row["model_name"] for row in read_report(output / "model_comparison")]
+    assert compared == [*recorded.index, *ensembles.index]
+    series = {(row["model_name"], row["metric"]): row["metric_value"] for row in read_report(output / "metric_series")}
+    assert series == ensembles[["accuracy", "f1", "roc_auc"]].stack().map(str).to_dict()
+    sizes = {int(row["election_year"]): int(row["n_rows"]) for row in read_report(output / "input_files")}
+    assert sizes == candidates.election_year.value_counts()[[2020, 2024]].to_dict()
+
+
+def test_importance_results_are_published_with_each_methods_own_columns(spark, awkward_dir, settings, output):
+    published = studies.importance_results_export(spark, awkward_dir, settings).toPandas()
+    tables = {method: rows.set_index("feature").loc[list(FEATURES)] for method, rows in published.groupby("method")}
+    anova, forest, shap, rfe, consensus = (tables[name] for name in ("anova", "forest", "shap", "rfe", "consensus"))
+    expected = pd.DataFrame(run_sql(statistics_sql.ANOVA_SCORES, awkward_dir)).set_index("feature").loc[list(FEATURES)]
+    np.testing.assert_allclose(anova[["score", "p_value", "position"]], expected, rtol=1e-8)
+    assert (forest.score.sum(), sorted(rfe.ranking)) == (pytest.approx(1), [1] * 10 + list(range(2, 10)))
+    assert (rfe.position == rfe.ranking.rank(method="first")).all() and (rfe.selected == (rfe.ranking == 1)).all()
+    terms = [anova.position, (-forest.score).rank(), (-shap.score).rank(), rfe.ranking.rank(), rfe.ranking]
+    np.testing.assert_allclose(consensus.score, sum(terms) / 5)
+    assert (published.in_chart == ((published.position <= 10) & (published.method != "rfe"))).all()
+    assert published.selected.notna().sum() == published.score.isna().sum() - 1 == 18
+
+    first_rows = {name: read_report(output / "feature_scores" / f"method={name}")[0] for name in ("shap", "rfe")}
+    assert list(first_rows["shap"]) == ["position", "feature", "importance"]
+    assert list(first_rows["rfe"].items())[2:] == [("ranking", "1"), ("selected", "true")]
+    for method in ("anova", "forest", "shap", "consensus"):
+        chart = [row["feature"] for row in read_report(output / "importance_series" / f"method={method}")]
+        assert chart == tables[method].sort_values("position").index[:10].tolist()
+        assert "total_receita" in chart
+
+
+def test_tuning_shows_overfitting_and_saves_what_the_study_loads(spark, sample_dir, candidates, settings, output):
+    tried = validation.base_model_tuning(spark, sample_dir, settings).toPandas().set_index("setting").sort_index()
+    assert tried.svm_c[:3].tolist() == [0.1, 0.5, 1]
+    assert list(zip(tried.n_trees, tried.max_depth))[3:] == [(50, 3), (100, 3), (50, 5), (100, 5)]
+    np.testing.assert_allclose(tried[["cv_mean", "cv_std"]], [(np.mean(f1), np.std(f1)) for f1 in tried.fold_f1])
+    assert set(tried.index[tried.chosen]) == set(tried.groupby("model_name").cv_mean.idxmax())
+    assert tried.cv_mean[tried.chosen].min() > 0.35
+    assert tried.train_f1[7] > max(tried.cv_mean[7], tried.train_f1[4])
+
+    svm, boosting = tried[tried.chosen].itertuples()
+    loaded = load_or_default(spark, f"{output}/base_models", default_base_models()).classifiers
+    assert astuple(loaded["SVM"]) == astuple(KernelSvm(svm.svm_c))
+    assert astuple(loaded["GradientBoosting"]) == astuple(GradientBoosting(boosting.n_trees, boosting.max_depth))
+    later = spark.read.parquet(f"{sample_dir}/candidates.parquet").where("election_year = 2024")
+    assert_beats_revenue(by_candidate(load_model(f"{output}/base_models", "SVM").transform(later)).p1, candidates)
+
+
+def test_the_delivered_files_are_learned_from(spark, large_sample_dir, settings, output):
+    studied = files.feature_files_study(spark, large_sample_dir, settings).toPandas()
+    tested = studied[studied.status == "ok"]
+    tn, fp, fn, tp = tested.loc[:, "tn":"tp"].sum()
+    assert (tested.loc[:, "tn":"tp"].sum(axis=1) == tested.n_test).all()
+    assert len(pd.read_parquet(output / "delivery_scores")) == tested.n_test.sum()
+    assert (tn / (tn + fp) + tp / (fn + tp)) / 2 > 0.54
 
 
 def write_election_files(folder, rows):
