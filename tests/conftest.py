@@ -51,10 +51,9 @@ def data_dir(request) -> str:
 
 @pytest.fixture
 def shuffling(spark):
-    """A session that plans as it would for large tables: without broadcasts, and without re-planning on the way."""
+    """A session that plans as it would for large tables, without automatic broadcasts."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
     return session
 
 
