@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ballotlens.llm.frames import document_key, elect_keepers, stored, take_documents, whole_text
 from ballotlens.llm.graph import component_roots, relabel, tree_roots
 from ballotlens.llm.order_minhash import OrderMinHash, with_occurrence_labels
+from ballotlens.llm.private_shingles import count_private_shingles
 from ballotlens.llm.tiles import TILE, deal_tiles, tile_pairs, unsettled_buckets
 from ballotlens.llm.words import Words, fold_unicode, text_slices
 
@@ -149,26 +150,15 @@ def _links_to_leaders(method: OrderMinHash, candidates: DataFrame, sequences: Da
 def _without_hopeless(method: OrderMinHash, members: DataFrame, sequences: DataFrame, crowded_load: int) -> DataFrame:
     """Take out of the crowded buckets every node that cannot be near any member of another clan there.
 
-    An alignment matches equal shingles only, so near copies share at least ``threshold`` of their labelled shingles.
+    Each labelled shingle that occurs in no other clan costs such an alignment one edit.
     """
-
-    def spell_out(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, column="words"):
-            labelled = [with_occurrence_labels(_shingles_of(method, words)) for words in batch["words"]]
-            owners = np.repeat(np.arange(len(batch)), [len(shingles) for shingles in labelled])
-            shingles = pa.array(np.concatenate(labelled).view(np.int64))
-            yield batch.select(["node", "clan"]).take(owners).append_column("shingle", shingles)
-
     buckets = unsettled_buckets(members).select("bucket", (F.col("total") > crowded_load).alias("crowded"))
     unsettled = stored(members.join(buckets, "bucket"))
-    crowd = unsettled.where("crowded").select("node", "clan").distinct().join(sequences.select("node", "words"), "node")
-    shingles = crowd.mapInArrow(spell_out, "node long, clan long, shingle long")
-    spread = shingles.groupBy("shingle").agg((F.min("clan") != F.max("clan")).alias("in_several_clans"))
-    matchable = shingles.join(stored(spread.where("in_several_clans")), "shingle", "semi").groupBy("node").count()
-    has_enough = F.col("count") >= F.floor(method.threshold * F.col("length"))
-    hopeful = matchable.join(sequences.select("node", "length"), "node").where(has_enough)
-    staying = unsettled.where("crowded").join(hopeful, "node", "semi")
-    return stored(unsettled.where(~F.col("crowded")).unionByName(staying).drop("crowded"))
+    crowd = unsettled.where("crowded").select("node", "clan").distinct().join(sequences.drop("sketches"), "node")
+    private = count_private_shingles(crowd, lambda words: with_occurrence_labels(_shingles_of(method, words)))
+    hopeless = private.where(F.col("n_private") > F.ceil((1 - method.threshold) * F.col("length")))
+    staying = unsettled.where("crowded").join(hopeless, "node", "anti")
+    return stored(unsettled.where("NOT crowded").unionByName(staying).drop("crowded"))
 
 
 def _clan_linker(method: OrderMinHash):
