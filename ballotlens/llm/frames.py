@@ -36,7 +36,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def document_key(id_col: str, text_col: str) -> Column:
     """The column ``key``, which stands for a document: its id and a hash of its text."""
-    return F.struct(F.col(id_col).alias("id"), F.xxhash64(whole_text(text_col)).alias("text_hash")).alias("key")
+    # The addition makes it nullable like a stored key. A join would otherwise cast it and shuffle its rows again.
+    text_hash = F.try_add(F.xxhash64(whole_text(text_col)), F.lit(0))
+    return F.struct(F.col(id_col).alias("id"), text_hash.alias("text_hash")).alias("key")
 
 
 def elect_keepers(groups: DataFrame, keeper: Column) -> DataFrame:

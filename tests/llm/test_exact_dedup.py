@@ -3,10 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ballotlens.llm import queries, queries_sql
 from ballotlens.llm.exact_dedup import drop_copies, find_copies, name_texts
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from ballotlens.llm.frames import document_key, stored, take_documents
+from tests.comparing import assert_same_rows, physical_plan, rows_of, run_sql
 from tests.llm.corpus import documents, odd_rows
 
 
@@ -42,5 +44,11 @@ def test_odd_rows_leave_one_row_per_text_with_its_own_columns(spark):
     assert_same_rows(rows_of(kept), rows_of(documents(spark, set(rows[1:]))))
 
 
+def test_the_rows_that_stay_are_fetched_with_one_shuffle_of_the_texts(shuffling, sample_dir):
+    table = shuffling.read.parquet(f"{sample_dir}/documents.parquet")
+    decisions = stored(table.select(document_key("doc_id", "text")))
+    assert physical_plan(take_documents(table, decisions, F.lit(1), "doc_id", "text")).count("Exchange") == 2
+
+
 def test_no_documents(spark):
     assert drop_copies(documents(spark, [])).count() == 0
