@@ -1,9 +1,11 @@
-"""Read-only look-ups in whatever file system a path names."""
+"""Look-ups in whatever file system a path names, and scratch folders in the shared one."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from ballotlens.runtime import output_folder
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -34,3 +36,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(path)]
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a folder under a new random name in the shared folder. It alone is removed when the application ends."""
+    folder = output_folder(spark, "scratch")
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
