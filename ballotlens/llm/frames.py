@@ -11,17 +11,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotlens.runtime import output_folder
+from ballotlens.sources.folders import scratch_folder
 from ballotlens.sources.parquet_tables import write_table
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write an intermediate result to a new table in the shared folder and read it back.
+    """Write an intermediate result to a scratch table in the shared folder and read it back.
 
     The table outlives any executor and has a known size. A join against it also starts from a fresh
     exchange, which adaptive execution can split at a hot key; a join against an aggregate cannot be split.
     """
-    return write_table(rows, output_folder(rows.sparkSession, "step"))
+    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
 def whole_text(text_col: str) -> Column:
