@@ -88,19 +88,17 @@ def fold_events(events: DataFrame) -> DataFrame:
     at equal ``seq`` deltas come last, and further ties go by kind and text. A null text is empty. A message has
     the last role given for it, or else an empty one. Other columns are ignored.
     """
-    message = ("conv_id", "turn")
-    known = events.where(F.col("kind").isin(*KINDS))
     step = F.struct("seq", (F.col("kind") == DELTA).alias("appends"), "kind", whole_text("text").alias("text"))
-    log = known.groupBy(*message, step.alias("step")).agg(F.max("role").alias("role"))
-
-    last_reset = F.max(F.when(~F.col("step.appends"), F.col("step"))).over(Window.partitionBy(*message))
-    log = log.withColumn("is_current", F.coalesce(F.col("step") >= last_reset, F.lit(True)))
-    folded = log.groupBy(*message).agg(
-        F.max_by("role", F.when(F.col("role").isNotNull(), F.col("step"))).alias("role"),
-        F.sort_array(F.collect_list(F.when(F.col("is_current"), F.col("step")))).alias("steps"),
+    last_role = F.max(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))["role"]
+    messages = events.where(F.col("kind").isin(*KINDS)).groupBy("conv_id", "turn")
+    histories = messages.agg(last_role.alias("role"), F.sort_array(F.collect_set(step)).alias("steps"))
+
+    # Only the last replacement and the deltas after it count. Joining those once keeps the fold linear.
+    last_reset = F.array_max(F.transform("steps", lambda step, at: F.when(step["appends"], 0).otherwise(at)))
+    folded = histories.withColumn("steps", F.slice("steps", last_reset + 1, F.size("steps")))
+    return folded.where(F.col("steps")[0]["kind"] != DELETE).select(
+        "conv_id", "turn", whole_text("role").alias("role"), F.array_join("steps.text", "").alias("text")
     )
-    standing = folded.where(F.col("steps")[0]["kind"] != DELETE)
-    return standing.select(*message, whole_text("role").alias("role"), F.array_join("steps.text", "").alias("text"))
 
 
 def render(messages: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, loss_role: str = "assistant") -> DataFrame:
