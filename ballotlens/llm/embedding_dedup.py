@@ -26,6 +26,8 @@ from ballotlens.operators.joins import collect_small, union_all
 
 DEFAULT_INDEX = PivotIndex()
 BLOCK_VECTORS = 1024
+# The centres of crowds are looked for in this many vectors, the only ones that are collected.
+CROWD_SAMPLE = 2048
 COMPONENTS_AT_ONCE = 1 << 21
 
 
@@ -35,7 +37,7 @@ def find_similar_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     label_col: str | None = "label",
-    crowd_sample: int = 2048,
+    min_crowd: int = 256,
     block_vectors: int = BLOCK_VECTORS,
 ) -> DataFrame:
     """Return per row its id, ``n_links``, ``component_id`` (the smallest id that links reach) and ``kept``.
@@ -43,7 +45,7 @@ def find_similar_vectors(
     Only vectors of equal length and equal, non-null label are compared, in double precision; without a
     ``label_col`` all are. Vectors that are null, empty or zero, or hold a null or non-finite component, link with
     nothing. Repeated rows link with each other and get equal results, and a null id ranks last. Other columns are
-    ignored, and no rows give no rows. Clans are looked for in ``crowd_sample`` vectors; that only saves work.
+    ignored, and no rows give no rows. Crowds of ``min_crowd`` vectors or more become clans, to save work.
     """
     vector, label = F.col(vector_col), F.col(label_col) if label_col else F.lit(0)
     is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
@@ -52,7 +54,7 @@ def find_similar_vectors(
     rows = vectors.select(id_col, space, vector, is_usable).toDF("id", "space", "vector", "is_usable")
     usable = rows.where("is_usable")
     distinct = usable.groupBy("space", "vector").agg(F.min("id").alias("first_id"), F.count("*").alias("weight"))
-    points = _with_signatures(stored(distinct.withColumn("node", F.monotonically_increasing_id())), index, crowd_sample)
+    points = _with_signatures(stored(distinct.withColumn("node", F.monotonically_increasing_id())), index, min_crowd)
 
     links = stored(union_all([_links_in_clans(points), _links_across_clans(points, index, block_vectors)]))
     roots = component_roots(links.select(F.col("node").alias("a"), F.col("partner").alias("b")))
@@ -81,12 +83,13 @@ def _by_dimension(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[pa.RecordBa
         yield part, unit_rows(_matrix(part["vector"]).astype(np.float64))
 
 
-def _with_signatures(points: DataFrame, index: PivotIndex, crowd_sample: int) -> DataFrame:
+def _with_signatures(points: DataFrame, index: PivotIndex, min_crowd: int) -> DataFrame:
     """Add each point's ``signature`` and ``clan``: a negative number for a crowd, or else its own node."""
     largest = points.groupBy("space").count().groupBy("space.dimension").agg(F.max("count"))
     counts = {length: index.pivot_count(length, rows) for length, rows in collect_small(largest, "vector lengths")}
-    sample = points.select("vector").orderBy(seeded_hash("crowds", index.seed, F.col("vector"))).limit(crowd_sample)
-    centres = {units.shape[1]: index.crowd_centres(units) for _, units in _by_dimension(sample.toArrow())}
+    sample = points.select("vector").orderBy(seeded_hash("crowds", index.seed, F.col("vector"))).limit(CROWD_SAMPLE)
+    sightings = min_crowd * CROWD_SAMPLE / max(points.count(), CROWD_SAMPLE)
+    centres = {units.shape[1]: index.crowd_centres(units, sightings) for _, units in _by_dimension(sample.toArrow())}
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

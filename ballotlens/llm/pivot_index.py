@@ -10,7 +10,7 @@ import numpy as np
 MAX_PIVOTS = 1 << 15
 SCORES_AT_ONCE = 1 << 22
 TRIAL_PAIRS = 2000
-MIN_CROWD = 4
+MIN_SIGHTINGS = 4
 ROUNDING_MARGIN = 1e-9
 
 
@@ -75,13 +75,13 @@ class PivotIndex:
         lower_left = np.where(left[:, : self.posted] < pivot, left[:, : self.posted], -1)
         return (_common(lower_left, right[:, : self.posted]) == 0) & (_common(left, right) >= self.shared)
 
-    def crowd_centres(self, sample: np.ndarray) -> np.ndarray:
-        """The centres of the groups of near copies that show in a sample of unit vectors."""
+    def crowd_centres(self, sample: np.ndarray, sightings: float) -> np.ndarray:
+        """The centres of the groups of near copies that a sample of unit vectors shows at least so many times."""
         near = sample @ sample.T >= self.threshold
         is_free, centres = np.ones(len(sample), bool), []
         for row in np.argsort(-near.sum(axis=1), kind="stable"):
             crowd = near[row] & is_free
-            if crowd.sum() >= MIN_CROWD:
+            if crowd.sum() >= max(sightings, MIN_SIGHTINGS):
                 centres.append(sample[crowd].mean(axis=0))
                 is_free &= ~crowd
         return unit_rows(np.reshape(centres, (-1, sample.shape[1])))
