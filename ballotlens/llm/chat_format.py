@@ -101,36 +101,45 @@ def fold_events(events: DataFrame) -> DataFrame:
     )
 
 
-def render(messages: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, loss_role: str = "assistant") -> DataFrame:
-    """One row ``(conv_id, transcript, loss_mask)`` per conversation that has a message.
+def render_turns(
+    messages: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, loss_role: str = "assistant"
+) -> DataFrame:
+    """Return ``(conv_id, turn, written, span)`` per message, without a shuffle and so for conversations of any size.
 
-    The mask lists the ``(start, length)`` of each escaped text of ``loss_role``, in UTF-8 bytes from 0.
-    A transcript is a single value, so it must stay below Spark's limit of 2 GB.
+    For ``loss_role``, the span is the ``(start, length)`` of the escaped text in ``written``, in UTF-8 bytes from 0.
     """
     opening = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end))
-    parts = messages.select(
+    parts = messages.withColumns({"opening": opening, "body": template.escape(F.col("text"))})
+    span = F.struct(F.octet_length("opening"), F.octet_length("body")).cast("struct<start: long, length: long>")
+    return parts.select(
         "conv_id",
         "turn",
-        (F.col("role") == loss_role).alias("is_learned"),
-        opening.alias("opening"),
-        template.escape(F.col("text")).alias("body"),
+        F.concat("opening", "body", F.lit(template.turn_end)).alias("written"),
+        F.when(F.col("role") == loss_role, span).alias("span"),
     )
-    length = F.octet_length("body").cast("long")
-    tail = length + len(template.turn_end.encode())
-    so_far = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = parts.withColumn("start", F.sum(F.octet_length("opening") + tail).over(so_far) - tail)
 
-    written = F.struct("start", F.concat("opening", "body", F.lit(template.turn_end)).alias("written"))
-    span = F.when(F.col("is_learned"), F.struct("start", length.alias("length")))
+
+def join_turns(turns: DataFrame) -> DataFrame:
+    """From ``render_turns`` to ``(conv_id, transcript, loss_mask)``, where the mask lists the transcript's spans.
+
+    A transcript is a single value, so it must stay below Spark's limit of 2 GB.
+    """
+    size = F.octet_length("written")
+    so_far = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = turns.withColumn("offset", F.sum(size).over(so_far) - size)
+    span = F.col("span").withField("start", F.col("offset") + F.col("span.start"))
     return placed.groupBy("conv_id").agg(
-        F.array_join(F.sort_array(F.collect_list(written))["written"], "").alias("transcript"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("offset", "written")))["written"], "").alias("transcript"),
         F.sort_array(F.collect_list(span)).alias("loss_mask"),
     )
 
 
 def format_chats(events: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """Fold a log and render it. A null ``conv_id`` or ``turn`` is a value like any other; no rows give no rows."""
-    return render(fold_events(events), template)
+    """Fold a log and render every conversation that has a message left, as ``join_turns`` describes.
+
+    A null ``conv_id`` or ``turn`` is a value like any other, and no rows give no rows.
+    """
+    return join_turns(render_turns(fold_events(events), template))
 
 
 def masked_texts(transcript: Column, loss_mask: Column) -> Column:
