@@ -23,14 +23,14 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from ballotlens.llm.frames import stored, whole_text
-from ballotlens.llm.page_outline import ARTICLE, FURNITURE, MAIN, Outline
+from ballotlens.llm.page_outline import ARTICLE, FURNITURE, HEADLINE, MAIN, Outline
 from ballotlens.llm.words import text_slices
 
 # The more styles a node has, the more its own entropy counts against that of its descendants.
 ATTENUATION = 0.9
 # Entropies are taken as if the site had so many more pages, all different. Text must thus recur three times.
 UNSEEN_PAGES = 2
-# An <article> or <main> with less than this share of a page's own text is a teaser, and is not trusted.
+# What is marked as the content but has less than this share of a page's own text is a teaser, and not trusted.
 MIN_LANDMARK_SHARE = 0.2
 MAX_BROADCAST_NODES = 1_000_000
 
@@ -138,7 +138,7 @@ def _content_importance(nodes: list[dict], threshold: float) -> list[float]:
         marked = sum(node["chars"] for node in inside)
         other = sum(node["chars"] for node, score in zip(nodes, own) if node["role"] < landmark and score >= threshold)
         if marked > MIN_LANDMARK_SHARE * (marked + other):
-            own = [score if node["role"] >= landmark else 0.0 for node, score in zip(nodes, own)]
+            own = [score * (node["role"] >= landmark or node["role"] == HEADLINE) for node, score in zip(nodes, own)]
             if landmark == ARTICLE:
                 own[max(inside, key=lambda node: node["chars"])["position"]] = 1.0
             break

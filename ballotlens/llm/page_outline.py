@@ -7,7 +7,7 @@ from collections import Counter
 from html import unescape
 
 # What the markup says about an element, from site furniture up to the article.
-FURNITURE, PLAIN, MAIN, ARTICLE = range(4)
+FURNITURE, PLAIN, HEADLINE, MAIN, ARTICLE = range(5)
 
 _TOKEN = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
@@ -23,6 +23,8 @@ _FURNITURE_NAME = re.compile(
     r"|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|share|sidebar"
     r"|social|sponsor|sponsored|subscribe)s?(?![a-z])"
 )
+_CONTENT_NAME = re.compile(r"(?<!\S)(?:(?:article|entry|main|post|story)(?:[-_]?(?:body|content|text))?|content)(?!\S)")
+_HEADER_NAME = re.compile(r"(?<!\S)(?:(?:global|main|site|top)[-_]?)?header(?!\S)")
 # Class names that describe the page, such as "has-sidebar", rather than the element that bears them.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|is|tag|category)[-_]\S*")
 _DIGITS = re.compile(r"\d+")
@@ -47,10 +49,13 @@ _ENDED_BY = {
 
 
 class Element:
-    """A layout element. ``name`` sets it apart from its siblings, and ``style`` lists the blocks directly in it."""
+    """A layout element. ``name`` sets it apart from its siblings, and ``style`` lists the blocks directly in it.
 
-    def __init__(self, parent: int, name: str, hint: int, in_article: bool) -> None:
-        self.parent, self.name, self.role, self.in_article = parent, name, hint, in_article
+    ``landmark`` is the highest role among the element and those around it.
+    """
+
+    def __init__(self, parent: int, name: str, hint: int, landmark: int) -> None:
+        self.parent, self.name, self.role, self.landmark = parent, name, hint, landmark
         self.style: list[str] = []
         self.children_named: dict[str, int] = {}
 
@@ -59,7 +64,7 @@ class Outline:
     """A page's ``elements``, parents first, and its ``blocks`` of ``(element, text, characters in links)``."""
 
     def __init__(self, html: str) -> None:
-        self.elements = [Element(-1, "", PLAIN, False)]
+        self.elements = [Element(-1, "", PLAIN, PLAIN)]
         self.blocks: list[tuple[int, str, int]] = []
         # Open tags, each with the element that takes its text and whether that text is shown.
         self._open: list[tuple[str, int, bool]] = [("", 0, True)]
@@ -109,16 +114,16 @@ class Outline:
             self._pop()
         _, holder, is_shown = self._open[-1]
         parent = self.elements[holder]
-        hint = _hint(tag, names, parent.in_article)
+        hint = _hint(tag, names, parent.landmark)
         label = f"{tag} {names}" if hint < MAIN else tag
         parent.style.append(label)
-        if tag in _LAYOUT_TAGS or hint != PLAIN or (tag in _GRID_TAGS and not parent.in_article):
+        if tag in _LAYOUT_TAGS or hint != PLAIN or (tag in _GRID_TAGS and parent.landmark < ARTICLE):
             twins = parent.children_named[label] = parent.children_named.get(label, 0) + 1
-            self.elements.append(Element(holder, f"{label} {twins}", hint, parent.in_article or hint == ARTICLE))
+            self.elements.append(Element(holder, f"{label} {twins}", hint, max(parent.landmark, hint)))
             holder = len(self.elements) - 1
         self._push(tag, holder, is_shown and not is_hidden)
         if tag == "h1" and not self._has_headline:
-            self._clear_wrappers(parent.in_article or bool(self._open_count["main"]))
+            self._clear_wrappers(parent.landmark >= MAIN)
 
     def _clear_wrappers(self, in_content: bool) -> None:
         """What encloses the page's headline is no furniture, be it a form or a division with a misleading name."""
@@ -156,11 +161,18 @@ def _names(attributes: str) -> tuple[str, bool]:
     return names and " ".join(_DIGITS.sub("", _MODIFIER.sub("", names)).split()), is_hidden
 
 
-def _hint(tag: str, names: str, in_article: bool) -> int:
+def _hint(tag: str, names: str, landmark: int) -> int:
+    """The role that an element's markup claims for it, given the ``landmark`` around it."""
     if tag == "main":
         return MAIN
     if tag in _FURNITURE_TAGS or (names and _FURNITURE_NAME.search(names)):
         return FURNITURE
     if tag == "article" or "articlebody" in names:
         return ARTICLE
-    return FURNITURE if not in_article and "header" in (tag, *names.split()) else PLAIN
+    if landmark >= MAIN:
+        return PLAIN
+    if tag == "header" or (names and _HEADER_NAME.search(names)):
+        return FURNITURE
+    if tag == "h1":
+        return HEADLINE
+    return MAIN if tag not in _TEXT_TAGS and names and _CONTENT_NAME.search(names) else PLAIN

@@ -68,6 +68,18 @@ def test_a_notice_inside_the_article_goes_but_a_mirrored_article_stays(spark):
     assert [row.text for row in sorted(extract(spark, pages))] == stories + stories[:1] * 12
 
 
+def test_markup_decides_on_hosts_with_a_single_page(spark):
+    story = prose(random.Random(4), 60)
+    layouts = [
+        f"<div class=site-header><h1>Site</h1></div><h1>Title</h1><div id=content><p>{story}</div><div>Also</div>",
+        f"<div class='post post-7'><header><h1><a href=/7>Title</a></h1></header><p>{story}</div><div>A reply</div>",
+        f"<table><tr><td><a href=/>Home</a> <a href=/a>About</a><td><h1>Title</h1><p>{story}</table>",
+        f"<div><h1>Title</h1>{story}</div><div><article><a href=/next>Read the next story</a></article></div>",
+    ]
+    pages = [(number, f"http://host{number}.example/", markup) for number, markup in enumerate(layouts)]
+    assert [row.text for row in extract(spark, pages)] == [f"Title\n{story}"] * len(layouts)
+
+
 def test_odd_pages(spark):
     long_text = prose(random.Random(3), 100_000)
     pages = [(1, None, None), (2, "", ""), (None, "no url", "plain"), *[(3, "http://x/", "<p>a")] * 2]
