@@ -1,7 +1,7 @@
 """Shards of nearly equal bytes by histogram sort.
 
 Rows are ordered by a hash of their text and then of their id, which shuffles the corpus but keeps equal texts
-side by side. Rounds of exact byte counts over the keys alone narrow down the splitters. The rows themselves
+side by side. Passes of exact byte counts over the keys alone narrow down the splitters. The rows themselves
 are exchanged once, into ranges that are each a known part of one shard.
 """
 
@@ -22,7 +22,7 @@ from ballotlens.sources.tables import inline_table
 
 ROW_OVERHEAD_BYTES = 8
 HASH_DIGITS = 16
-PROBES_PER_ROUND = 1024
+PROBES_PER_PASS = 1024
 # The ranges inside a shard only share out the work, so they may be off by this much of their size.
 RANGE_TOLERANCE = 0.2
 
@@ -134,9 +134,9 @@ def _find_splitters(keys: DataFrame, shards: int, parts: int, tolerance: float)
 
 
 def _histogram(keys: DataFrame, cells: set[_Cell]) -> list[_Cell]:
-    """Count exactly between evenly spaced probes in the cells: ``PROBES_PER_ROUND`` at most, or else 16 in each."""
+    """Count exactly between evenly spaced probes in the cells: ``PROBES_PER_PASS`` at most, or else 16 in each."""
     known = min(cell.common_digits for cell in cells)
-    digits = max(1, int(math.log(PROBES_PER_ROUND / len(cells), 16)))
+    digits = max(1, int(math.log(PROBES_PER_PASS / len(cells), 16)))
     below = {cell.low[:known]: (cell.size_below, cell.rows_below) for cell in cells}
     inside = keys.where(F.substring("key", 1, known).isin(list(below)))
     counted = inside.groupBy(F.substring("key", 1, known + digits)).agg(*_cell_summary())
