@@ -29,6 +29,11 @@ def whole_text(text_col: str) -> Column:
     return F.coalesce(F.col(text_col), F.lit(""))
 
 
+def readable_text(text_col: str) -> Column:
+    """``whole_text`` with U+FFFD in place of bytes that are not UTF-8, which Python could not decode."""
+    return F.make_valid_utf8(whole_text(text_col))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once even if ``body`` uses it for every element of an array."""
     return F.transform(F.array(value), body)[0]

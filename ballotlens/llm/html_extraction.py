@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from ballotlens.llm.frames import stored, whole_text
+from ballotlens.llm.frames import readable_text, stored
 from ballotlens.llm.page_outline import ARTICLE, FURNITURE, HEADLINE, MAIN, Outline
 from ballotlens.llm.words import text_slices
 
@@ -53,9 +53,9 @@ def extract_main_text(
     without a host form one site. Copies of a page count once in the tree, but every row gets a result, whatever
     its id. Other columns are ignored, and no rows give no rows.
     """
-    host = F.lower(F.regexp_extract(whole_text(url_col), _HOST, 1))
+    host = F.lower(F.regexp_extract(readable_text(url_col), _HOST, 1))
     page = F.struct(id_col, url_col).alias("page")
-    sources = pages.select(page, host.alias("host"), whole_text(html_col).alias("text"))
+    sources = pages.select(page, host.alias("host"), readable_text(html_col).alias("text"))
     outlines = stored(_map_rows(sources.drop("page"), _describe, _OUTLINE).dropDuplicates(["digest"]))
     verdicts = _judge_layouts(outlines, _style_tree(outlines), threshold)
 

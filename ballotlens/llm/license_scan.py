@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotlens.llm.frames import whole_text
+from ballotlens.llm.frames import readable_text
 from ballotlens.llm.license_notices import NOTICES, Notice
 from ballotlens.llm.words import Words, offsets_of, text_slices
 
@@ -55,7 +55,7 @@ def scan_licenses(
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lowered. Texts are read whole;
     null is empty. Ids are passed through, so repeated rows give repeated results. Other columns are ignored.
     """
-    texts = documents.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
+    texts = documents.select(F.col(id_col).alias("id"), readable_text(text_col).alias("text"))
     parsed = [_parse(notice) for notice in notices]
     vocabulary = sorted({word for words, _ in parsed for word in words})
     idf = _inverse_document_frequencies(texts, vocabulary)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotlens.llm.frames import document_key, elect_keepers, stored, take_documents, whole_text
+from ballotlens.llm.frames import document_key, elect_keepers, readable_text, stored, take_documents
 from ballotlens.llm.graph import component_roots, relabel, tree_roots
 from ballotlens.llm.order_minhash import OrderMinHash, with_occurrence_labels
 from ballotlens.llm.private_shingles import count_private_shingles
@@ -51,7 +51,7 @@ def find_near_copies(
     Rows that repeat both id and text are one document. Other columns are ignored, and no rows give no rows.
     ``block_texts`` sizes the tasks that compare large buckets and does not affect the result.
     """
-    keyed = documents.select(document_key(id_col, text_col), whole_text(text_col).alias("text"))
+    keyed = documents.select(document_key(id_col, text_col), readable_text(text_col).alias("text"))
     schema = f"key {keyed.schema['key'].dataType.simpleString()}, digest binary, length long, sketches array<long>"
     sketched = stored(keyed.mapInArrow(partial(_sketch, method), schema))
     alike = sketched.groupBy("digest").agg(*(F.first(name).alias(name) for name in ("key", "length", "sketches")))

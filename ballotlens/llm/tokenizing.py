@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from ballotlens.llm.frames import whole_text
+from ballotlens.llm.frames import readable_text
 from ballotlens.llm.words import offsets_of, ranges, slice_bounds, text_bytes, text_slices
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -66,7 +66,7 @@ def cut_pieces(
             ids, bounds = encoder.encode(batch["text"])
             yield _pieces(batch["id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
-    texts = documents.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
+    texts = documents.select(F.col(id_col).alias("id"), readable_text(text_col).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids binary"
     return texts.mapInArrow(cut, schema).withColumnRenamed("id", id_col)
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ballotlens.functions.hashing import seeded_hash
 from ballotlens.llm.classifier_chain import Inputs, fit_chain, predict_chain
-from ballotlens.llm.frames import stored, whole_text
+from ballotlens.llm.frames import readable_text, stored
 from ballotlens.llm.words import Words, fold_unicode, offsets_of, slice_bounds, text_slices
 
 STEM_BYTES = (4, 5, 6, 7)
@@ -115,14 +115,14 @@ def _probabilities(model: ToxicityModel, text_col: str) -> Column:
         return pa.StructArray.from_arrays(list(model.probabilities(texts).T), model.categories)
 
     result = StructType([StructField(name, DoubleType()) for name in model.categories])
-    return F.arrow_udf(predict, result)(whole_text(text_col))
+    return F.arrow_udf(predict, result)(readable_text(text_col))
 
 
 def _labelled_sample(
     documents: DataFrame, labels: DataFrame, categories: Sequence[str], size: int, seed: int, id_col: str, text_col: str
 ) -> DataFrame:
     """At most ``size`` rows ``(text, flags)``. They are chosen by id, so that no other text is shuffled."""
-    texts = documents.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
+    texts = documents.select(F.col(id_col).alias("id"), readable_text(text_col).alias("text"))
     flags = F.array(*(F.coalesce(F.max(F.col(name).cast("boolean")), F.lit(False)) for name in categories))
     decided = labels.where(F.col(categories[-1]).isNotNull()).groupBy(F.col(id_col).alias("id"))
     present = decided.agg(flags.alias("flags")).join(texts, "id", "semi")
