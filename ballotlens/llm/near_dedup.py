@@ -163,11 +163,11 @@ def _without_hopeless(method: OrderMinHash, members: DataFrame, sequences: DataF
 
 def _clan_linker(method: OrderMinHash):
     def link(tile: pa.Table) -> pa.Table:
-        """Links that join a tile's clans as all its near pairs would; a pair belongs to its first common bucket."""
+        """Links that join a tile's clans as all its near pairs would; a pair belongs to its lowest common bucket."""
         left, right, wanted = tile_pairs(tile)
         sketches = tile["sketches"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-        for earlier in sketches.T[: np.argmax(sketches[0] == tile["bucket"][0].as_py())]:
-            wanted &= earlier[left, None] != earlier[right]
+        is_lower = sketches[left, None] < tile["bucket"][0].as_py()
+        wanted &= ~((sketches[left, None] == sketches[right]) & is_lower).any(axis=2)
         clans, links = tile["clan"].to_numpy().copy(), []
         if wanted.any():
             shingles = [_shingles_of(method, words) for words in tile["words"]]

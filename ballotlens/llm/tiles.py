@@ -18,16 +18,25 @@ TILE = ("bucket", "low_block", "high_block")
 
 
 def unsettled_buckets(members: DataFrame) -> DataFrame:
-    """The buckets that hold several clans, with their ``total`` load and their ``largest`` clan and its load."""
-    clans = members.groupBy("bucket", "clan").agg(F.sum("load").alias("load"))
+    """The buckets that hold several clans, with their ``total`` load and their ``largest`` clan and its load.
+
+    Of buckets with the same members, the lowest stands for all.
+    """
+    clans = members.groupBy("bucket", "clan").agg(
+        F.sum("load").alias("load"), F.bit_xor(F.xxhash64("node")).alias("roster")
+    )
     buckets = clans.groupBy("bucket").agg(
-        F.count("*").alias("clans"), F.sum("load").alias("total"), F.max(F.struct("load", "clan")).alias("largest")
+        F.count("*").alias("clans"),
+        F.sum("load").alias("total"),
+        F.max(F.struct("load", "clan")).alias("largest"),
+        F.bit_xor("roster").alias("roster"),
     )
-    return stored(buckets.where(F.col("clans") > 1).drop("clans"))
+    alike = buckets.where(F.col("clans") > 1).groupBy("roster", "total", "largest")
+    return stored(alike.agg(F.min("bucket").alias("bucket")).drop("roster"))
 
 
 def deal_tiles(members: DataFrame, capacity: int) -> DataFrame:
-    """One row per member and tile, such that members of a bucket from different clans meet in exactly one tile."""
+    """One row per member and tile. Members of different clans meet in one tile of their lowest common bucket."""
     set_apart = F.when(F.col("largest.load") > capacity, F.col("largest.load")).otherwise(0)
     inner_blocks, outer_blocks = F.ceil(set_apart / capacity), F.ceil((F.col("total") - set_apart) / capacity)
     is_inner = (set_apart > 0) & (F.col("clan") == F.col("largest.clan"))
