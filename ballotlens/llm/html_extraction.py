@@ -13,7 +13,7 @@ twice, which is cheaper than storing their text in between.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -145,7 +145,7 @@ def _content_importance(nodes: list[dict], threshold: float) -> list[float]:
     return own
 
 
-def _map_rows(sources: DataFrame, read_page, schema: str) -> DataFrame:
+def _map_rows(sources: DataFrame, read_page: Callable[[str, str], tuple], schema: str) -> DataFrame:
     """Replace ``host`` and ``text`` by the columns that ``read_page`` returns for them."""
     added = StructType.fromDDL(schema)
     record = pa.struct(to_arrow_schema(added))
@@ -172,6 +172,7 @@ def _merge_keys(host: str, outline: Outline) -> tuple[list[int], int]:
 
 
 def _describe(host: str, html: str) -> tuple:
+    """A page as a row of ``_OUTLINE``: all that the tree needs of it, without its text."""
     outline = Outline(html)
     nodes, layout = _merge_keys(host, outline)
     elements = [(node, at.parent, at.role, _hash("|".join(at.style))) for node, at in zip(nodes, outline.elements)]
@@ -181,5 +182,6 @@ def _describe(host: str, html: str) -> tuple:
 
 
 def _text_blocks(host: str, html: str) -> tuple:
+    """A page's layout key and its blocks of text, each with the position of its element."""
     outline = Outline(html)
     return _merge_keys(host, outline)[1], [(element, text) for element, text, _ in outline.blocks]

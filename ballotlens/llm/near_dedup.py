@@ -32,6 +32,8 @@ DEFAULT_METHOD = OrderMinHash()
 BLOCK_TEXTS = 256
 # A text fills a block by its shingles, but by no fewer than these, so a block is bounded in both respects.
 MIN_LOAD = 1024
+# A bucket is crowded if it fills more than this share of a block.
+CROWDED_SHARE = 0.25
 OVERLAP_COLUMNS = 4096
 
 Batches = Iterable[pa.RecordBatch]
@@ -61,11 +63,10 @@ def find_near_copies(
     candidates = _candidates(nodes)
     sequences = _word_sequences(keyed, nodes.join(candidates, "node", "semi"))
     clans = tree_roots(_links_to_leaders(method, candidates, sequences))
-    loads = sequences.select("node", F.least(F.greatest("length", F.lit(MIN_LOAD)), F.lit(capacity)).alias("load"))
-    placed = stored(relabel(candidates.join(loads, "node").withColumn("clan", F.col("node")), "clan", clans))
-    members = placed.select(F.explode("buckets").alias("bucket"), "node", "clan", "load")
-    tiles = deal_tiles(_without_hopeless(method, members, sequences, capacity // 4), capacity)
-    links = tiles.join(sequences, "node").groupBy(*TILE).applyInArrow(_clan_linker(method), "a long, b long")
+    members = _bucket_members(candidates, sequences, clans, capacity)
+    hopeful = _without_hopeless(method, members, sequences, CROWDED_SHARE * capacity)
+    tiles = deal_tiles(hopeful, capacity).join(sequences, "node").groupBy(*TILE)
+    links = tiles.applyInArrow(lambda tile: _link_clans(method, tile), "a long, b long")
 
     classes = nodes.select("digest", F.col("node").alias("group"))
     classes = relabel(relabel(classes, "group", clans), "group", component_roots(links))
@@ -147,7 +148,14 @@ def _links_to_leaders(method: OrderMinHash, candidates: DataFrame, sequences: Da
     return pairs.mapInArrow(verify, "node long, parent long")
 
 
-def _without_hopeless(method: OrderMinHash, members: DataFrame, sequences: DataFrame, crowded_load: int) -> DataFrame:
+def _bucket_members(candidates: DataFrame, sequences: DataFrame, clans: DataFrame, capacity: int) -> DataFrame:
+    """A row ``(bucket, node, clan, load)`` for every bucket that a node shares."""
+    loads = sequences.select("node", F.least(F.greatest("length", F.lit(MIN_LOAD)), F.lit(capacity)).alias("load"))
+    placed = stored(relabel(candidates.join(loads, "node").withColumn("clan", F.col("node")), "clan", clans))
+    return placed.select(F.explode("buckets").alias("bucket"), "node", "clan", "load")
+
+
+def _without_hopeless(method: OrderMinHash, members: DataFrame, sequences: DataFrame, crowded_load: float) -> DataFrame:
     """Take out of the crowded buckets every node that cannot be near any member of another clan there.
 
     Each labelled shingle that occurs in no other clan costs such an alignment one edit.
@@ -161,27 +169,24 @@ def _without_hopeless(method: OrderMinHash, members: DataFrame, sequences: DataF
     return stored(unsettled.where("NOT crowded").unionByName(staying).drop("crowded"))
 
 
-def _clan_linker(method: OrderMinHash):
-    def link(tile: pa.Table) -> pa.Table:
-        """Links that join a tile's clans as all its near pairs would; a pair belongs to its lowest common bucket."""
-        left, right, wanted = tile_pairs(tile)
-        sketches = tile["sketches"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-        is_lower = sketches[left, None] < tile["bucket"][0].as_py()
-        wanted &= ~((sketches[left, None] == sketches[right]) & is_lower).any(axis=2)
-        clans, links = tile["clan"].to_numpy().copy(), []
-        if wanted.any():
-            shingles = [_shingles_of(method, words) for words in tile["words"]]
-            lengths = tile["length"].to_numpy()
-            longer = np.maximum(lengths[left, None], lengths[right])
-            wanted &= _overlaps(shingles, left, right) >= longer - method.allowed_edits(longer)
-            for row, partners in zip(left, wanted):
-                for other in right[partners & (clans[right] != clans[row])]:
-                    if clans[other] != clans[row] and method.are_near(shingles[row], shingles[other]):
-                        links.append((clans[row], clans[other]))
-                        clans[clans == clans[other]] = clans[row]
-        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
-
-    return link
+def _link_clans(method: OrderMinHash, tile: pa.Table) -> pa.Table:
+    """Links that join a tile's clans as all its near pairs would; a pair belongs to its lowest common bucket."""
+    left, right, wanted = tile_pairs(tile)
+    sketches = tile["sketches"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    is_lower = sketches[left, None] < tile["bucket"][0].as_py()
+    wanted &= ~((sketches[left, None] == sketches[right]) & is_lower).any(axis=2)
+    clans, links = tile["clan"].to_numpy().copy(), []
+    if wanted.any():
+        shingles = [_shingles_of(method, words) for words in tile["words"]]
+        lengths = tile["length"].to_numpy()
+        longer = np.maximum(lengths[left, None], lengths[right])
+        wanted &= _overlaps(shingles, left, right) >= longer - method.allowed_edits(longer)
+        for row, partners in zip(left, wanted):
+            for other in right[partners & (clans[right] != clans[row])]:
+                if clans[other] != clans[row] and method.are_near(shingles[row], shingles[other]):
+                    links.append((clans[row], clans[other]))
+                    clans[clans == clans[other]] = clans[row]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
 
 
 def _overlaps(shingles: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
