@@ -93,6 +93,7 @@ class BucketedTable(SnapshotTable):
             writer.options(path=self.path(version), **_MARK_SUCCESS).saveAsTable(name, "parquet", "overwrite")
 
     def _read(self, version: int) -> DataFrame:
+        # A version that was stored before its table was bucketed has no layout.
         if not exists(self.spark, self._layout_path(version)):
             return super()._read(version)
         schema, key = self.spark.read.parquet(self._layout_path(version)).schema, quoted(self.key)
