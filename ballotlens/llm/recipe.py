@@ -16,9 +16,15 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_VOLUME = 1.5
 MAX_REPEATS = 2
 
+# Spark's default of 64 MB is held several times per task outside the heap, and texts gain nothing from it.
+TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A whole table of the corpus."""
+    """A whole table of the corpus. Also gives the session those of ``TEXT_SETTINGS`` that it leaves unset."""
+    for key, value in TEXT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark.read.parquet(table_path(data_dir, table))
 
 

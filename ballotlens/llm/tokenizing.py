@@ -21,7 +21,7 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 ENCODED_AT_ONCE = 1 << 17
 CHUNKS_PER_RUN = 256
 REMEMBERED_CHUNKS = 1_000_000
