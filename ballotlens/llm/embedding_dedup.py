@@ -22,7 +22,7 @@ from ballotlens.llm.frames import stored
 from ballotlens.llm.graph import component_roots, relabel
 from ballotlens.llm.pivot_index import PivotIndex, unit_rows
 from ballotlens.llm.tiles import TILE, deal_tiles, tile_pairs
-from ballotlens.operators.joins import collect_small, union_all
+from ballotlens.operators.joins import collect_small
 
 DEFAULT_INDEX = PivotIndex()
 BLOCK_VECTORS = 1024
@@ -56,7 +56,8 @@ def find_similar_vectors(
     distinct = usable.groupBy("space", "vector").agg(F.min("id").alias("first_id"), F.count("*").alias("weight"))
     points = _with_signatures(stored(distinct.withColumn("node", F.monotonically_increasing_id())), index, min_crowd)
 
-    links = stored(union_all([_links_in_clans(points), _links_across_clans(points, index, block_vectors)]))
+    found = _links_in_clans(points).unionByName(_links_across_clans(points, index, block_vectors))
+    links = stored(found, compact_by="node")
     roots = component_roots(links.select(F.col("node").alias("a"), F.col("partner").alias("b")))
     counted = points.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     n_links = F.col("weight") - 1 + F.zeroifnull("links")

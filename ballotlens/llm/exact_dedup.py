@@ -30,7 +30,7 @@ def name_texts(
     """Return ``(key, identity)``; identities are equal exactly where the texts are, null counting as empty."""
     level, finished = _blocks(documents, block_bytes, id_col, text_col), []
     while True:
-        named = stored(_name_contents(level))
+        named = stored(_name_contents(level), compact_by="key")
         identity = F.struct(F.lit(len(finished)).alias("height"), "name")
         finished.append(named.where(F.col("width") == 1).select("key", identity.alias("identity")))
         unfinished = named.where(F.col("width") > 1)

@@ -6,24 +6,42 @@ both are one document, delivered more than once; a null or reused id is no obsta
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ballotlens.runtime import shuffle_partitions
 from ballotlens.sources.folders import scratch_folder
 from ballotlens.sources.parquet_tables import write_table
 
+INPUT_BYTES_PER_FILE = 4 << 20
 
-def stored(rows: DataFrame) -> DataFrame:
+
+def stored(rows: DataFrame, compact_by: str | None = None) -> DataFrame:
     """Write an intermediate result to a scratch table in the shared folder and read it back.
 
     The table outlives any executor and has a known size. A join against it also starts from a fresh
     exchange, which adaptive execution can split at a hot key; a join against an aggregate cannot be split.
+
+    A tiny file per task is avoided in two ways. The result of tiny inputs becomes one file, and a narrow result
+    of a large pass is regrouped into fuller partitions by the column ``compact_by``.
     """
+    files = math.ceil(_input_bytes(rows) / INPUT_BYTES_PER_FILE)
+    if files <= 1:
+        rows = rows.repartition(1)
+    elif compact_by:
+        rows = rows.hint("rebalance", compact_by).coalesce(min(files, shuffle_partitions(rows.sparkSession)))
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that a query reads. Spark takes a table of unknown size to be huge."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+
+
 def whole_text(text_col: str) -> Column:
     """A text column with null read as empty."""
     return F.coalesce(F.col(text_col), F.lit(""))

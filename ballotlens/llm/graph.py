@@ -16,7 +16,7 @@ def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 def tree_roots(parents: DataFrame) -> DataFrame:
     """From the ``(node, parent)`` edges of a forest to ``(node, root)``; each step halves the depth."""
-    roots = stored(parents.select("node", F.col("parent").alias("root")))
+    roots = stored(parents.select("node", F.col("parent").alias("root")), compact_by="node")
     while True:
         above = roots.select(F.col("node").alias("root"), F.col("root").alias("above"))
         jumped = stored(roots.join(above, "root", "left"))

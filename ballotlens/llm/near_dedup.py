@@ -55,7 +55,7 @@ def find_near_copies(
     """
     keyed = documents.select(document_key(id_col, text_col), readable_text(text_col).alias("text"))
     schema = f"key {keyed.schema['key'].dataType.simpleString()}, digest binary, length long, sketches array<long>"
-    sketched = stored(keyed.mapInArrow(partial(_sketch, method), schema))
+    sketched = stored(keyed.mapInArrow(partial(_sketch, method), schema), compact_by="key")
     alike = sketched.groupBy("digest").agg(*(F.first(name).alias(name) for name in ("key", "length", "sketches")))
     nodes = stored(alike.withColumn("node", F.monotonically_increasing_id()))
 
@@ -123,7 +123,8 @@ def _word_sequences(keyed: DataFrame, nodes: DataFrame) -> DataFrame:
             yield batch.drop_columns("text").append_column("words", pa.array(words, pa.binary()))
 
     texts = keyed.dropDuplicates(["key"]).join(nodes, "key").select("node", "length", "sketches", "text")
-    return stored(texts.mapInArrow(encode, "node long, length long, sketches array<long>, words binary"))
+    encoded = texts.mapInArrow(encode, "node long, length long, sketches array<long>, words binary")
+    return stored(encoded, compact_by="node")
 
 
 def _shingles_of(method: OrderMinHash, words: pa.BinaryScalar) -> np.ndarray:

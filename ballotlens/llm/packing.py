@@ -54,8 +54,9 @@ def pack_pieces(
     Rows need a ``length`` from 1 to ``capacity``. Repeated rows are each packed, and no rows give no rows. All
     columns are kept, except that the two new ones replace any of the same name.
     """
-    row = F.struct(*(pieces[name] for name in pieces.drop("sequence_id", "offset").columns))
-    items = stored(pieces.select(F.monotonically_increasing_id().alias("item"), "length", row.alias("row")))
+    rows = pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("row"))
+    # Compacted before they are numbered, since a retried task might number its rows in another order.
+    items = stored(stored(rows, compact_by="length").withColumn("item", F.monotonically_increasing_id()))
     is_valid, is_full = F.col("length").between(1, capacity).eqNullSafe(True), F.col("length") == capacity
     invalid, partial_count = items.agg(F.count_if(~is_valid), F.count_if(~is_full)).first()
     if invalid:
@@ -93,7 +94,7 @@ def _breed(pools: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     fittest = F.col("population")[0]
     for epoch in range(evolution.epochs):
         apart = islands.repartition(shuffle_partitions(pools.sparkSession), "pool", "island")
-        bred = stored(apart.mapInArrow(partial(_run_epoch, capacity, evolution, epoch), apart.schema))
+        bred = stored(apart.mapInArrow(partial(_run_epoch, capacity, evolution, epoch), apart.schema), "pool")
         neighbour = (F.col("island") + 1) % evolution.islands
         migrants = bred.select("pool", neighbour.alias("island"), fittest.alias("migrant"))
         islands = bred.join(migrants, ["pool", "island"])

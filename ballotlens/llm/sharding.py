@@ -72,7 +72,8 @@ def assign_shards(
         F.struct("*").alias("row"),
     )
     parts = math.ceil(shuffle_partitions(spark) / shards)
-    splitters = [("", 0), *_find_splitters(stored(keyed.drop("row")), shards, parts, tolerance)]
+    keys = stored(keyed.drop("row"), compact_by="key")
+    splitters = [("", 0), *_find_splitters(keys, shards, parts, tolerance)]
     origins = [(no, no // parts, below - splitters[no - no % parts][1]) for no, (_, below) in enumerate(splitters)]
     ranges = inline_table(spark, origins, "range_no int, shard int, first_slot long")
 
