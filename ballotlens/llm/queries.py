@@ -99,7 +99,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents and score all documents."""
-    return score_toxicity(read_corpus_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    scores = score_toxicity(read_corpus_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    # Scores are a hundredth of the texts' size, and would otherwise be written as a tiny file per task.
+    return scores.hint("rebalance", "doc_id")
 
 
 def _doc_id() -> Column:
