@@ -6,11 +6,14 @@ orders it in its conversation, and ``seq`` orders the events of a message:
 - ``message``, ``edit`` and ``regenerate`` replace the message by their text, which may be empty;
 - ``delta`` appends a streamed piece of text;
 - ``delete`` withdraws the message until it is replaced again.
+
+Where it takes several columns to name and order a message, ``turn_cols`` lists them.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 from ballotlens.llm.frames import let, whole_text
 
 MESSAGE, EDIT, REGENERATE, DELTA, DELETE = KINDS = "message", "edit", "regenerate", "delta", "delete"
+TURN = ("turn",)
+TURN_AND_TIE = ("turn", "tie")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -72,15 +77,15 @@ DEFAULT_TEMPLATE = ChatTemplate()
 def events_of_turns(turns: DataFrame) -> DataFrame:
     """A log for a table of finished turns ``(conv_id, turn, role, text)``: one ``message`` event per row.
 
-    Every row stays a turn of its own. Null turn numbers come last, and ties go by role and then by text.
+    Every row stays a message of its own, named by ``TURN_AND_TIE``; rows of equal turn go by role and then by text.
+    The log is already partitioned as the fold needs it.
     """
     rows = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text("text").alias("text"))
     tie = F.row_number().over(Window.partitionBy("conv_id", "turn").orderBy("role", "text"))
-    place = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", tie.alias("tie"))
-    return rows.withColumns({"turn": place, "seq": F.lit(0), "kind": F.lit(MESSAGE)})
+    return rows.withColumns({"tie": tie, "seq": F.lit(0), "kind": F.lit(MESSAGE)})
 
 
-def fold_events(events: DataFrame) -> DataFrame:
+def fold_events(events: DataFrame, turn_cols: Sequence[str] = TURN) -> DataFrame:
     """The final ``(conv_id, turn, role, text)`` of every message that was not withdrawn.
 
     The log is partitioned by conversation and message, so that a long conversation spreads over many tasks.
@@ -90,42 +95,42 @@ def fold_events(events: DataFrame) -> DataFrame:
     """
     step = F.struct("seq", (F.col("kind") == DELTA).alias("appends"), "kind", whole_text("text").alias("text"))
     last_role = F.max(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))["role"]
-    messages = events.where(F.col("kind").isin(*KINDS)).groupBy("conv_id", "turn")
+    messages = events.where(F.col("kind").isin(*KINDS)).groupBy("conv_id", *turn_cols)
     histories = messages.agg(last_role.alias("role"), F.sort_array(F.collect_set(step)).alias("steps"))
 
     # Only the last replacement and the deltas after it count. Joining those once keeps the fold linear.
     last_reset = F.array_max(F.transform("steps", lambda step, at: F.when(step["appends"], 0).otherwise(at)))
     folded = histories.withColumn("steps", F.slice("steps", last_reset + 1, F.size("steps")))
     return folded.where(F.col("steps")[0]["kind"] != DELETE).select(
-        "conv_id", "turn", whole_text("role").alias("role"), F.array_join("steps.text", "").alias("text")
+        "conv_id", *turn_cols, whole_text("role").alias("role"), F.array_join("steps.text", "").alias("text")
     )
 
 
 def render_turns(
     messages: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, loss_role: str = "assistant"
 ) -> DataFrame:
-    """Return ``(conv_id, turn, written, span)`` per message, without a shuffle and so for conversations of any size.
+    """Replace each message's role and text by ``written`` and ``span``. Conversations may be of any size.
 
     For ``loss_role``, the span is the ``(start, length)`` of the escaped text in ``written``, in UTF-8 bytes from 0.
     """
     opening = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end))
     parts = messages.withColumns({"opening": opening, "body": template.escape(F.col("text"))})
     span = F.struct(F.octet_length("opening"), F.octet_length("body")).cast("struct<start: long, length: long>")
-    return parts.select(
-        "conv_id",
-        "turn",
-        F.concat("opening", "body", F.lit(template.turn_end)).alias("written"),
-        F.when(F.col("role") == loss_role, span).alias("span"),
-    )
+    rendered = {
+        "written": F.concat("opening", "body", F.lit(template.turn_end)),
+        "span": F.when(F.col("role") == loss_role, span),
+    }
+    return parts.withColumns(rendered).drop("role", "text", "opening", "body")
 
 
-def join_turns(turns: DataFrame) -> DataFrame:
+def join_turns(turns: DataFrame, turn_cols: Sequence[str] = TURN) -> DataFrame:
     """From ``render_turns`` to ``(conv_id, transcript, loss_mask)``, where the mask lists the transcript's spans.
 
     A transcript is a single value, so it must stay below Spark's limit of 2 GB.
     """
     size = F.octet_length("written")
-    so_far = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, turn_cols))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = turns.withColumn("offset", F.sum(size).over(so_far) - size)
     span = F.col("span").withField("start", F.col("offset") + F.col("span.start"))
     return placed.groupBy("conv_id").agg(
@@ -134,12 +139,19 @@ def join_turns(turns: DataFrame) -> DataFrame:
     )
 
 
-def format_chats(events: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+def format_chats(
+    events: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, turn_cols: Sequence[str] = TURN
+) -> DataFrame:
     """Fold a log and render every conversation that has a message left, as ``join_turns`` describes.
 
-    A null ``conv_id`` or ``turn`` is a value like any other, and no rows give no rows.
+    A null ``conv_id`` is a conversation like any other, a null turn comes last, and no rows give no rows.
     """
-    return join_turns(render_turns(fold_events(events), template))
+    return join_turns(render_turns(fold_events(events, turn_cols), template), turn_cols)
+
+
+def format_finished_turns(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+    """``format_chats`` for the log that ``events_of_turns`` makes of a table of finished turns."""
+    return format_chats(events_of_turns(turns), template, TURN_AND_TIE)
 
 
 def masked_texts(transcript: Column, loss_mask: Column) -> Column:

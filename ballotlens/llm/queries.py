@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotlens.llm.chat_format import events_of_turns, format_chats
+from ballotlens.llm.chat_format import format_finished_turns
 from ballotlens.llm.embedding_dedup import find_similar_vectors
 from ballotlens.llm.exact_dedup import find_copies
 from ballotlens.llm.frames import document_key, whole_text
@@ -26,7 +26,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every conversation for training, with a loss mask over the assistant's texts."""
-    return format_chats(events_of_turns(read_corpus_table(spark, data_dir, "conversations")))
+    return format_finished_turns(read_corpus_table(spark, data_dir, "conversations"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from ballotlens.llm.chat_format import (
     DEFAULT_TEMPLATE,
     KINDS,
     ChatTemplate,
-    events_of_turns,
     fold_events,
     format_chats,
+    format_finished_turns,
     masked_texts,
 )
 from ballotlens.sources.tables import inline_table
@@ -82,7 +82,7 @@ def test_hostile_texts_survive_the_round_trip(spark, template):
         return "".join(generator.choices(scraps, k=generator.randint(0, 8)))
 
     rows = [(n // 5, n % 5, generator.choice(["user", "assistant", hostile()]), hostile()) for n in range(300)]
-    formatted = format_chats(events_of_turns(turns(spark, rows)), template)
+    formatted = format_finished_turns(turns(spark, rows), template)
     for conv_id, (said, learned) in read_back(formatted, template).items():
         assert said == [row[2:] for row in rows if row[0] == conv_id]
         assert learned == [text for role, text in said if role == "assistant"]
@@ -91,7 +91,7 @@ def test_hostile_texts_survive_the_round_trip(spark, template):
 def test_odd_turns_and_a_very_long_conversation(spark):
     odd = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a"), (None, 1, "user", "a")]
     long = [(7, turn, "assistant", f"é{turn} " * 50) for turn in range(20_000)]
-    result = read_back(format_chats(events_of_turns(turns(spark, [*odd, (None, 0, None, None), *long]))))
+    result = read_back(format_finished_turns(turns(spark, [*odd, (None, 0, None, None), *long])))
     assert result[None] == ([("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")], [])
     assert result[7][1] == [text for *_, text in long]
 
@@ -106,6 +106,7 @@ def test_markers_that_cannot_be_escaped_are_refused(marker):
         ChatTemplate(turn_end=marker)
 
 
-def test_the_job_runs_without_python_workers(spark, sample_dir):
+def test_the_job_shuffles_twice_and_runs_without_python_workers(spark, sample_dir):
     plan = physical_plan(queries.chat_transcripts(spark, sample_dir))
+    assert plan.count("Exchange hashpartitioning") == 2
     assert not any(name in plan for name in ("Python", "Pandas", "Arrow"))
