@@ -5,6 +5,7 @@ share enough pivots are verified by their cosine. Tasks return link counts and a
 
 Large groups of copies cost linear work. Equal vectors are one weighted point. Vectors so close to a common
 centre that the triangle inequality links them all form a clan, whose inner links are counted without a search.
+Vectors are stored once and travel only to their lists; results find their rows by a 128-bit fingerprint.
 """
 
 from __future__ import annotations
@@ -52,25 +53,33 @@ def find_similar_vectors(
     is_usable = (label.isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)).eqNullSafe(True)
     space = F.struct(label.alias("label"), F.size(vector).alias("dimension"))
     rows = vectors.select(id_col, space, vector, is_usable).toDF("id", "space", "vector", "is_usable")
-    usable = rows.where("is_usable")
-    distinct = usable.groupBy("space", "vector").agg(F.min("id").alias("first_id"), F.count("*").alias("weight"))
-    points = _with_signatures(stored(distinct.withColumn("node", F.monotonically_increasing_id())), index, min_crowd)
+    halves = (seeded_hash(half, index.seed, F.struct("space", "vector")).alias(half) for half in ("high", "low"))
+    usable = rows.where("is_usable").withColumn("fingerprint", F.struct(*halves))
+    copies = usable.groupBy("fingerprint", "space", "vector")
+    distinct = copies.agg(F.min("id").alias("first_id"), F.count("*").alias("weight"))
+    points = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    found = _links_in_clans(points).unionByName(_links_across_clans(points, index, block_vectors))
-    links = stored(found, compact_by="node")
-    roots = component_roots(links.select(F.col("node").alias("a"), F.col("partner").alias("b")))
-    counted = points.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    n_links = F.col("weight") - 1 + F.zeroifnull("links")
-    rooted = counted.select("space", "vector", "first_id", n_links.alias("n_links"), F.col("node").alias("group"))
-    rooted = stored(relabel(rooted, "group", roots))
-    results = rooted.join(stored(rooted.groupBy("group").agg(F.min("first_id").alias("component_id"))), "group")
+    signed = _signatures(points, index, min_crowd)
+    links = _links_in_clans(signed).unionByName(_links_across_clans(signed, points, index, block_vectors))
+    results = _summarize_links(points, stored(links, compact_by="node"))
 
-    linked = usable.join(results, ["space", "vector"]).select("id", "n_links", "component_id")
+    linked = usable.join(results, "fingerprint").select("id", "n_links", "component_id")
     alone = rows.where(~F.col("is_usable")).select("id", F.lit(0).alias("n_links"), F.col("id").alias("component_id"))
     is_first = F.col("id").eqNullSafe(F.col("component_id"))
     return linked.unionByName(alone).withColumn("kept", is_first).withColumnRenamed("id", id_col)
 
 
+def _summarize_links(points: DataFrame, links: DataFrame) -> DataFrame:
+    """``(fingerprint, n_links, component_id)`` per point."""
+    roots = component_roots(links.select(F.col("node").alias("a"), F.col("partner").alias("b")))
+    counted = points.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    n_links = F.col("weight") - 1 + F.zeroifnull("links")
+    rooted = counted.select("fingerprint", "first_id", n_links.alias("n_links"), F.col("node").alias("group"))
+    rooted = stored(relabel(rooted, "group", roots))
+    components = stored(rooted.groupBy("group").agg(F.min("first_id").alias("component_id")))
+    return rooted.join(components, "group").select("fingerprint", "n_links", "component_id")
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Lists of equal length, one at least, as rows."""
     return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
@@ -84,8 +93,8 @@ def _by_dimension(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[pa.RecordBa
         yield part, unit_rows(_matrix(part["vector"]).astype(np.float64))
 
 
-def _with_signatures(points: DataFrame, index: PivotIndex, min_crowd: int) -> DataFrame:
-    """Add each point's ``signature`` and ``clan``: a negative number for a crowd, or else its own node."""
+def _signatures(points: DataFrame, index: PivotIndex, min_crowd: int) -> DataFrame:
+    """``(node, space, weight, signature, clan)``; a clan is a negative number for a crowd, or else the node."""
     largest = points.groupBy("space").count().groupBy("space.dimension").agg(F.max("count"))
     counts = {length: index.pivot_count(length, rows) for length, rows in collect_small(largest, "vector lengths")}
     sample = points.select("vector").orderBy(seeded_hash("crowds", index.seed, F.col("vector"))).limit(CROWD_SAMPLE)
@@ -99,21 +108,23 @@ def _with_signatures(points: DataFrame, index: PivotIndex, min_crowd: int) -> Da
                 signatures = index.signatures(units, index.pivots(dimension, counts[dimension]))
                 crowds = index.crowd_of(units, centres.get(dimension, units[:0]))
                 clans = pa.array(np.where(crowds >= 0, -1 - crowds, part["node"].to_numpy()))
-                yield part.append_column("signature", pa.array(list(signatures))).append_column("clan", clans)
+                described = part.drop_columns("vector").append_column("signature", pa.array(list(signatures)))
+                yield described.append_column("clan", clans)
 
     added = {"signature": F.lit(None).cast("array<int>"), "clan": F.lit(None).cast("long")}
-    return stored(points.mapInArrow(sign, points.withColumns(added).schema))
+    needed = points.select("node", "space", "weight", "vector")
+    return stored(needed.mapInArrow(sign, needed.drop("vector").withColumns(added).schema))
 
 
-def _links_in_clans(points: DataFrame) -> DataFrame:
+def _links_in_clans(signed: DataFrame) -> DataFrame:
     """``(node, links, partner)`` for the members of crowds."""
-    members = points.where(F.col("clan") < 0)
+    members = signed.where(F.col("clan") < 0)
     clans = members.groupBy("space", "clan").agg(F.sum("weight").alias("total"), F.min("node").alias("partner"))
     others = F.col("total") - F.col("weight")
     return members.join(stored(clans), ["space", "clan"]).select("node", others.alias("links"), "partner")
 
 
-def _links_across_clans(points: DataFrame, index: PivotIndex, block_vectors: int) -> DataFrame:
+def _links_across_clans(signed: DataFrame, points: DataFrame, index: PivotIndex, block_vectors: int) -> DataFrame:
     """``(node, links, partner)`` per tile: how many rows a node is linked to there, and a node that it reaches."""
 
     def search(tile: pa.Table) -> pa.Table:
@@ -128,9 +139,10 @@ def _links_across_clans(points: DataFrame, index: PivotIndex, block_vectors: int
         partners = nodes[_smallest_reachable(len(tile), first, second)]
         return pa.table({"node": nodes, "links": links.astype(np.int64), "partner": partners}).filter(links > 0)
 
-    posted = points.select("node", "clan", "space", F.explode(F.slice("signature", 1, index.posted)).alias("pivot"))
+    posted = signed.select("node", "clan", "space", F.explode(F.slice("signature", 1, index.posted)).alias("pivot"))
     members = posted.select(F.struct("space", "pivot").alias("bucket"), "node", "clan", F.lit(1).alias("load"))
-    tiles = deal_tiles(members, block_vectors).join(points.select("node", "weight", "signature", "vector"), "node")
+    contents = signed.select("node", "weight", "signature").join(points.select("node", "vector"), "node")
+    tiles = deal_tiles(members, block_vectors).join(contents, "node")
     return tiles.groupBy(*TILE).applyInArrow(search, "node long, links long, partner long")
 
 
