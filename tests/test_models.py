@@ -29,7 +29,7 @@ from ballotlens.ml import (
 from ballotlens.ml.blocks import RowBlocks
 from ballotlens.ml.grouped import score_by_group
 from ballotlens.ml.store import default_base_models, folder_name
-from ballotlens.ml.validation import fit_folds, score_held_out, train_ensembles
+from ballotlens.ml.validation import ensemble_rows, fit_folds, score_held_out, train_ensembles
 from ballotlens.operators.features import split_label
 from ballotlens.operators.metrics import evaluate
 from ballotlens.operators.sampling import ordered_folds, shuffled_folds, with_bootstrap_draws
@@ -123,8 +123,19 @@ def test_an_svm_that_has_not_converged_is_not_returned(ring_rows):
         replace(SMALL_SVM, max_passes=2).fit(ring_rows)
 
 
+def test_one_stored_table_holds_the_outer_and_the_inner_folds(ring_rows):
+    def folds(rows, name="fold"):
+        return dict(rows.where(F.col(name).isNotNull()).select("candidate_id", name).collect())
+
+    rows, outer = ensemble_rows(ring_rows, seed=1, n_folds=2), shuffled_folds(ring_rows, 2, seed=1)
+    assert sorted(rows.select(*ring_rows.columns).collect()) == sorted(ring_rows.collect())
+    assert folds(rows) == folds(outer)
+    assert folds(rows, "stacking_fold_0") == folds(ordered_folds(ring_rows))
+    assert folds(rows, "stacking_fold_2") == folds(ordered_folds(outer.where("fold != 1").drop("fold")))
+
+
 def test_each_ensemble_is_charged_the_fits_that_it_needs(ring_rows):
-    rows = training_rows(shuffled_folds(ring_rows, 2), keep=["fold"])
+    rows = ensemble_rows(ring_rows, seed=1, n_folds=2)
     trained = train_ensembles({"trees": FEW_TREES, "stumps": replace(FEW_TREES, max_depth=1)}, rows, seed=1, n_folds=2)
     seconds = {name: fits.seconds for name, fits in trained.items()}
     assert seconds["trees"] + seconds["stumps"] == seconds["Voting"] < seconds["Stacking"]
