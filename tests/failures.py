@@ -3,37 +3,58 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-POLL_SECONDS = 0.01
+from ballotlens.runtime import concurrently
+from tests.comparing import rows_of
+
+POLL_SECONDS = 0.02
+
+Job = Callable[[SparkSession, str], DataFrame]
 
 
 @contextmanager
 def losing_shuffle_output(spark: SparkSession) -> Iterator[set[int]]:
-    """Lose the output of every shuffle once, as soon as it is complete, and yield the ids of those lost.
-
-    Spark then has to compute the output again, while tasks that have already read it keep their results.
-    """
+    """Lose the output of every new shuffle once, and yield the ids of those that Spark has computed again."""
     tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    first_id, lost, done = spark._jsc.sc().newShuffleId(), set(), threading.Event()
+    first_id, done = spark._jsc.sc().newShuffleId(), threading.Event()
+    times_complete, recomputed = Counter(), set()
 
     def lose() -> None:
         while not done.wait(POLL_SECONDS):
-            for shuffle in map(int, tracker.shuffleStatuses().keys().mkString(" ").split()):
-                if shuffle > first_id and shuffle not in lost:
-                    missing = tracker.findMissingPartitions(shuffle)
-                    if missing.isDefined() and missing.get().isEmpty():
+            registered = set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+            for shuffle in registered - recomputed - set(range(first_id)):
+                missing = tracker.findMissingPartitions(shuffle)
+                if missing.isDefined() and missing.get().isEmpty():
+                    times_complete[shuffle] += 1
+                    # At first sight the scheduler may still be reading the sizes, which a real loss never interrupts.
+                    if times_complete[shuffle] == 2:
                         tracker.unregisterAllMapAndMergeOutput(shuffle)
-                        lost.add(shuffle)
+                    elif times_complete[shuffle] > 2:
+                        recomputed.add(shuffle)
 
     with ThreadPoolExecutor(1) as pool:
         losing = pool.submit(lose)
         try:
-            yield lost
+            yield recomputed
         finally:
             done.set()
         losing.result()
+
+
+def rows_with_and_without_losses(spark: SparkSession, jobs: Sequence[Job], data_dir: str) -> dict[Job, tuple]:
+    """Run the jobs side by side twice, and give for each its rows with lost shuffle output and without."""
+
+    def run_all() -> list[list[dict]]:
+        return concurrently(spark, lambda job: rows_of(job(spark, data_dir)), jobs)
+
+    undisturbed = run_all()
+    with losing_shuffle_output(spark) as recomputed:
+        disturbed = run_all()
+    assert len(recomputed) >= len(jobs), "too few losses came before their output was read"
+    return dict(zip(jobs, zip(disturbed, undisturbed)))
