@@ -3,8 +3,8 @@
 import pytest
 
 from ballotlens.llm import queries
-from tests.comparing import assert_same_rows, rows_of
-from tests.failures import losing_shuffle_output
+from tests.comparing import assert_same_rows
+from tests.failures import rows_with_and_without_losses
 
 SHUFFLING_JOBS = [
     queries.exact_duplicates,
@@ -19,10 +19,11 @@ SHUFFLING_JOBS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(spark, sample_dir):
+    return rows_with_and_without_losses(spark, SHUFFLING_JOBS, sample_dir)
+
+
 @pytest.mark.parametrize("job", SHUFFLING_JOBS)
-def test_lost_shuffle_output_changes_no_result(spark, sample_dir, job):
-    undisturbed = rows_of(job(spark, sample_dir))
-    with losing_shuffle_output(spark) as lost:
-        disturbed = rows_of(job(spark, sample_dir))
-    assert lost
-    assert_same_rows(disturbed, undisturbed, tolerance=1e-6)
+def test_lost_shuffle_output_changes_no_result(results, job):
+    assert_same_rows(*results[job], tolerance=1e-6)
