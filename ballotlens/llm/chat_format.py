@@ -123,35 +123,47 @@ def render_turns(
     return parts.withColumns(rendered).drop("role", "text", "opening", "body")
 
 
-def join_turns(turns: DataFrame, turn_cols: Sequence[str] = TURN) -> DataFrame:
+def join_turns(turns: DataFrame, turn_cols: Sequence[str] = TURN, part_turns: int | None = None) -> DataFrame:
     """From ``render_turns`` to ``(conv_id, transcript, loss_mask)``, where the mask lists the transcript's spans.
 
-    A transcript is a single value, so it must stay below Spark's limit of 2 GB.
+    A transcript is a single value, so it must stay below Spark's limit of 2 GB. With ``part_turns``, a conversation
+    of any length spreads over many tasks instead: each run of so many turn numbers is a row with a ``part`` number
+    and a mask of its own. In ascending order, null last, the parts add up to the whole transcript.
     """
+    keys = ["conv_id"]
+    if part_turns is not None:
+        if part_turns < 1:
+            raise ValueError("A part must span at least one turn.")
+        turns, keys = turns.withColumn("part", F.floor(F.col(turn_cols[0]) / part_turns)), [*keys, "part"]
     size = F.octet_length("written")
-    in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, turn_cols))
+    in_order = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, turn_cols))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = turns.withColumn("offset", F.sum(size).over(so_far) - size)
     span = F.col("span").withField("start", F.col("offset") + F.col("span.start"))
-    return placed.groupBy("conv_id").agg(
+    return placed.groupBy(*keys).agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("offset", "written")))["written"], "").alias("transcript"),
         F.sort_array(F.collect_list(span)).alias("loss_mask"),
     )
 
 
 def format_chats(
-    events: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, turn_cols: Sequence[str] = TURN
+    events: DataFrame,
+    template: ChatTemplate = DEFAULT_TEMPLATE,
+    turn_cols: Sequence[str] = TURN,
+    part_turns: int | None = None,
 ) -> DataFrame:
     """Fold a log and render every conversation that has a message left, as ``join_turns`` describes.
 
     A null ``conv_id`` is a conversation like any other, a null turn comes last, and no rows give no rows.
     """
-    return join_turns(render_turns(fold_events(events, turn_cols), template), turn_cols)
+    return join_turns(render_turns(fold_events(events, turn_cols), template), turn_cols, part_turns)
 
 
-def format_finished_turns(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+def format_finished_turns(
+    turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, part_turns: int | None = None
+) -> DataFrame:
     """``format_chats`` for the log that ``events_of_turns`` makes of a table of finished turns."""
-    return format_chats(events_of_turns(turns), template, TURN_AND_TIE)
+    return format_chats(events_of_turns(turns), template, TURN_AND_TIE, part_turns)
 
 
 def masked_texts(transcript: Column, loss_mask: Column) -> Column:

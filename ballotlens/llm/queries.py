@@ -14,7 +14,7 @@ from ballotlens.llm.license_notices import FAMILY_NAMES
 from ballotlens.llm.license_scan import scan_licenses
 from ballotlens.llm.near_dedup import find_near_copies
 from ballotlens.llm.packing import pack_documents
-from ballotlens.llm.recipe import SHARDS, mix_plan, packing_manifest, read_corpus_table, toxicity_model
+from ballotlens.llm.recipe import PART_TURNS, SHARDS, mix_plan, packing_manifest, read_corpus_table, toxicity_model
 from ballotlens.llm.sharding import assign_shards
 from ballotlens.llm.toxicity import score_toxicity
 
@@ -25,8 +25,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render every conversation for training, with a loss mask over the assistant's texts."""
-    return format_finished_turns(read_corpus_table(spark, data_dir, "conversations"))
+    """Render every conversation for training in parts of 1,024 turns, with a loss mask over the assistant's texts."""
+    return format_finished_turns(read_corpus_table(spark, data_dir, "conversations"), part_turns=PART_TURNS)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

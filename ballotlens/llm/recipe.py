@@ -11,6 +11,7 @@ from ballotlens.llm.tokenizing import cut_pieces
 from ballotlens.llm.toxicity import CATEGORY_CUES, ToxicityModel, fit_toxicity
 from ballotlens.sources.tables import table_path
 
+PART_TURNS = 1024
 SHARDS = 24
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_VOLUME = 1.5

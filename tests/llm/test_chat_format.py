@@ -96,6 +96,20 @@ def test_odd_turns_and_a_very_long_conversation(spark):
     assert result[7][1] == [text for *_, text in long]
 
 
+def test_the_parts_of_a_conversation_add_up_to_its_transcript_and_its_mask(spark):
+    numbers = [None, None, 7, *range(-3, 95)]
+    table = turns(spark, [(1, turn, ("user", "assistant")[at % 2], f"é{at}</s>") for at, turn in enumerate(numbers)])
+    learned = masked_texts(F.col("transcript"), F.col("loss_mask"))
+    (whole,) = format_finished_turns(table).withColumn("learned", learned).collect()
+    cut = format_finished_turns(table, part_turns=10).withColumn("learned", learned)
+    parts = cut.orderBy(F.asc_nulls_last("part")).collect()
+    assert [row.part for row in parts] == [*range(-1, 10), None]
+    assert "".join(row.transcript for row in parts) == whole.transcript
+    assert [text for row in parts for text in row.learned] == whole.learned
+    with pytest.raises(ValueError, match="at least one turn"):
+        format_finished_turns(table, part_turns=0)
+
+
 def test_no_events(spark):
     assert format_chats(log(spark, [])).count() == 0
 
