@@ -2,9 +2,10 @@
 
 from ballotlens.ml.base import Classifier, ClassifierModel, Sample, training_rows
 from ballotlens.ml.boosting import GradientBoosting
-from ballotlens.ml.classifiers import Logistic, RandomForest
+from ballotlens.ml.classifiers import Logistic
 from ballotlens.ml.ensembles import Bagging, Stacking, Voting
 from ballotlens.ml.preparation import MedianImputer, Preparation, Standardizer
+from ballotlens.ml.random_forest import RandomForest
 from ballotlens.ml.store import ScoringModel, load_model, load_or_default, save_models
 from ballotlens.ml.svm import KernelSvm
 
