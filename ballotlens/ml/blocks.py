@@ -11,6 +11,7 @@ import math
 import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from typing import Any, Self
 
 import numpy as np
@@ -19,26 +20,46 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from ballotlens.runtime import enable_checkpoints
+from ballotlens.sources.folders import drop_checkpoint
 
 Block = dict[str, Any]
 
 UPDATES_PER_CHECKPOINT = 8
-# No task, and not the final step either, merges more than about this many partial sums.
+# No task merges more than about this many partial sums, or takes on more than this many partitions of rows.
 MERGE_FAN_IN = 16
+# The blocks are bytes already; a serialized level would have them decompressed in every pass.
+_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 class RowBlocks:
-    """The rows of a DataFrame as blocks of one Arrow batch at most. Leaving its ``with`` frees the cache."""
-
-    def __init__(self, rows: DataFrame, to_blocks: Callable[[pa.RecordBatch], Iterable[Block]]) -> None:
+    """The rows of a DataFrame as blocks. Leaving its ``with`` frees the cache.
+
+    A pass is short, so it runs one task per core where it can. With ``n_partitions`` the blocks are instead
+    dealt evenly to that many. ``gather`` may join the blocks of a partition into larger ones.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        to_blocks: Callable[[pa.RecordBatch], Iterable[Block]],
+        n_partitions: int | None = None,
+        gather: Callable[[Iterator[Block]], Iterator[Block]] = iter,
+    ) -> None:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield pa.record_batch({"block": [pickle.dumps(block) for block in to_blocks(batch)]})
 
-        enable_checkpoints(rows.sparkSession)
-        packed = rows.mapInArrow(pack, "block binary").rdd
-        self._cached = [packed.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)]
-        self._merge_depth = max(1, math.ceil(math.log(packed.getNumPartitions(), MERGE_FAN_IN)))
+        self._spark = rows.sparkSession
+        enable_checkpoints(self._spark)
+        packed = rows.mapInArrow(pack, "block binary")
+        if n_partitions:
+            dealt = packed.repartition(n_partitions).rdd
+        else:
+            n_stored = packed.rdd.getNumPartitions()
+            n_tasks = max(self._spark.sparkContext.defaultParallelism, math.ceil(n_stored / MERGE_FAN_IN))
+            dealt = packed.rdd.coalesce(n_tasks) if n_tasks < n_stored else packed.rdd
+        self._cached = [dealt.map(lambda row: pickle.loads(row.block)).mapPartitions(gather).persist(_STORAGE)]
+        self._checkpointed = []
         self._n_updates = 0
 
     def __enter__(self) -> Self:
@@ -47,10 +68,15 @@ class RowBlocks:
     def __exit__(self, *error: object) -> None:
         self._release(keep=0)
 
-    def sum(self, shape: tuple[int, ...], add: Callable[[np.ndarray, Block], None]) -> np.ndarray:
-        """An array to which ``add`` has added every block's share.
+    def sum(
+        self,
+        shape: tuple[int, ...],
+        add: Callable[[np.ndarray, Block], None],
+        finish: Callable[[np.ndarray], Any] = np.asarray,
+    ) -> Any:
+        """What ``finish`` makes of an array to which ``add`` has added every block's share.
 
-        Tasks fill their own arrays, which are merged in a tree. What comes back has the given shape,
+        Tasks fill their own arrays, which the executors merge in a tree and finish. One result comes back,
         however many rows and tasks there are.
         """
 
@@ -60,17 +86,27 @@ class RowBlocks:
                 add(total, block)
             return [total]
 
-        total = self._cached[-1].mapPartitions(task_sum).treeReduce(operator.add, self._merge_depth)
+        sums = self._cached[-1].mapPartitions(task_sum)
+        while (n_sums := sums.getNumPartitions()) > 1:
+            merging = sums.repartition(math.ceil(n_sums / MERGE_FAN_IN))
+            sums = merging.mapPartitions(lambda parts: [reduce(operator.iadd, parts, np.zeros(shape))])
+        finished = sums.map(finish)
+        (result,) = finished.collect()
+        finished.cleanShuffleDependencies()
         self._release(keep=1)
-        return total
+        return result
 
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace each block by a changed one, as part of the next pass."""
-        self._cached.append(self._cached[-1].map(change).persist(StorageLevel.MEMORY_AND_DISK))
+        self._cached.append(self._cached[-1].map(change).persist(_STORAGE))
         self._n_updates += 1
         if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
             self._cached[-1].checkpoint()
+            self._checkpointed.append(self._cached[-1])
 
     def _release(self, keep: int) -> None:
         while len(self._cached) > keep:
             self._cached.pop(0).unpersist()
+        while len(self._checkpointed) > keep and self._checkpointed[-1].isCheckpointed():
+            if (superseded := self._checkpointed.pop(0)).isCheckpointed():
+                drop_checkpoint(self._spark, superseded)

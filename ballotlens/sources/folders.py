@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
 from ballotlens.runtime import output_folder
@@ -38,6 +39,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def drop_checkpoint(spark: SparkSession, superseded: RDD) -> None:
+    """Remove the folder that this application wrote when it checkpointed an RDD that nothing reads any more."""
+    file_system, path = _resolve(spark, superseded.getCheckpointFile())
+    file_system.delete(path, True)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a folder under a new random name in the shared folder. It alone is removed when the application ends."""
     folder = output_folder(spark, "scratch")
