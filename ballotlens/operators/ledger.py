@@ -12,6 +12,7 @@ from ballotlens.domain import CATCH_ALL_CATEGORY, KEY, PERIOD
 from ballotlens.functions.numeric import MONEY, add_up, money
 from ballotlens.functions.sql_text import string_literal
 from ballotlens.operators.joins import collect_small, frequent_keys, salted_left_join
+from ballotlens.runtime import tasks_to_hold
 
 MAX_CATEGORIES = 200
 
@@ -48,15 +49,14 @@ def clean_category(categories: Sequence[Category]) -> Column:
 def clean_ledger(expenses: DataFrame, categories: Sequence[Category]) -> DataFrame:
     """Each expense that has an amount, once, with a listed category. Also works on a stream.
 
-    The category crosses the shuffle as a number: rows stay narrow and of fixed width, so Spark
-    drops copies with a hash aggregate, already on the map side, instead of sorting the ledger.
+    The category crosses the shuffle as a number: rows stay narrow and of fixed width, so Spark drops copies
+    with a hash aggregate instead of sorting the ledger. That aggregate holds nearly every row that it sees,
+    so a large ledger is first dealt to tasks of bounded size.
     """
-    return (
-        expenses.where(F.col("amount").isNotNull())
-        .withColumn("category", _category_slot(categories))
-        .dropDuplicates(["expense_id"])
-        .withColumn("category", _category_code(F.col("category"), categories))
-    )
+    filed = expenses.where(F.col("amount").isNotNull()).withColumn("category", _category_slot(categories))
+    if not expenses.isStreaming and (n_tasks := tasks_to_hold(expenses)) > 1:
+        filed = filed.repartition(max(n_tasks, expenses.sparkSession.sparkContext.defaultParallelism), "expense_id")
+    return filed.dropDuplicates(["expense_id"]).withColumn("category", _category_code(F.col("category"), categories))
 
 
 def validate_ledger(expenses: DataFrame, candidates: DataFrame, categories: Sequence[Category]) -> DataFrame:
