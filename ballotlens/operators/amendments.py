@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 from ballotlens.domain import KEY, PERIOD
 from ballotlens.functions.numeric import MONEY, money
 from ballotlens.operators.ledger import Category, clean_category
-from ballotlens.runtime import checkpoint
+from ballotlens.runtime import checkpoint, shuffle_partitions, tasks_to_hold
 
 EXPENSE_VALUES = (KEY, PERIOD, "category", "amount")
 _REVISION_TYPE = "struct<filed_at:timestamp, amendment_id:bigint>"
 
 
 def original_entries(expenses: DataFrame) -> DataFrame:
-    """One unamended ledger entry per expense, with its values as filed."""
+    """One unamended ledger entry per expense, with its values as filed. Copies are dropped in bounded tasks."""
     marks = {"in_ledger": F.lit(True), "withdrawn": F.lit(False), "revision": F.lit(None).cast(_REVISION_TYPE)}
-    return expenses.select("expense_id", *EXPENSE_VALUES).dropDuplicates(["expense_id"]).withColumns(marks)
+    n_tasks = max(tasks_to_hold(expenses), shuffle_partitions(expenses.sparkSession))
+    dealt = expenses.select("expense_id", *EXPENSE_VALUES).repartition(n_tasks, "expense_id")
+    return dealt.dropDuplicates(["expense_id"]).withColumns(marks)
 
 
 def last_amendments(amendments: DataFrame) -> DataFrame:

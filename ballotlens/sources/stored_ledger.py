@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ballotlens.operators import amendments
 from ballotlens.operators.ledger import Category
+from ballotlens.runtime import tasks_to_hold
 from ballotlens.sources.versioned_tables import SnapshotTable, UpsertTable
 
 
@@ -30,7 +31,7 @@ class StoredLedger:
         if self.exists():
             self.entries.upsert(amendments.late_entries(self.entries.read(), expenses), self.entries.version() + 1)
         else:
-            self.entries.create(amendments.original_entries(expenses))
+            self.entries.create(amendments.original_entries(expenses), tasks_to_hold(expenses))
 
     def amend(self, batch: DataFrame) -> None:
         """Apply a batch of amendments, writing only the entries that change."""

@@ -12,13 +12,13 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotlens.functions.sql_text import quoted, string_literal
-from ballotlens.runtime import shuffle_partitions
+from ballotlens.runtime import shuffle_partitions, tasks_to_hold
 from ballotlens.sources.folders import child_names, exists, qualified
 from ballotlens.sources.tables import inline_table
 
@@ -80,12 +80,14 @@ class BucketedTable(SnapshotTable):
 
     Spark buckets only through its catalog, which may not outlive the session. Each version's columns and bucket
     count are therefore kept beside it, as an empty table, and it is registered anew for every read and write.
+    One task sorts a whole bucket, so a large table needs ``min_buckets`` in proportion to its rows.
     """
 
     key: str
+    min_buckets: int = 1
 
     def _write(self, rows: DataFrame, version: int) -> None:
-        n_buckets = shuffle_partitions(self.spark)
+        n_buckets = max(self.min_buckets, shuffle_partitions(self.spark))
         layout = inline_table(self.spark, [], rows.schema).withMetadata(self.key, {BUCKETS: n_buckets})
         layout.write.mode("overwrite").parquet(self._layout_path(version))
         writer = rows.repartition(n_buckets, self.key).write.bucketBy(n_buckets, self.key).sortBy(self.key)
@@ -131,7 +133,7 @@ class UpsertTable:
     compact_every: int = 16
 
     @property
-    def snapshots(self) -> SnapshotTable:
+    def snapshots(self) -> BucketedTable:
         """Full copies of the table; version 0 holds the rows it was created with."""
         return BucketedTable(self.spark, f"{self.folder}/snapshots", self.key)
 
@@ -140,9 +142,9 @@ class UpsertTable:
         """The rows written by each update, numbered from 1."""
         return SnapshotTable(self.spark, f"{self.folder}/changes")
 
-    def create(self, rows: DataFrame) -> None:
+    def create(self, rows: DataFrame, min_buckets: int = 1) -> None:
         """Store the first rows; a table that already exists is left as it is."""
-        self.snapshots.publish(rows, 0)
+        replace(self.snapshots, min_buckets=min_buckets).publish(rows, 0)
 
     def version(self) -> int:
         """The number of the last complete update, 0 before the first."""
@@ -152,7 +154,8 @@ class UpsertTable:
         """Insert or replace rows, one per key. Repeating a version changes nothing."""
         self.changes.publish(rows, version)
         if len(self.changes.versions_after(self.snapshots.latest())) >= self.compact_every:
-            self.snapshots.publish(self.read(), self.version())
+            current = self.read()
+            replace(self.snapshots, min_buckets=tasks_to_hold(current)).publish(current, self.version())
 
     def read(self) -> DataFrame:
         """The current row of every key."""
