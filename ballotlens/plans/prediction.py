@@ -23,7 +23,7 @@ from ballotlens.ml import (
 )
 from ballotlens.ml.grouped import score_by_group
 from ballotlens.ml.store import default_base_models, folder_name
-from ballotlens.ml.validation import ensemble_rows, train_ensembles
+from ballotlens.ml.validation import fit_ensembles
 from ballotlens.operators.features import in_election
 from ballotlens.operators.joins import union_all
 from ballotlens.operators.ledger import with_ledger_spend
@@ -108,10 +108,8 @@ def model_save_reload(spark: SparkSession, data_dir: str, settings: Settings = D
     """Fit and save the three ensembles, then score with both the fitted models and their saved files."""
     candidates = Candidates.read(spark, data_dir, settings)
     preparation = candidates.fit_preparation()
-    train = ensemble_rows(preparation.transform(candidates.train), settings.seed, n_folds=0)
-    base_models = default_base_models(settings.seed)
-    trained = train_ensembles(base_models, train, settings.seed, n_folds=0)
-    models = {name: ScoringModel(preparation, fits.model) for name, fits in trained.items() if name not in base_models}
+    ensembles = fit_ensembles(_base_models(settings), preparation.transform(candidates.train), settings.seed)
+    models = {name: ScoringModel(preparation, model) for name, model in ensembles.items()}
     root = f"{settings.output(spark, 'model_save_reload')}/models"
     save_models(spark, models, root)
 
