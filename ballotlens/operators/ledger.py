@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ from ballotlens.operators.joins import collect_small, frequent_keys, salted_left
 from ballotlens.runtime import tasks_to_hold
 
 MAX_CATEGORIES = 200
+# This many running sums take about as much memory as a row of the ledger.
+SUMS_PER_NARROW_ROW = 2
 
 
 class Category(NamedTuple):
@@ -95,16 +98,31 @@ def category_sums(codes: Sequence[str]) -> list[Column]:
 def with_ledger_spend(candidates: DataFrame, ledger: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Add each candidate's spend per category, ``n_expenses`` and ``total_spend``.
 
-    The ledger shrinks to one row per candidate before the join, so a huge campaign is no hot key.
+    A task's share of the ledger has about as many candidates as rows, so summing it in place would only widen it.
+    The narrow rows are instead dealt by candidate, to tasks that each sum and join a bounded number of them.
+    A huge campaign is no hot key: it is summed in parts, on all those tasks.
     """
+    n_tasks = max(
+        tasks_to_hold(candidates) * math.ceil(len(codes) / SUMS_PER_NARROW_ROW),
+        candidates.sparkSession.sparkContext.defaultParallelism,
+    )
+    is_huge = F.col(KEY).isin(frequent_keys(ledger, KEY))
+    part = F.when(is_huge, F.pmod(F.xxhash64("expense_id"), F.lit(n_tasks))).otherwise(0)
     spend = (
-        ledger.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*category_sums(codes), F.count("*").alias("n_expenses"))
+        ledger.where(F.col(KEY).isNotNull())
+        .select(KEY, "category", "amount", part.alias("part"))
+        .repartition(n_tasks, KEY, "part")
+        .groupBy(KEY, "part")
+        .agg(*category_sums(codes), F.count("*").alias("n_expenses"))
+        .repartition(n_tasks, KEY)
+        .groupBy(KEY)
+        .agg(*[F.sum(code).cast(MONEY).alias(code) for code in codes], F.sum("n_expenses").alias("n_expenses"))
     )
     totals = {
         "n_expenses": F.coalesce("n_expenses", F.lit(0)),
         "total_spend": money(add_up(money(F.col(code)) for code in codes)),
     }
-    return candidates.drop(*codes).join(spend, KEY, "left").withColumns(totals)
+    return candidates.drop(*codes).repartition(n_tasks, KEY).join(spend, KEY, "left").withColumns(totals)
 
 
 def with_candidate_columns(ledger: DataFrame, candidates: DataFrame) -> DataFrame:
