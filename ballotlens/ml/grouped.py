@@ -49,9 +49,8 @@ def score_by_group(
     def score(rows: pa.Table, model: pa.Table) -> pa.Table:
         p1 = pa.nulls(len(rows), pa.float64())
         if len(rows) and len(model):
-            (record,) = model.to_pylist()
-            margins = to_trees(record).margins(to_matrix(rows["features"].combine_chunks()))
-            p1 = pa.array(to_probability(record["prior"] + margins))
+            margins = to_trees(model).margins(to_matrix(rows["features"].combine_chunks()))
+            p1 = pa.array(to_probability(model["prior"][0].as_py() + margins))
         return rows.drop_columns("features").append_column("p1", p1)
 
     needed = prepared(train).where(F.col("is_fitted") & (F.col("n_chunks") > 0))
