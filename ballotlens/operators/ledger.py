stream_candidate_spend: keep the running sums in cents

Symptom: The stream shuffled 223 MB to read 53 MB of expenses.
Evidence: 113 MB of that were partial sums. A task sees most candidates only once or twice, and each such row carried ten 28-digit decimal totals. Dealing raw rows by candidate instead would put the largest campaign in one task.
Fix: Sum whole cents as integers, with the billions apart so that huge amounts stay exact, and convert back at the end. Spark's first-level hash map stays off, as it would add a page of memory. The state's types change, so a stream begun by an earlier version needs a new output folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1405 -> 1313 s, shuffle 2.47 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.60 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 109 -> 102 MB; at 6 GB of input CPU 5630 -> 4767 s, shuffle 15.84 -> 9.03 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 3.39 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 268 -> 104 MB; with hot keys, at 1 GB of input CPU 1388 -> 1386 s, shuffle 2.11 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 109 -> 101 MB.

@@ -15,6 +15,7 @@ from ballotlens.functions.sql_text import string_literal
 from ballotlens.operators.joins import collect_small, frequent_keys, salted_left_join
 from ballotlens.runtime import tasks_to_hold
 
+BILLION = 10**9
 MAX_CATEGORIES = 200
 # This many running sums take about as much memory as a row of the ledger.
 SUMS_PER_NARROW_ROW = 2
@@ -88,11 +89,23 @@ def validate_ledger(expenses: DataFrame, candidates: DataFrame, categories: Sequ
     )
 
 
-def category_sums(codes: Sequence[str]) -> list[Column]:
-    """One aggregate per category, named after it: its sum of ``amount``, null without expenses."""
-    # A filtered sum leaves the other categories' running totals alone, where sum(when(...)) rewrites them all.
-    sums = [f"cast(sum(amount) filter (where category = {string_literal(code)}) as {MONEY})" for code in codes]
-    return [F.expr(total).alias(code) for total, code in zip(sums, codes)]
+def category_sums(codes: Sequence[str], in_cents: bool = False) -> list[Column]:
+    """One aggregate per category, named after it: its sum of ``amount``, null without expenses.
+
+    ``in_cents`` gives the same sums of a decimal(18,2) from running totals that are integers, and half as large
+    in a shuffle. Billions of cents are summed apart from the rest, so nine billion amounts of any size fit.
+    """
+
+    def total(code: str) -> Column:
+        # A filtered sum leaves the other categories' running totals alone, where sum(when(...)) rewrites them all.
+        own = f"filter (where category = {string_literal(code)})"
+        if not in_cents:
+            return F.expr(f"sum(amount) {own}")
+        cents = "cast(amount * 100 as bigint)"
+        billions, rest = f"sum({cents} div {BILLION}) {own}", f"sum({cents} % {BILLION}) {own}"
+        return F.expr(f"(cast({billions} as decimal(19,0)) * {BILLION} + {rest}) * 0.01")
+
+    return [total(code).cast(MONEY).alias(code) for code in codes]
 
 
 def with_ledger_spend(candidates: DataFrame, ledger: DataFrame, codes: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ run with the same output folder goes on from there, be it after a failure or on
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -27,6 +27,10 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_UPSERT_SETTINGS = _STATE_SETTINGS | {
+    # A large aggregate outgrows Spark's small first hash map, which would cost a further page of memory.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+}
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str], work_dir: str) -> DataFrame:
@@ -51,9 +55,11 @@ def _stage_unseen(rows: DataFrame, folder: str) -> None:
     rows.write.mode("append").option("maxRecordsPerFile", math.ceil(rows.count() / MIN_BATCHES)).parquet(folder)
 
 
-def run_available(spark: SparkSession, writer: DataStreamWriter, work_dir: str) -> None:
-    """Process all that has arrived and return; a failed batch raises. State settings of the session win."""
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+def run_available(
+    spark: SparkSession, writer: DataStreamWriter, work_dir: str, defaults: Mapping[str, str] = _STATE_SETTINGS
+) -> None:
+    """Process all that has arrived and return; a failed batch raises. The session's settings win over ``defaults``."""
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:
@@ -97,7 +103,7 @@ def keep_upserted(aggregate: DataFrame, key: str, work_dir: str) -> DataFrame:
     table = UpsertTable(spark, f"{work_dir}/table", key)
     table.create(inline_table(spark, [], aggregate.schema))
     sink = _once_per_batch(table.changes, table.upsert)
-    run_available(spark, aggregate.writeStream.outputMode("update").foreachBatch(sink), work_dir)
+    run_available(spark, aggregate.writeStream.outputMode("update").foreachBatch(sink), work_dir, _UPSERT_SETTINGS)
     return table.read()
 
 

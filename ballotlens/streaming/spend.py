@@ -86,6 +86,10 @@ def stream_candidate_spend(spark: SparkSession, data_dir: str, settings: Setting
     spend = (
         clean_ledger(attributed, read_categories(spark, data_dir))
         .groupBy(KEY)
-        .agg(*category_sums(SPEND_FEATURES), F.count("*").alias("n_expenses"), F.max("filed_at").alias("last_filed_at"))
+        .agg(
+            *category_sums(SPEND_FEATURES, in_cents=True),
+            F.count("*").alias("n_expenses"),
+            F.max("filed_at").alias("last_filed_at"),
+        )
     )
     return keep_upserted(spend, KEY, work_dir)
