stream_candidate_spend: store upserts in the buckets they arrive in

Symptom: Every read of the stored table shuffled all pending upserts again to find each candidate's newest row.
Evidence: That read wrote 39 of the job's 168 MB of shuffle, although the stream's state had already partitioned those rows by candidate.
Fix: Write each batch as one bucket per state partition, with no shuffle or sort, and read the pending versions in one bucketed scan. Versions with other layouts are read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1405 -> 1313 s, shuffle 2.47 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.60 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 109 -> 102 MB; at 6 GB of input CPU 5630 -> 4767 s, shuffle 15.84 -> 9.03 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 3.39 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 268 -> 104 MB; with hot keys, at 1 GB of input CPU 1388 -> 1386 s, shuffle 2.11 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 109 -> 101 MB.

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ballotlens.functions.sql_text import quoted, string_literal
 from ballotlens.runtime import shuffle_partitions, tasks_to_hold
@@ -63,6 +64,10 @@ class SnapshotTable:
             raise FileNotFoundError(f"No complete version of the table in {self.folder}")
         return self._read(version)
 
+    def read_several(self, versions: Sequence[int]) -> DataFrame:
+        """The rows of one or more versions, each with the number of its ``version``."""
+        return self.spark.read.option("basePath", self.folder).parquet(*map(self.path, versions))
+
     def _write(self, rows: DataFrame, version: int) -> None:
         rows.write.mode("overwrite").options(**_MARK_SUCCESS).parquet(self.path(version))
 
@@ -81,31 +86,53 @@ class BucketedTable(SnapshotTable):
     Spark buckets only through its catalog, which may not outlive the session. Each version's columns and bucket
     count are therefore kept beside it, as an empty table, and it is registered anew for every read and write.
     One task sorts a whole bucket, so a large table needs ``min_buckets`` in proportion to its rows.
+    Rows that are ``prepartitioned`` by the key are written as they lie, unsorted, with a bucket per partition.
     """
 
     key: str
     min_buckets: int = 1
+    prepartitioned: bool = False
+
+    def read_several(self, versions: Sequence[int]) -> DataFrame:
+        """The rows of one or more versions with their ``version``; they stay in their buckets if all have as many."""
+        layout, *others = map(self._layout, versions)
+        if layout is None or any(other != layout for other in others):
+            return super().read_several(versions)
+        base, numbers = qualified(self.spark, self.folder), ",".join(map(str, versions))
+        options = f"OPTIONS (basePath {string_literal(base)})"
+        return self._scan(layout.add(VERSION, "integer"), f"{base}/{VERSION}={{{numbers}}}", options)
 
     def _write(self, rows: DataFrame, version: int) -> None:
-        n_buckets = max(self.min_buckets, shuffle_partitions(self.spark))
+        if self.prepartitioned:
+            n_buckets = max(self.min_buckets, rows.rdd.getNumPartitions())
+            writer = rows.write.bucketBy(n_buckets, self.key)
+        else:
+            n_buckets = max(self.min_buckets, shuffle_partitions(self.spark))
+            writer = rows.repartition(n_buckets, self.key).write.bucketBy(n_buckets, self.key).sortBy(self.key)
         layout = inline_table(self.spark, [], rows.schema).withMetadata(self.key, {BUCKETS: n_buckets})
         layout.write.mode("overwrite").parquet(self._layout_path(version))
-        writer = rows.repartition(n_buckets, self.key).write.bucketBy(n_buckets, self.key).sortBy(self.key)
         with self._catalog_entry() as name:
             writer.options(path=self.path(version), **_MARK_SUCCESS).saveAsTable(name, "parquet", "overwrite")
 
     def _read(self, version: int) -> DataFrame:
-        # A version that was stored before its table was bucketed has no layout.
-        if not exists(self.spark, self._layout_path(version)):
-            return super()._read(version)
-        schema, key = self.spark.read.parquet(self._layout_path(version)).schema, quoted(self.key)
+        layout = self._layout(version)
+        return super()._read(version) if layout is None else self._scan(layout, self.path(version))
+
+    def _scan(self, layout: StructType, location: str, options: str = "") -> DataFrame:
+        key = quoted(self.key)
+        order = "" if self.prepartitioned else f"SORTED BY ({key})"
         with self._catalog_entry() as name:
             self.spark.sql(
-                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) "
-                f"INTO {schema[self.key].metadata[BUCKETS]} BUCKETS LOCATION {string_literal(self.path(version))}"
+                f"CREATE TABLE {name} ({layout.toDDL()}) USING parquet {options} CLUSTERED BY ({key}) {order} "
+                f"INTO {layout[self.key].metadata[BUCKETS]} BUCKETS LOCATION {string_literal(location)}"
             )
             return self.spark.table(name)
 
+    def _layout(self, version: int) -> StructType | None:
+        """A version's columns and bucket count. One that was stored before its table was bucketed has no layout."""
+        path = self._layout_path(version)
+        return self.spark.read.parquet(path).schema if exists(self.spark, path) else None
+
     def _layout_path(self, version: int) -> str:
         return f"{self.folder}/layouts/{version}"
 
@@ -125,12 +152,14 @@ class UpsertTable:
 
     Reading lays the newer changes over the last full snapshot. After ``compact_every`` updates the
     result is stored as the next snapshot, which bounds the work of a read. Only the changes are shuffled.
+    Where they arrive partitioned by the key, ``bucket_changes`` stores them that way and saves that shuffle too.
     """
 
     spark: SparkSession
     folder: str
     key: str
     compact_every: int = 16
+    bucket_changes: bool = False
 
     @property
     def snapshots(self) -> BucketedTable:
@@ -140,7 +169,10 @@ class UpsertTable:
     @property
     def changes(self) -> SnapshotTable:
         """The rows written by each update, numbered from 1."""
-        return SnapshotTable(self.spark, f"{self.folder}/changes")
+        folder = f"{self.folder}/changes"
+        if self.bucket_changes:
+            return BucketedTable(self.spark, folder, self.key, prepartitioned=True)
+        return SnapshotTable(self.spark, folder)
 
     def create(self, rows: DataFrame, min_buckets: int = 1) -> None:
         """Store the first rows; a table that already exists is left as it is."""
@@ -164,7 +196,7 @@ class UpsertTable:
         pending = self.changes.versions_after(snapshot_version)
         if not pending:
             return snapshot
-        changes = self.spark.read.option("basePath", self.changes.folder).parquet(*map(self.changes.path, pending))
+        changes = self.changes.read_several(pending)
         untouched = snapshot.join(changes, self.key, "left_anti")
         if len(pending) > 1:
             newest_first = Window.partitionBy(self.key).orderBy(F.desc(VERSION))

@@ -30,6 +30,8 @@ _STATE_SETTINGS = {
 _UPSERT_SETTINGS = _STATE_SETTINGS | {
     # A large aggregate outgrows Spark's small first hash map, which would cost a further page of memory.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # A task's rows all belong to one bucket. With a writer to spare, Spark does not sort them by bucket first.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
 }
 
 
@@ -100,7 +102,7 @@ def keep_snapshot(
 def keep_upserted(aggregate: DataFrame, key: str, work_dir: str) -> DataFrame:
     """Upsert the rows of a large streaming aggregate that each batch changes; return the whole table."""
     spark = aggregate.sparkSession
-    table = UpsertTable(spark, f"{work_dir}/table", key)
+    table = UpsertTable(spark, f"{work_dir}/table", key, bucket_changes=True)
     table.create(inline_table(spark, [], aggregate.schema))
     sink = _once_per_batch(table.changes, table.upsert)
     run_available(spark, aggregate.writeStream.outputMode("update").foreachBatch(sink), work_dir, _UPSERT_SETTINGS)

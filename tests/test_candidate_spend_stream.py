@@ -2,9 +2,11 @@
 
 from decimal import Decimal
 
+from ballotlens.sources.tables import inline_table
+from ballotlens.sources.versioned_tables import UpsertTable
 from ballotlens.streaming import spend, spend_sql
-from tests.comparing import assert_matches_sql
-from tests.tables import CATEGORIES, expense, write_tables
+from tests.comparing import assert_matches_sql, physical_plan
+from tests.tables import CATEGORIES, awkward_tables, expense, write_rows, write_tables
 
 LARGEST = Decimal("9999999999999999.99")
 
@@ -37,3 +39,37 @@ def test_sums_are_exact_for_extreme_amounts_and_odd_filings(spark, tmp_path, set
         (3, Decimal("-0.03"), None),
         (4, 0, None),
     ]
+
+
+def test_upserts_keep_the_partitions_of_the_state_and_are_read_without_a_shuffle(shuffling, tmp_path, settings, output):
+    rows, data_dir = awkward_tables()["expenses"], write_tables(tmp_path / "input", spend_categories=CATEGORIES)
+    for n_partitions, arrivals in ((3, rows[:400]), (5, rows[400:])):
+        shuffling.conf.set("spark.sql.shuffle.partitions", n_partitions)
+        write_rows(tmp_path / "input" / "expenses.parquet" / f"{n_partitions}.parquet", "expenses", arrivals)
+        table = spend.stream_candidate_spend(shuffling, data_dir, settings)
+
+    versions = output.glob("candidate_spend/table/changes/version=*")
+    assert [len(list(folder.glob("*.parquet"))) for folder in versions] == [3, 3]
+    assert "Exchange" not in physical_plan(table)
+    assert_matches_sql(table, spend_sql.CANDIDATE_SPEND, data_dir)
+
+
+def test_bucketed_upserts_survive_compaction_and_other_layouts(shuffling, tmp_path):
+    folder, schema, expected = str(tmp_path / "a folder"), "key int, value int", dict.fromkeys(range(40))
+    UpsertTable(shuffling, folder, "key").create(inline_table(shuffling, expected.items(), schema))
+    # Each update's keys, its number of partitions, and whether it is bucketed.
+    updates = [
+        (range(0, 50, 2), 4, True),
+        (range(0, 50, 3), 4, True),
+        (range(0, 60, 5), 3, True),
+        (range(0, 60, 7), 3, False),
+        ([], 3, True),
+        (range(0, 70, 4), 3, True),
+    ]
+    for version, (keys, n_partitions, is_bucketed) in enumerate(updates, 1):
+        table = UpsertTable(shuffling, folder, "key", compact_every=5, bucket_changes=is_bucketed)
+        changes = dict.fromkeys(keys, version)
+        table.upsert(inline_table(shuffling, changes.items(), schema).repartition(n_partitions, "key"), version)
+        expected |= changes
+        assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
+    assert table.snapshots.latest() == 5
