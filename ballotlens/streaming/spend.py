stream_spend_totals: shuffle only what each fact needs

Symptom: The stream shuffled 117 MB to read 53 MB of expenses.
Evidence: Nearly all of it fed the step that drops repeats. Each filing goes there twice, as an expense and as a candidate who spent, and both rows carried the amount and the raw category text.
Fix: Clean the category before the shuffle and send it as a number, and send neither value with the candidate. The input is still scanned once, and the state keeps its keys and types.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1111 -> 792 s, shuffle 1.18 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4727 -> 4401 s, shuffle 7.05 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 24 -> 32 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1099 -> 1115 s, shuffle 1.16 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ballotlens.domain import KEY, PERIOD, SPEND_FEATURES
+from ballotlens.domain import CATCH_ALL_CATEGORY, KEY, PERIOD, SPEND_FEATURES
 from ballotlens.functions.numeric import money, percent, ratio
 from ballotlens.operators.ledger import Category, category_sums, clean_category, clean_ledger
 from ballotlens.plans.inputs import read_categories
@@ -27,20 +27,24 @@ def _running_totals(filings: DataFrame, categories: Sequence[Category]) -> DataF
     """Count and sum per election and category; the row without a category counts the election's candidates.
 
     A stream cannot count distinct values. Each filing therefore states two facts, the expense and that
-    its candidate spent, and one step drops the repeats of both.
+    its candidate spent, and one step drops the repeats of both. All facts cross that step's shuffle, so only
+    the expense takes the amount and the category along, the latter as its place in the list.
     """
 
-    def fact(is_expense: bool, identity: str) -> Column:
-        return F.struct(F.lit(is_expense).alias("is_expense"), F.col(identity).alias("fact_id"))
+    def fact(identity: str, is_expense: bool, slot: Column, amount: Column) -> Column:
+        named = {"fact_id": F.col(identity), "is_expense": F.lit(is_expense), "slot": slot, "amount": amount}
+        return F.struct(*[value.alias(name) for name, value in named.items()])
 
-    is_expense = F.col("is_expense")
+    codes = F.lit([CATCH_ALL_CATEGORY, *(category.code for category in categories)])
+    slot = F.array_position(codes, clean_category(categories)).cast("int")
+    facts = F.array(fact("expense_id", True, slot, F.col("amount")), fact(KEY, False, F.lit(0), F.lit(0)))
     return (
         filings.where(F.col("amount").isNotNull())
-        .select(PERIOD, "category", "amount", F.inline(F.array(fact(True, "expense_id"), fact(False, KEY))))
+        .select(PERIOD, F.inline(facts))
         .where(F.col("fact_id").isNotNull())
         .dropDuplicates([PERIOD, "is_expense", "fact_id"])
-        .groupBy(PERIOD, F.when(is_expense, clean_category(categories)).alias("category"))
-        .agg(F.count("*").alias("n_facts"), F.sum(F.when(is_expense, F.col("amount"))).alias("amount"))
+        .groupBy(PERIOD, F.when(F.col("is_expense"), F.element_at(codes, F.col("slot"))).alias("category"))
+        .agg(F.count("*").alias("n_facts"), F.sum("amount").alias("amount"))
     )
 
 
