@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotlens.domain import ENSEMBLE, INDIVIDUAL, KEY, LABEL, PERIOD
@@ -22,7 +22,7 @@ from ballotlens.operators.features import in_election, is_labelled
 from ballotlens.operators.joins import collect_small
 from ballotlens.operators.sampling import quantile_ranges
 from ballotlens.operators.scores import labelled_scores, logged_margins, member_probabilities, soft_vote
-from ballotlens.runtime import checkpoint
+from ballotlens.runtime import checkpoint, shuffle_partitions
 from ballotlens.settings import DEFAULTS, Settings
 from ballotlens.sources.csv_files import write_report
 from ballotlens.sources.result_document import COMPARISON_FIELDS, read_results, write_results
@@ -48,6 +48,15 @@ def _score_ranges(spark: SparkSession, data_dir: str) -> Bucketizer:
     return quantile_ranges(read_table(spark, data_dir, "model_scores", ["p1"]), "p1")
 
 
+def _large_municipalities(spark: SparkSession, data_dir: str, election: int) -> list[int]:
+    """Those with over a shuffle partition's share of an election's candidates, so fewer than there are partitions."""
+    candidates = in_election(read_table(spark, data_dir, "candidates", [PERIOD, "municipality_id"]), election)
+    sizes = candidates.dropna().groupBy("municipality_id").count()
+    shares = sizes.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy()))
+    large = shares.where(F.col("share") > 1 / shuffle_partitions(spark))
+    return [row.municipality_id for row in collect_small(large, "large municipalities")]
+
+
 def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_registry")
 
@@ -87,7 +96,12 @@ def approx_roc_auc(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def model_metrics_by_municipality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show where each model works and fails: its test metrics in every municipality."""
     scores = _scores(spark, data_dir, settings.later, also=["municipality_id"])
-    results = metrics.evaluate(scores.where(F.col("municipality_id").isNotNull()), [MODEL, "municipality_id"])
+    ranges, is_large = None, False
+    if large := _large_municipalities(spark, data_dir, settings.later):
+        ranges, is_large = _score_ranges(spark, data_dir), F.col("municipality_id").isin(large)
+    results = metrics.evaluate(
+        scores.where(F.col("municipality_id").isNotNull()), [MODEL, "municipality_id"], ranges=ranges, is_large=is_large
+    )
     return results.select(MODEL, "municipality_id", "n_rows", *metrics.CELLS, *metrics.RATES, "roc_auc")
 
 
